@@ -236,3 +236,24 @@ def records(lines: DataFrame) -> DataFrame:
 def malformed_lines(lines: DataFrame, width: int = len(EXPORT_COLUMNS)) -> DataFrame:
     """Records whose field count is not the export's ``width``."""
     return records(lines).where(F.col("n_fields") != width)
+
+
+def header_check_job(spark: SparkSession, folder: str) -> DataFrame:
+    return header_check(spark.read.parquet(f"{folder.rstrip('/')}/export_lines.parquet"))
+
+
+def malformed_lines_job(spark: SparkSession, folder: str) -> DataFrame:
+    return malformed_lines(spark.read.parquet(f"{folder.rstrip('/')}/export_lines.parquet"))
+
+
+# Reference SQL (DuckDB) over `export_lines`.
+HEADER_CHECK_SQL = f"""
+SELECT archive, member,
+       coalesce(starts_with(header, chr(65279)), FALSE) AS bom,
+       coalesce(ends_with(header, chr(13)), FALSE) AS crlf,
+       coalesce(regexp_replace(regexp_replace(header, '^' || chr(65279), ''), chr(13) || '$', '')
+                = '{";".join(EXPORT_COLUMNS)}', FALSE) AS header_ok,
+       n_lines
+FROM (SELECT archive, member, max(line) FILTER (WHERE line_nr = 1) AS header, count(*) AS n_lines
+      FROM export_lines WHERE member LIKE '%.csv' GROUP BY archive, member)
+"""

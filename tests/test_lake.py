@@ -91,3 +91,12 @@ def test_expand_counts_lines_and_bytes(spark, scratch):
         assert fh.read() == b"h\nno newline at end"
     assert not os.path.exists(os.path.join(lake, "country_data", "escape.csv"))
 
+
+
+@pytest.mark.parametrize("folder", ["sf01", "odd"])
+def test_header_check_matches_sql(spark, request, folder):
+    from tenderlake.sources import lake
+    from tests.oracle import assert_same
+
+    path = request.getfixturevalue(folder)
+    assert_same(lake.header_check_job(spark, path), path, lake.HEADER_CHECK_SQL)
