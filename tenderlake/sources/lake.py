@@ -199,7 +199,11 @@ def records(lines: DataFrame) -> DataFrame:
     )
     # A line continuing an open field contributes nothing until the field closes.
     head_closed = F.regexp_replace("text", _CLOSE_QUOTED_HEAD, "")
-    rest = F.when(F.col("_inside"), head_closed).otherwise(F.col("text"))
+    rest = (
+        F.when(F.col("_inside") & (F.col("_odd") == 1), head_closed)
+        .when(F.col("_inside"), F.lit(""))
+        .otherwise(F.col("text"))
+    )
     seps, _ = _line_state(rest)
     starts = ~F.col("_inside")
     state = state.withColumn("_seps", seps).withColumn(

@@ -30,7 +30,7 @@ def test_records_follow_quotes_across_chunks(spark, monkeypatch):
 
     monkeypatch.setattr(lake, "CHUNK_LINES", 2)
     # Made-up member: a quoted field spans three lines and crosses chunk borders.
-    text = ['h', 'a;"x', 'y', 'z";b', 'c;d;"e;""f"""', '', 'g']
+    text = ['h', 'a;"x', 'y;y', 'z";b', 'c;d;"e;""f"""', '', 'g']
     rows = [("data-xx-csv.zip", "m.csv", i + 1, t) for i, t in enumerate(text)]
     df = spark.createDataFrame(rows, "archive string, member string, line_nr int, line string")
     got = sorted((r.line_nr, r.n_fields) for r in lake.records(df).collect())
