@@ -67,3 +67,16 @@ def test_catalog_target_overwrites(spark):
 def test_curation_keeps_every_row(spark, odd):
     raw = spark.read.parquet(f"{odd}/tender_rows.parquet")
     assert curate(raw).count() == raw.count()
+
+
+def test_publishing_twice_equals_once(spark, sf001, scratch):
+    snapshot = os.path.join(scratch, "snapshot")
+    refresh.transform(spark.read.parquet(f"{sf001}/tender_rows.parquet"), snapshot)
+    target = TableTarget(kind="path", root=os.path.join(scratch, "tables"))
+    once = sorted(map(tuple, refresh.load(spark, snapshot, target).collect()))
+    tables = {n: sorted(map(tuple, read_table_back(spark, n, target).collect()), key=str)
+              for n, _ in once}
+    twice = sorted(map(tuple, refresh.load(spark, snapshot, target).collect()))
+    assert once == twice
+    for n, rows in tables.items():
+        assert sorted(map(tuple, read_table_back(spark, n, target).collect()), key=str) == rows
