@@ -107,9 +107,11 @@ def declared_sql(col: str) -> str:
     return col
 
 
-# The curated rows of `tender_rows`, as DuckDB SQL.
-CURATED_ROWS_SQL = f"""
-SELECT
+def curated_rows_sql(keep: tuple[str, ...] = ()) -> str:
+    """The curated rows of `tender_rows` as DuckDB SQL, ``keep`` columns first."""
+    carried = "".join(f"{c}, " for c in keep)
+    return f"""
+SELECT {carried}
   tender_id,
   CASE tender_isEUFunded WHEN 'yes' THEN TRUE WHEN 'no' THEN FALSE END AS eu_funded,
   CAST(year({timestamp_sql('tender_year')}) AS INTEGER) AS tender_year,
@@ -125,3 +127,6 @@ SELECT
   {money_sql('tender_finalPrice_EUR')} AS final_price
 FROM tender_rows
 """
+
+
+CURATED_ROWS_SQL = curated_rows_sql()
