@@ -47,6 +47,16 @@ def parse_money(c: str | Column) -> Column:
     return F.trim(_col(c)).try_cast("decimal(18,2)")
 
 
+def parse_money_float(c: str | Column) -> Column:
+    """Money text as a 32-bit float, the export's declared type.
+
+    Floats round large amounts (123456789.12 reads as 123456792) and sums
+    of floats depend on the order of addition, so exact cents
+    (:func:`parse_money`) are the default everywhere.
+    """
+    return parse_money(c).cast("float")
+
+
 def parse_int(c: str | Column) -> Column:
     """Plain integer text as an int; ``3.0`` and out-of-range values are NULL."""
     return _col(c).try_cast("int")
@@ -62,14 +72,15 @@ def yes_no(c: str | Column) -> Column:
     return F.when(c == F.lit("yes"), F.lit(True)).when(c == F.lit("no"), F.lit(False))
 
 
-def parse_declared(c: str | Column, sql_type: str) -> Column:
-    """Parse text into one of the export's declared types."""
+def parse_declared(c: str | Column, sql_type: str, money: str = "decimal") -> Column:
+    """Parse text into one of the export's declared types; ``money`` is
+    ``"decimal"`` (exact cents) or ``"float"``."""
     if sql_type == "timestamp":
         return parse_timestamp(c)
     if sql_type == "int":
         return parse_int(c)
     if sql_type.startswith("decimal"):
-        return parse_money(c)
+        return parse_money_float(c) if money == "float" else parse_money(c)
     return _col(c)
 
 
@@ -78,15 +89,3 @@ def cpv_division(c: str | Column) -> Column:
     ASCII digits, else NULL."""
     c = _col(c)
     return F.when(c.rlike(r"^[0-9]{8}$"), F.substring(c, 1, 2))
-
-
-def normalise_name(c: str | Column) -> Column:
-    """Name key for matching company spellings: Unicode NFKC, case-folded,
-    letters and digits only (``Sp. z o.o.`` equals ``sp. z o. o.``).
-
-    ``lower`` after NFKC stands in for full case folding; the two differ only
-    for a handful of letters such as the German sharp s, which NFKC and
-    ``lower`` leave as is.
-    """
-    folded = F.lower(F.call_function("normalize", _col(c), F.lit("NFKC")))
-    return F.regexp_replace(folded, r"[^\p{L}\p{N}]", "")

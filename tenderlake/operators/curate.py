@@ -17,13 +17,14 @@ from tenderlake.functions.parse import (
     parse_declared,
     parse_int,
     parse_money,
+    parse_money_float,
     parse_year,
     yes_no,
 )
 from tenderlake.session import use_utc
 
 
-def apply_types(raw: DataFrame) -> DataFrame:
+def apply_types(raw: DataFrame, money: str = "decimal") -> DataFrame:
     """Give every export column its declared type, keeping every row.
 
     Timestamps, money and counts are parsed with the rules in
@@ -32,12 +33,14 @@ def apply_types(raw: DataFrame) -> DataFrame:
     """
     use_utc(raw.sparkSession)
     return raw.select(
-        *[parse_declared(F.col(c), declared_type(c)).alias(c) for c in raw.columns]
+        *[parse_declared(F.col(c), declared_type(c), money).alias(c) for c in raw.columns]
     )
 
 
-def curated_columns() -> list[Column]:
-    """The 13 curated columns as expressions over raw export text."""
+def curated_columns(money: str = "decimal") -> list[Column]:
+    """The 13 curated columns as expressions over raw export text; ``money``
+    is ``"decimal"`` (exact cents, the default) or ``"float"``."""
+    price = parse_money_float if money == "float" else parse_money
     return [
         F.col("tender_id"),
         yes_no("tender_isEUFunded").alias("eu_funded"),
@@ -51,11 +54,11 @@ def curated_columns() -> list[Column]:
         F.col("tender_procedureType").alias("procedure_type"),
         parse_int("tender_awardCriteria_count").alias("award_criteria_count"),
         F.col("bidder_name"),
-        parse_money("tender_finalPrice_EUR").alias("final_price"),
+        price("tender_finalPrice_EUR").alias("final_price"),
     ]
 
 
-def curate(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def curate(raw: DataFrame, keep: tuple[str, ...] = (), money: str = "decimal") -> DataFrame:
     """Reduce raw export rows to the curated table, one row per raw row.
 
     ``tender_year`` is the year of the raw year text (not of the award
@@ -65,7 +68,7 @@ def curate(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     to carry in front, such as ``source_file``.
     """
     use_utc(raw.sparkSession)
-    return raw.select(*[F.col(c) for c in keep], *curated_columns())
+    return raw.select(*[F.col(c) for c in keep], *curated_columns(money))
 
 
 # Reference SQL (DuckDB) for the parsing rules, used by the tests to check

@@ -93,3 +93,14 @@ def greatest_per_key(df: DataFrame, keys: Sequence[str], cols: Sequence[str]) ->
     This is a plain hash aggregate, partially combined before the shuffle.
     """
     return df.groupBy(*keys).agg(*[F.max(c).alias(c) for c in cols])
+
+
+def join_group_totals(df: DataFrame, key: str, measure: str = "final_price") -> DataFrame:
+    """Inner-join rows to their ``key`` group totals (the totals add no column).
+
+    The right side is unique on ``key``, so the join only drops rows whose
+    key is NULL; :func:`require` gives the same rows without the second scan
+    and shuffle, and is what the reports use.
+    """
+    totals = total_by(df, [key], "_group_total", measure).select(key)
+    return df.join(totals, on=key, how="inner")

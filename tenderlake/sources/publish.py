@@ -3,9 +3,8 @@
 A target is either the session catalog (``saveAsTable``), a folder of
 path-addressed tables in any file format, or any DataFrameWriter format
 addressed by options, such as JDBC to a warehouse or a cloud warehouse
-connector. Reports are small, so each is written from one partition; after
-a ``limit`` that is free, otherwise it is one final exchange of a small
-aggregate.
+connector. Reports are small, so each is written as one file through one
+final exchange of the finished report.
 """
 
 from __future__ import annotations
@@ -41,7 +40,9 @@ class TableTarget:
 
 def write_table(df: DataFrame, name: str, target: TableTarget, single_file: bool = True) -> None:
     """Replace table ``name`` at ``target`` with the rows of ``df``."""
-    out = df.coalesce(1) if single_file else df
+    # One final exchange of the (small) report; coalesce(1) would instead
+    # pull the report's last aggregation into a single task.
+    out = df.repartition(1) if single_file else df
     writer = out.write.mode("overwrite")
     if target.kind == "catalog":
         writer.format(target.fmt).options(**target.options).saveAsTable(target.qualified(name))
