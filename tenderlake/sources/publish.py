@@ -10,6 +10,7 @@ final exchange of the finished report.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -76,15 +77,27 @@ def publish(
     reports: Mapping[str, Callable[[DataFrame], DataFrame]],
     data: DataFrame,
     target: TableTarget,
+    concurrent: bool = True,
 ) -> DataFrame:
-    """Compute each report from ``data`` and replace its table, in order.
+    """Compute each report from ``data`` and replace its table.
 
-    Returns one row per table with the rows it holds after the run, read
-    back from the target.
+    The writes are independent Spark jobs; with ``concurrent`` they are
+    submitted together from a small thread pool so the scheduler can overlap
+    one report's final stages with another's scan. Returns one row per table
+    with the rows it holds after the run, read back from the target.
     """
     spark = data.sparkSession
-    for name, report in reports.items():
-        write_table(report(data), name, target)
+
+    def replace(name: str) -> None:
+        write_table(reports[name](data), name, target)
+
+    if concurrent and len(reports) > 1:
+        with ThreadPoolExecutor(max_workers=len(reports)) as pool:
+            for done in [pool.submit(replace, name) for name in reports]:
+                done.result()
+    else:
+        for name in reports:
+            replace(name)
     counts = [
         read_table_back(spark, name, target).agg(F.count(F.lit(1)).alias("n_rows"))
         .select(F.lit(name).alias("table_name"), "n_rows")
