@@ -1,7 +1,8 @@
 """Fetching the per-country ZIP archives and landing their members in the lake.
 
-Downloads and ZIP expansion run on executors, one task per archive, with
-``mapInPandas``; nothing passes through the driver. File I/O on executors
+Downloads and ZIP expansion run on executors with ``mapInPandas``: one task
+per archive downloads it, and its members are then spread over many tasks
+that each extract their own; nothing passes through the driver. File I/O on executors
 goes through ``pyarrow.fs``, so destinations may be local paths or any
 filesystem URI pyarrow knows (``hdfs://``, ``s3://``, ``gs://``).
 
@@ -133,15 +134,48 @@ def _count_stream(read_chunk, write=None) -> tuple[int, int]:
     return n_lines, n_bytes
 
 
+LISTING_SCHEMA = "path string, archive string, country string, member string, error string"
+
+
+def list_members(archives: DataFrame) -> DataFrame:
+    """One row per file member of every archive (``path`` of a fetched
+    ZIP), read from each archive's central directory without inflating
+    anything. Directory entries are skipped."""
+
+    def listing(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            rows = []
+            for path in pdf["path"]:
+                src_fs, src_path = _filesystem(path)
+                archive = posixpath.basename(src_path)
+                with src_fs.open_input_file(src_path) as raw, zipfile.ZipFile(raw) as zf:
+                    for info in zf.infolist():
+                        if not info.is_dir():
+                            rows.append((path, archive, archive_country(archive), info.filename, None))
+            yield pd.DataFrame(rows, columns=["path", "archive", "country", "member", "error"])
+
+    tasks = max(1, archives.sparkSession.sparkContext.defaultParallelism)
+    return (
+        archives.where(F.col("path").isNotNull())
+        .select("path")
+        .repartition(tasks, "path")
+        .mapInPandas(listing, LISTING_SCHEMA)
+    )
+
+
 def expand_archives(archives: DataFrame, lake: str | None = None, batch_rows: int = 1000) -> DataFrame:
     """Expand every member of every archive (``path`` of a fetched ZIP).
 
     One row per member: its archive, member name as stored (subdirectories
     kept), line and byte counts. When ``lake`` is given, each member is also
     landed at ``<lake>/country_data/<cc>/<member>``, replacing a same-named
-    file and deleting nothing; ``path`` is then the landed file. Rows are
-    emitted in batches of at most ``batch_rows``; members are streamed in
-    1 MiB chunks, so memory does not grow with member size.
+    file and deleting nothing; ``path`` is then the landed file.
+
+    Members are listed first from the archives' central directories and then
+    spread over tasks, so one country's archive is expanded by many tasks at
+    once; each task opens the archive for random access and streams only its
+    own members in 1 MiB chunks, so memory does not grow with member size.
+    Rows are emitted in batches of at most ``batch_rows``.
     """
 
     def expand(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -149,46 +183,39 @@ def expand_archives(archives: DataFrame, lake: str | None = None, batch_rows: in
         cols = ["country", "archive", "member", "path", "n_lines", "n_bytes", "error"]
         rows: list[tuple] = []
         for pdf in batches:
-            for path in pdf["path"]:
+            for path, group in pdf.groupby("path", sort=False):
                 src_fs, src_path = _filesystem(path)
-                archive = posixpath.basename(src_path)
-                country = archive_country(archive)
                 with src_fs.open_input_file(src_path) as raw, zipfile.ZipFile(raw) as zf:
-                    for info in zf.infolist():
-                        if info.is_dir():
-                            continue
-                        rel = safe_member_path(info.filename)
-                        if rel is None or (lake and country is None):
-                            rows.append((country, archive, info.filename, None, None, None,
-                                         "member or archive name not usable as a lake path"))
-                            continue
-                        with zf.open(info) as member:
-                            if lake:
-                                target = f"{lake_root}/country_data/{country}/{rel}"
-                                folder, base = posixpath.split(target)
-                                lake_fs.create_dir(folder, recursive=True)
-                                tmp = f"{folder}/.{base}.{uuid.uuid4().hex}.part"
-                                with lake_fs.open_output_stream(tmp) as out:
-                                    n_lines, n_bytes = _count_stream(member.read, out.write)
-                                lake_fs.move(tmp, target)
-                                landed = _join_uri(lake, f"country_data/{country}/{rel}")
-                            else:
-                                n_lines, n_bytes = _count_stream(member.read)
-                                landed = None
-                        rows.append((country, archive, info.filename, landed, n_lines, n_bytes, None))
+                    for archive, country, name in zip(group["archive"], group["country"], group["member"]):
+                        rows.append(_expand_member(zf, archive, country, name, lake, lake_fs, lake_root))
                         if len(rows) >= batch_rows:
                             yield pd.DataFrame(rows, columns=cols)
                             rows = []
         if rows:
             yield pd.DataFrame(rows, columns=cols)
 
+    members = list_members(archives)
     tasks = max(1, archives.sparkSession.sparkContext.defaultParallelism)
-    return (
-        archives.where(F.col("path").isNotNull())
-        .select("path")
-        .repartition(tasks, "path")
-        .mapInPandas(expand, MEMBER_SCHEMA)
-    )
+    return members.repartition(tasks, "path", "member").mapInPandas(expand, MEMBER_SCHEMA)
+
+
+def _expand_member(zf, archive, country, name, lake, lake_fs, lake_root) -> tuple:
+    """Count (and, with a lake, land) one member; returns its status row."""
+    rel = safe_member_path(name)
+    if rel is None or (lake and country is None):
+        return (country, archive, name, None, None, None, "member or archive name not usable as a lake path")
+    with zf.open(name) as member:
+        if not lake:
+            n_lines, n_bytes = _count_stream(member.read)
+            return (country, archive, name, None, n_lines, n_bytes, None)
+        target = f"{lake_root}/country_data/{country}/{rel}"
+        folder, base = posixpath.split(target)
+        lake_fs.create_dir(folder, recursive=True)
+        tmp = f"{folder}/.{base}.{uuid.uuid4().hex}.part"
+        with lake_fs.open_output_stream(tmp) as out:
+            n_lines, n_bytes = _count_stream(member.read, out.write)
+        lake_fs.move(tmp, target)
+    return (country, archive, name, _join_uri(lake, f"country_data/{country}/{rel}"), n_lines, n_bytes, None)
 
 
 def land_archives(archives: DataFrame, lake: str) -> DataFrame:
