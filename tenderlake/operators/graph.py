@@ -17,6 +17,8 @@ from tenderlake.sources.storage import shared_root
 
 # Rounds between checkpoints; rounds in between are cached in memory.
 CHECKPOINT_EVERY = 10
+# PageRank rounds between convergence checks.
+CHECK_EVERY = 5
 
 
 def _keep(df: DataFrame, round_no: int) -> DataFrame:
@@ -109,6 +111,7 @@ def pagerank(
         "node",
         (F.lit((1.0 - damping) / n) + F.lit(damping) * F.col("total") / F.lit(grand)).alias("score"),
     )
+    kept: list[DataFrame] = []
     for round_no in range(max_rounds):
         flow = moves.join(scores.withColumnRenamed("node", "src"), "src").groupBy(
             F.col("dst").alias("node")
@@ -122,13 +125,20 @@ def pagerank(
             ),
             round_no,
         )
-        delta = (
-            new.join(scores.withColumnRenamed("score", "old"), "node")
-            .agg(F.sum(F.abs(F.col("score") - F.col("old"))).alias("d"))
-            .first()["d"]
-        )
-        scores.unpersist()
+        kept.append(new)
+        # Convergence is checked every few rounds; the rounds in between are
+        # computed in the same job, which saves a job per round. After a
+        # check every round is materialised, so older rounds are released.
+        if round_no % CHECK_EVERY == CHECK_EVERY - 1:
+            delta = (
+                new.join(scores.withColumnRenamed("score", "old"), "node")
+                .agg(F.sum(F.abs(F.col("score") - F.col("old"))).alias("d"))
+                .first()["d"]
+            )
+            for old in kept[:-1]:
+                old.unpersist()
+            kept = [new]
+            if delta < tol:
+                return new
         scores = new
-        if delta < tol:
-            break
     return scores
