@@ -71,7 +71,7 @@ def curate(raw: DataFrame, keep: tuple[str, ...] = (), money: str = "decimal") -
     return raw.select(*[F.col(c) for c in keep], *curated_columns(money))
 
 
-# Reference SQL (DuckDB) for the parsing rules, used by the tests to check
+# Expected-result SQL (DuckDB) for the parsing rules, used by the tests to check
 # the Spark expressions. DuckDB reads neither a bare year nor `3.0` the way
 # the rules want, hence the explicit patterns.
 def timestamp_sql(col: str) -> str:

@@ -100,7 +100,7 @@ def resume_interrupted_run_job(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) over `fetch_log` and `country_codes`.
+# Expected-result SQL (DuckDB) over `fetch_log` and `country_codes`.
 _ATTEMPTS = "a AS (SELECT DISTINCT ON (attempt_id) * FROM fetch_log)"
 
 FETCH_STATUS_LATEST_SQL = f"""

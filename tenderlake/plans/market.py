@@ -288,7 +288,7 @@ def currency_mix_job(spark: SparkSession, folder: str) -> DataFrame:
     return currency_mix(tender_rows(spark, folder))
 
 
-# Reference SQL (DuckDB) for the analyses above, over `tender_rows`.
+# Expected-result SQL (DuckDB) for the analyses above, over `tender_rows`.
 _YEAR = f"CAST(year({timestamp_sql('tender_year')}) AS INTEGER)"
 
 SINGLE_BID_SHARE_SQL = f"""

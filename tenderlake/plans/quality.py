@@ -172,7 +172,7 @@ def late_rows_by_file_job(spark: SparkSession, folder: str) -> DataFrame:
     return late_rows_by_file(tender_rows(spark, folder))
 
 
-# Reference SQL (DuckDB) over `tender_rows`. The typed tender_rows columns are
+# Expected-result SQL (DuckDB) over `tender_rows`. The typed tender_rows columns are
 # the year, three dates, five prices and four counts.
 TYPED_TENDER_ROW_COLUMNS = (
     "tender_year", "tender_bidDeadline", "tender_awardDecisionDate", "tender_contractSignatureDate",

@@ -155,7 +155,7 @@ def top_named_bidder_years_job(spark: SparkSession, folder: str) -> DataFrame:
     return top_named_bidder_years(curated_rows(spark, folder))
 
 
-# Reference SQL (DuckDB) for each report over the `tender_rows` table.
+# Expected-result SQL (DuckDB) for each report over the `tender_rows` table.
 _DATA = f"WITH data AS ({CURATED_ROWS_SQL})\n"
 
 LARGEST_SUPPLIERS_SQL = _DATA + """

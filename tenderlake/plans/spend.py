@@ -349,7 +349,7 @@ def award_decision_lag_job(spark: SparkSession, folder: str) -> DataFrame:
     return award_decision_lag(tender_rows(spark, folder))
 
 
-# Reference SQL (DuckDB) for the analyses above, over the `tender_rows` and
+# Expected-result SQL (DuckDB) for the analyses above, over the `tender_rows` and
 # `country_codes` tables.
 _DATA = f"WITH data AS ({CURATED_ROWS_SQL})\n"
 _YEAR = f"CAST(year({timestamp_sql('tender_year')}) AS INTEGER)"

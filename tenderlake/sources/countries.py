@@ -66,7 +66,7 @@ def archive_manifest_job(spark: SparkSession, folder: str) -> DataFrame:
     return archive_manifest(read_table(spark, folder, "country_codes"))
 
 
-# Reference SQL (DuckDB) over `country_codes`.
+# Expected-result SQL (DuckDB) over `country_codes`.
 COUNTRY_LIST_SQL = """
 SELECT iso2, count(*) AS n_rows, regexp_full_match(iso2, '[A-Z]{2}') AS well_formed
 FROM country_codes WHERE iso2 IS NOT NULL GROUP BY iso2

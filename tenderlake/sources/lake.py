@@ -250,7 +250,7 @@ def malformed_lines_job(spark: SparkSession, folder: str) -> DataFrame:
     return malformed_lines(spark.read.parquet(f"{folder.rstrip('/')}/export_lines.parquet"))
 
 
-# Reference SQL (DuckDB) over `export_lines`.
+# Expected-result SQL (DuckDB) over `export_lines`.
 HEADER_CHECK_SQL = f"""
 SELECT archive, member,
        coalesce(starts_with(header, chr(65279)), FALSE) AS bom,
