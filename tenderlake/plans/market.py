@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenderlake.functions.parse import parse_int, parse_money, parse_year
+from tenderlake.functions.parse import cpv_division, parse_int, parse_money, parse_year
 from tenderlake.operators.curate import CURATED_ROWS_SQL, int_sql, money_sql, timestamp_sql
 from tenderlake.operators.relational import as_double, greatest_per_key, require
 from tenderlake.plans.inputs import curated_rows
@@ -405,3 +405,124 @@ SELECT tender_country, tender_finalPrice_currency, count(*) AS n_rows,
        count(DISTINCT tender_id) AS n_tenders
 FROM tender_rows GROUP BY tender_country, tender_finalPrice_currency
 """
+
+
+def supplier_win_rate(raw: DataFrame) -> DataFrame:
+    """Per bidder id: lots bid on, lots won and the win rate.
+
+    A lot is a distinct (tender_id, lot_row_nr); a bidder won it when one of
+    its rows on the lot has ``bid_isWinning`` exactly ``yes``. Repeated rows
+    change nothing.
+    """
+    per_lot = greatest_per_key(
+        require(raw, "bidder_id").select(
+            "bidder_id", *LOT_KEY, (F.col("bid_isWinning") == "yes").alias("won")
+        ),
+        ["bidder_id", *LOT_KEY],
+        ["won"],
+    )
+    return (
+        per_lot.groupBy("bidder_id")
+        .agg(
+            F.count(F.lit(1)).alias("n_lots"),
+            F.count(F.when(F.col("won"), 1)).alias("n_won"),
+        )
+        .withColumn("win_rate", F.col("n_won") / F.col("n_lots"))
+    )
+
+
+def consortium_share(raw: DataFrame) -> DataFrame:
+    """Per country and year, awarded lots and the share won by a consortium.
+
+    A lot is awarded when one of its rows has ``bid_isWinning`` exactly
+    ``yes``, and won by a consortium when such a row also has
+    ``bid_isConsortium`` exactly ``yes``; the lot's country and year are the
+    greatest values among its rows.
+    """
+    use_utc(raw.sparkSession)
+    winning = F.col("bid_isWinning") == "yes"
+    lots = raw.groupBy(*LOT_KEY).agg(
+        F.max("tender_country").alias("tender_country"),
+        F.max(parse_year("tender_year")).alias("tender_year"),
+        F.max(winning).alias("awarded"),
+        F.max(winning & (F.col("bid_isConsortium") == "yes")).alias("consortium"),
+    )
+    return (
+        require(lots.where(F.col("awarded")), "tender_country", "tender_year")
+        .groupBy("tender_country", "tender_year")
+        .agg(
+            F.count(F.lit(1)).alias("n_awarded"),
+            F.count(F.when(F.col("consortium"), 1)).alias("n_consortium"),
+        )
+        .withColumn("consortium_share", F.col("n_consortium") / F.col("n_awarded"))
+    )
+
+
+def division_single_bid_share(raw: DataFrame) -> DataFrame:
+    """Single-bid share of lots per product division and year (NULL division
+    is a group), to show which markets lack competition."""
+    use_utc(raw.sparkSession)
+    lots = greatest_per_key(
+        raw.select(
+            *LOT_KEY,
+            parse_int("lot_bidsCount").alias("bids"),
+            parse_year("tender_year").alias("tender_year"),
+            "tender_mainCpv",
+        ),
+        LOT_KEY,
+        ["bids", "tender_year", "tender_mainCpv"],
+    )
+    return (
+        require(lots, "bids", "tender_year")
+        .groupBy(cpv_division("tender_mainCpv").alias("division"), "tender_year")
+        .agg(
+            F.count(F.lit(1)).alias("n_lots"),
+            F.count(F.when(F.col("bids") == 1, 1)).alias("n_single"),
+        )
+        .withColumn("single_share", F.col("n_single") / F.col("n_lots"))
+    )
+
+
+def supplier_win_rate_job(spark: SparkSession, folder: str) -> DataFrame:
+    return supplier_win_rate(tender_rows(spark, folder))
+
+
+def consortium_share_job(spark: SparkSession, folder: str) -> DataFrame:
+    return consortium_share(tender_rows(spark, folder))
+
+
+def division_single_bid_share_job(spark: SparkSession, folder: str) -> DataFrame:
+    return division_single_bid_share(tender_rows(spark, folder))
+
+
+SUPPLIER_WIN_RATE_SQL = """
+WITH l AS (SELECT bidder_id, tender_id, lot_row_nr, bool_or(coalesce(bid_isWinning = 'yes', FALSE)) AS won
+           FROM tender_rows WHERE bidder_id IS NOT NULL GROUP BY bidder_id, tender_id, lot_row_nr)
+SELECT bidder_id, count(*) AS n_lots, count(*) FILTER (WHERE won) AS n_won,
+       count(*) FILTER (WHERE won) / count(*) AS win_rate
+FROM l GROUP BY bidder_id
+"""
+
+CONSORTIUM_SHARE_SQL = f"""
+WITH l AS (
+  SELECT tender_id, lot_row_nr, max(tender_country) AS tender_country, max({_YEAR}) AS tender_year,
+         bool_or(bid_isWinning = 'yes') AS awarded,
+         bool_or(bid_isWinning = 'yes' AND bid_isConsortium = 'yes') AS consortium
+  FROM tender_rows GROUP BY tender_id, lot_row_nr)
+SELECT tender_country, tender_year, count(*) AS n_awarded,
+       count(*) FILTER (WHERE consortium) AS n_consortium,
+       count(*) FILTER (WHERE consortium) / count(*) AS consortium_share
+FROM l WHERE awarded AND tender_country IS NOT NULL AND tender_year IS NOT NULL
+GROUP BY tender_country, tender_year
+"""
+
+DIVISION_SINGLE_BID_SHARE_SQL = f"""
+WITH lots AS (
+  SELECT tender_id, lot_row_nr, max({int_sql('lot_bidsCount')}) AS bids, max({_YEAR}) AS tender_year,
+         max(tender_mainCpv) AS cpv
+  FROM tender_rows GROUP BY tender_id, lot_row_nr)
+SELECT CASE WHEN regexp_full_match(cpv, '[0-9]{{8}}') THEN substr(cpv, 1, 2) END AS division,
+       tender_year, count(*) AS n_lots, count(*) FILTER (WHERE bids = 1) AS n_single,
+       count(*) FILTER (WHERE bids = 1) / count(*) AS single_share
+FROM lots WHERE bids IS NOT NULL AND tender_year IS NOT NULL GROUP BY 1, 2
+"""

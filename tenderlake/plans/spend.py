@@ -513,3 +513,28 @@ SELECT tender_country, tender_year, count(*) AS n_tenders, min(days) AS min_days
        max(days) AS max_days, avg(days) AS mean_days
 FROM l GROUP BY tender_country, tender_year
 """
+
+
+def buyer_spend_once_per_tender(data: DataFrame, n: int = 15) -> DataFrame:
+    """The ``n`` buying bodies (by name) with the largest spend, each of
+    their tenders counted once with its greatest price: the per-tender
+    correction of :func:`largest_buyers`."""
+    per_tender = greatest_per_key(require(data, "buyer_name"), ["buyer_name", "tender_id"], ["final_price"])
+    totals = per_tender.groupBy("buyer_name").agg(
+        total().alias("value"), F.count(F.lit(1)).alias("n_tenders")
+    )
+    return as_double(top_k(totals, "value", n, ["buyer_name", "n_tenders"]), "value")
+
+
+def buyer_spend_once_per_tender_job(spark: SparkSession, folder: str) -> DataFrame:
+    return buyer_spend_once_per_tender(curated_rows(spark, folder))
+
+
+BUYER_SPEND_ONCE_PER_TENDER_SQL = _DATA + """,
+t AS (SELECT buyer_name, tender_id, max(final_price) AS final_price FROM data
+      WHERE buyer_name IS NOT NULL GROUP BY buyer_name, tender_id)
+SELECT buyer_name, CAST(value AS DOUBLE) AS value, n_tenders FROM (
+  SELECT buyer_name, sum(final_price) AS value, count(*) AS n_tenders FROM t GROUP BY buyer_name
+  ORDER BY value DESC NULLS LAST, buyer_name ASC NULLS LAST, n_tenders ASC NULLS LAST LIMIT 15)
+ORDER BY value DESC NULLS LAST, buyer_name ASC NULLS LAST, n_tenders ASC NULLS LAST
+"""

@@ -17,6 +17,8 @@ CASES = [
     (market, "supplier_concentration"), (market, "cross_border_awards"),
     (market, "procedure_mix_by_country"), (market, "winning_bid_revenue"),
     (market, "new_supplier_entry"), (market, "repeat_buyer_supplier"), (market, "currency_mix"),
+    (market, "supplier_win_rate"), (market, "consortium_share"), (market, "division_single_bid_share"),
+    (spend, "buyer_spend_once_per_tender"),
     (quality, "raw_quality_profile"), (quality, "quarantine_bad_rows"),
     (quality, "duplicate_raw_rows"), (quality, "flag_value_profile"),
     (quality, "bidder_name_variants"), (quality, "late_rows_by_file"),
@@ -24,7 +26,7 @@ CASES = [
     (fetches, "resume_interrupted_run"),
     (countries, "country_list"), (countries, "archive_manifest"),
 ]
-ORDERED = {"largest_buyers", "buyer_supplier_pairs"}
+ORDERED = {"largest_buyers", "buyer_supplier_pairs", "buyer_spend_once_per_tender"}
 
 
 @pytest.mark.parametrize("module,name", CASES, ids=[n for _, n in CASES])
