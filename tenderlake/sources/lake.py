@@ -47,28 +47,176 @@ def lake_parts(path: Column) -> tuple[Column, Column, Column]:
     return rel, country, member
 
 
-def read_raw(spark: SparkSession, lake: str, **options: str) -> DataFrame:
+def _lake_files(lake: str) -> str:
+    return f"{lake.rstrip('/')}/country_data"
+
+
+def _with_origin(raw: DataFrame, path: Column) -> DataFrame:
+    _, country, member = lake_parts(path)
+    return raw.select(
+        F.concat(F.lit("data-"), country, F.lit("-csv.zip")).alias("archive"),
+        member.alias("member"),
+        *[F.col(c) for c in EXPORT_COLUMNS],
+    )
+
+
+# Files larger than this are parsed in splits by many tasks; smaller files
+# are parsed whole, one task per file.
+SPLIT_ABOVE_BYTES = 256 << 20
+
+
+def lake_csv_files(spark: SparkSession, lake: str) -> list[tuple[str, int]]:
+    """(path, size) of every ``.csv`` file under the lake's country folders.
+
+    Only file metadata is listed (the content column of the ``binaryFile``
+    source is pruned), as Spark's own file index does for any scan.
+    """
+    listing = (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", "true")
+        .option("pathGlobFilter", "*.csv")
+        .load(_lake_files(lake))
+        .select("path", "length")
+    )
+    return [(r.path, r.length) for r in listing.collect()]
+
+
+def read_raw(
+    spark: SparkSession,
+    lake: str,
+    whole_files: bool | None = None,
+    split_above: int = SPLIT_ABOVE_BYTES,
+    **options: str,
+) -> DataFrame:
     """Raw export records of every lake ``.csv`` file, all fields as text,
     plus ``archive`` and ``member`` naming where each record came from.
 
     Each file's first line is a header and is skipped whatever it says;
     fields bind by position; missing trailing fields are NULL and extra ones
-    dropped; blank lines give no record. ``options`` override the dialect.
+    dropped; empty fields are NULL; blank lines give no record.
+
+    Files up to ``split_above`` bytes are read by Spark's CSV reader in
+    multi-line mode, one task per file; larger files by
+    :func:`read_records`, which parses one file with many tasks, so no task
+    holds a whole large file. ``whole_files`` forces one reader for all
+    files; ``options`` override the CSV reader's dialect.
     """
-    opts = {**CSV_OPTIONS, **options}
-    raw = (
-        spark.read.schema(RAW_TEXT_SCHEMA)
-        .options(**opts)
-        .option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", "*.csv")
-        .csv(f"{lake.rstrip('/')}/country_data")
+    files = lake_csv_files(spark, lake)
+    if whole_files is None:
+        whole = [p for p, size in files if size <= split_above]
+        split = [p for p, size in files if size > split_above]
+    else:
+        whole, split = ([p for p, _ in files], []) if whole_files else ([], [p for p, _ in files])
+    parts = []
+    if whole or not split:
+        opts = {**CSV_OPTIONS, **options}
+        reader = spark.read.schema(RAW_TEXT_SCHEMA).options(**opts)
+        raw = reader.csv(whole) if whole else spark.createDataFrame([], RAW_TEXT_SCHEMA).select(
+            "*", F.lit(None).cast("string").alias("_path")
+        )
+        path = F.col("_metadata.file_path") if whole else F.col("_path")
+        parts.append(_with_origin(raw, path))
+    if split:
+        parts.append(read_records(spark, split))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
+# One field of a `;`-separated record: a quoted field (inside it, "" is a
+# quote) or any run of characters other than `;`.
+_FIELD = r'(?:^|;)("(?:[^"]|"")*"|[^;]*)'
+
+
+def read_records(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Split-parallel reader for export CSV files (``paths``).
+
+    Lines are read with the splittable text source (``\n`` separated, a
+    trailing ``\r`` dropped). Within a file, a line's position is its
+    split's start offset and its row id inside the split, so files are
+    never read whole by one task. Record boundaries follow from quote parity
+    as in :func:`records`: per split, then a small window over a file's
+    splits, then within each split. Each record's lines are joined, split
+    into fields by a regular expression (a field in double quotes may hold
+    ``;``, line breaks and ``""``), and bound by position.
+    """
+    text = (
+        spark.read.option("lineSep", "\n")
+        .text(paths)
+        .select(
+            F.col("_metadata.file_path").alias("file"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("pos"),
+            F.regexp_replace("value", "\r$", "").alias("text"),
+        )
     )
-    _, country, member = lake_parts(F.col("_metadata.file_path"))
-    return raw.select(
-        F.concat(F.lit("data-"), country, F.lit("-csv.zip")).alias("archive"),
-        member.alias("member"),
-        *[F.col(c) for c in EXPORT_COLUMNS],
+    quotes = F.length("text") - F.length(F.regexp_replace("text", '"', ""))
+    lines = text.withColumn("_odd", (quotes % 2).cast("int"))
+    file_key = ["file"]
+    block_key = ["file", "block"]
+    per_block = lines.groupBy(*block_key).agg(
+        F.sum("_odd").alias("_block_odd"), F.min("pos").alias("_first_pos")
+    )
+    earlier_blocks = Window.partitionBy(*file_key).orderBy("block").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    per_block = per_block.select(
+        *block_key,
+        "_first_pos",
+        F.coalesce(F.sum("_block_odd").over(earlier_blocks), F.lit(0)).alias("_base"),
+        (F.min("block").over(Window.partitionBy(*file_key)) == F.col("block")).alias("_first_block"),
+    )
+    earlier_lines = Window.partitionBy(*block_key).orderBy("pos").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    state = lines.join(per_block, block_key).select(
+        "*",
+        (((F.col("_base") + F.coalesce(F.sum("_odd").over(earlier_lines), F.lit(0))) % 2) == 1)
+        .alias("_inside"),
+        (F.col("_first_block") & (F.col("pos") == F.col("_first_pos"))).alias("_header"),
+    )
+    state = state.withColumn(
+        "_start", F.when(~F.col("_inside"), F.struct("block", "pos"))
+    )
+    up_to_line = Window.partitionBy(*block_key).orderBy("pos").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    last_start = state.groupBy(*block_key).agg(F.max("_start").alias("_last"))
+    carried = last_start.select(
+        *block_key,
+        F.max("_last").over(
+            Window.partitionBy(*file_key).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+        ).alias("_carry"),
     )
+    tagged = state.join(carried, block_key).withColumn(
+        "_record", F.coalesce(F.max("_start").over(up_to_line), F.col("_carry"))
+    )
+    body = tagged.where(~F.col("_header") | F.col("_inside"))
+    recs = body.groupBy("file", "_record").agg(
+        F.array_sort(F.collect_list(F.struct("block", "pos", "text"))).alias("_parts"),
+        F.max(F.col("_header")).alias("_has_header"),
+    )
+    joined = F.array_join(F.transform("_parts", lambda x: x["text"]), "\n")
+    recs = recs.where(~F.col("_has_header")).select("file", joined.alias("_line"))
+    recs = recs.where(F.col("_line") != "")
+    fields = recs.select("file", F.regexp_extract_all("_line", F.lit(_FIELD), 1).alias("_fields"))
+    bound = fields.select(
+        "file",
+        *[
+            F.when(F.size("_fields") > i, _unquote_at(i)).alias(c)
+            for i, c in enumerate(EXPORT_COLUMNS)
+        ],
+    )
+    return _with_origin(bound, F.col("file"))
+
+
+def _unquote_at(i: int) -> Column:
+    field = F.col("_fields")[i]
+    quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
+    inner = F.regexp_replace(F.expr(f"substring(_fields[{i}], 2, length(_fields[{i}]) - 2)"), '""', '"')
+    value = F.when(quoted, inner).otherwise(field)
+    return F.when(value != "", value)
 
 
 def scan_lake(spark: SparkSession, lake: str) -> DataFrame:
@@ -84,7 +232,7 @@ def lake_listing(spark: SparkSession, lake: str) -> DataFrame:
     content column is pruned, so files are not read); line counts come from
     a distributed text scan split on ``\\n``. Empty files count 0 lines.
     """
-    root = f"{lake.rstrip('/')}/country_data"
+    root = _lake_files(lake)
     files = (
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", "true")

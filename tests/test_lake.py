@@ -92,7 +92,6 @@ def test_expand_counts_lines_and_bytes(spark, scratch):
     assert not os.path.exists(os.path.join(lake, "country_data", "escape.csv"))
 
 
-
 @pytest.mark.parametrize("folder", ["sf01", "odd"])
 def test_header_check_matches_sql(spark, request, folder):
     from tenderlake.sources import lake
@@ -100,3 +99,52 @@ def test_header_check_matches_sql(spark, request, folder):
 
     path = request.getfixturevalue(folder)
     assert_same(lake.header_check_job(spark, path), path, lake.HEADER_CHECK_SQL)
+
+
+def test_split_reader_matches_python_csv_across_splits(spark, scratch):
+    import csv
+    import io
+    import random
+
+    from tenderlake.sources.lake import read_raw
+
+    rng = random.Random(5)
+    folder = os.path.join(scratch, "lake", "country_data", "zz", "older")
+    os.makedirs(folder)
+    header = ";".join(EXPORT_COLUMNS)
+    expected = []
+    # Made-up records: quoted fields with separators, doubled quotes and line
+    # breaks, short and long records, blank lines and CR line ends.
+    for f in range(3):
+        lines = ["﻿" + header]
+        for i in range(400):
+            title = rng.choice(["plain", '"a;b"', '"say ""hi""; ok"', '"two\nlines"', '"three\nmore\nlines"'])
+            width = rng.choice([138, 138, 138, 5, 150])
+            fields = [f"F{f}R{i}", "ZZ", title] + [str(rng.randint(0, 9)) for _ in range(width - 3)]
+            lines.append(";".join(fields))
+            if rng.random() < 0.05:
+                lines.append("")
+        text = "\n".join(lines) + "\n"
+        if f == 1:
+            text = text.replace("\n", "\r\n")
+        with open(os.path.join(folder, f"data-zz-{2010 + f}.csv"), "w", newline="") as fh:
+            fh.write(text)
+        # A carriage return before a line break is not data, inside quotes too.
+        plain = text.replace("\r\n", "\n")
+        reader = csv.reader(io.StringIO(plain, newline=""), delimiter=";", quotechar='"')
+        next(reader)
+        for fields in reader:
+            if fields:
+                bound = (fields + [None] * 138)[:138]
+                expected.append(tuple(v if v != "" else None for v in bound))
+    lake = os.path.join(scratch, "lake")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        split = read_raw(spark, lake, whole_files=False)
+        got = sorted(tuple(r)[2:] for r in split.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert got == sorted(expected)
+    members = {r.member for r in split.select("member").distinct().collect()}
+    assert members == {f"older/data-zz-{2010 + f}.csv" for f in range(3)}
