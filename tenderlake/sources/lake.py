@@ -3,9 +3,10 @@
 The transform reads every ``.csv`` file at any depth under the country
 directories (and nothing else, such as ``readme`` text files) as
 ``;``-separated CSV bound by position to the 138 export columns. Quoted
-fields may hold ``;``, ``""`` and line breaks, so each file is read whole
-by one task (``multiLine``); files are per country, year and batch, which
-keeps tasks bounded.
+fields may hold ``;``, ``""`` and line breaks. Ordinary files (per country,
+year and batch) are read whole by Spark's CSV reader, one task per file;
+very large files are parsed in splits by many tasks (:func:`read_records`),
+so no single task has to hold one.
 
 The checks on physical lines (header and field-count checks) run on a
 lines table with one row per physical line: ``archive``, ``member``,
