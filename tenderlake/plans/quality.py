@@ -10,6 +10,7 @@ from tenderlake.functions.parse import parse_declared, parse_year, yes_no
 from tenderlake.operators.curate import curate, declared_sql, money_sql, timestamp_sql
 from tenderlake.operators.relational import require
 from tenderlake.session import use_utc
+from tenderlake.sources.storage import work_dir
 from tenderlake.sources.tables import tender_rows
 
 ROW_ID = ["source_file", "tender_id", "lot_row_nr", "bid_row_nr", "bidder_row_nr"]
@@ -153,7 +154,11 @@ def raw_quality_profile_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine_bad_rows_job(spark: SparkSession, folder: str) -> DataFrame:
-    return quarantine_bad_rows(tender_rows(spark, folder))
+    """Route ``tender_rows``: quarantined rows are written with their
+    reasons, clean rows go on to curation; returns the quarantine."""
+    path = work_dir(spark, "quarantine")
+    route_bad_rows(tender_rows(spark, folder), path)
+    return spark.read.parquet(path).select(*ROW_ID, "bad_columns")
 
 
 def duplicate_raw_rows_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -36,3 +36,16 @@ def test_matches_sql(spark, request, module, name, folder):
     job = getattr(module, f"{name}_job")
     sql = getattr(module, f"{name.upper()}_SQL")
     assert_same(job(spark, path), path, sql, ordered=name in ORDERED)
+
+
+def test_quarantine_writes_reasons_and_keeps_clean_rows(spark, odd, scratch):
+    import os
+
+    from tenderlake.plans.quality import route_bad_rows
+
+    raw = spark.read.parquet(f"{odd}/tender_rows.parquet")
+    path = os.path.join(scratch, "quarantine")
+    clean = route_bad_rows(raw, path)
+    bad = spark.read.parquet(path)
+    assert clean.count() + bad.count() == raw.count()
+    assert bad.where("size(bad_columns) = 0").count() == 0
