@@ -526,3 +526,120 @@ SELECT CASE WHEN regexp_full_match(cpv, '[0-9]{{8}}') THEN substr(cpv, 1, 2) END
        count(*) FILTER (WHERE bids = 1) / count(*) AS single_share
 FROM lots WHERE bids IS NOT NULL AND tender_year IS NOT NULL GROUP BY 1, 2
 """
+
+
+def award_concentration_by_division(raw: DataFrame) -> DataFrame:
+    """Per product division and year, how concentrated awarded value is on
+    the winning bidders: their number, the total, the largest bidder's share
+    and the Herfindahl index.
+
+    Won bids are counted once per (tender_id, lot_row_nr, bid_row_nr,
+    bidder_row_nr, bidder_id) with the greatest price, code and year among
+    their copies; groups whose total is NULL or zero are dropped.
+    """
+    use_utc(raw.sparkSession)
+    key = ["tender_id", "lot_row_nr", "bid_row_nr", "bidder_row_nr", "bidder_id"]
+    credits = greatest_per_key(
+        require(raw.where(F.col("bid_isWinning") == "yes"), "bidder_id").select(
+            *key,
+            parse_money("bid_price_EUR").alias("price"),
+            "tender_mainCpv",
+            parse_year("tender_year").alias("tender_year"),
+        ),
+        key,
+        ["price", "tender_mainCpv", "tender_year"],
+    )
+    per_bidder = (
+        require(credits, "tender_year")
+        .groupBy(cpv_division("tender_mainCpv").alias("division"), "tender_year", "bidder_id")
+        .agg(F.sum("price").alias("s"))
+    )
+    s = F.col("s").cast("double")
+    groups = per_bidder.groupBy("division", "tender_year").agg(
+        F.count(F.lit(1)).alias("n_bidders"),
+        F.sum("s").alias("total"),
+        F.max(s).alias("top"),
+        F.sum(s * s).alias("sum_sq"),
+    )
+    total = F.col("total").cast("double")
+    return groups.where(F.col("total") != 0).select(
+        "division",
+        "tender_year",
+        "n_bidders",
+        total.alias("total"),
+        (F.col("top") / total).alias("top_share"),
+        (F.col("sum_sq") / (total * total)).alias("hhi"),
+    )
+
+
+def repeat_single_bid_buyers(raw: DataFrame, min_years: int = 3) -> DataFrame:
+    """Buyers whose lots received a single bid in at least ``min_years``
+    different years: lots with a known bid count, single-bid lots, their
+    share and the number of years with a single-bid lot.
+
+    A lot is a distinct (tender_id, lot_row_nr) with the greatest bid count,
+    year and buyer id among its rows.
+    """
+    use_utc(raw.sparkSession)
+    lots = greatest_per_key(
+        raw.select(
+            *LOT_KEY,
+            parse_int("lot_bidsCount").alias("bids"),
+            parse_year("tender_year").alias("tender_year"),
+            "buyer_id",
+        ),
+        LOT_KEY,
+        ["bids", "tender_year", "buyer_id"],
+    )
+    single = F.col("bids") == 1
+    return (
+        require(lots, "bids", "buyer_id")
+        .groupBy("buyer_id")
+        .agg(
+            F.count(F.lit(1)).alias("n_lots"),
+            F.count(F.when(single, 1)).alias("n_single"),
+            F.count_distinct(F.when(single, F.col("tender_year"))).alias("n_single_years"),
+        )
+        .where(F.col("n_single_years") >= min_years)
+        .withColumn("single_share", F.col("n_single") / F.col("n_lots"))
+    )
+
+
+def award_concentration_by_division_job(spark: SparkSession, folder: str) -> DataFrame:
+    return award_concentration_by_division(tender_rows(spark, folder))
+
+
+def repeat_single_bid_buyers_job(spark: SparkSession, folder: str) -> DataFrame:
+    return repeat_single_bid_buyers(tender_rows(spark, folder))
+
+
+AWARD_CONCENTRATION_BY_DIVISION_SQL = f"""
+WITH c AS (
+  SELECT tender_id, lot_row_nr, bid_row_nr, bidder_row_nr, bidder_id,
+         max({money_sql('bid_price_EUR')}) AS price, max(tender_mainCpv) AS cpv, max({_YEAR}) AS tender_year
+  FROM tender_rows WHERE bid_isWinning = 'yes' AND bidder_id IS NOT NULL
+  GROUP BY tender_id, lot_row_nr, bid_row_nr, bidder_row_nr, bidder_id),
+b AS (
+  SELECT CASE WHEN regexp_full_match(cpv, '[0-9]{{8}}') THEN substr(cpv, 1, 2) END AS division,
+         tender_year, bidder_id, sum(price) AS s
+  FROM c WHERE tender_year IS NOT NULL GROUP BY 1, 2, 3),
+g AS (
+  SELECT division, tender_year, count(*) AS n_bidders, sum(s) AS total, max(CAST(s AS DOUBLE)) AS top,
+         sum(CAST(s AS DOUBLE) * CAST(s AS DOUBLE)) AS sum_sq
+  FROM b GROUP BY division, tender_year)
+SELECT division, tender_year, n_bidders, CAST(total AS DOUBLE) AS total, top / CAST(total AS DOUBLE) AS top_share,
+       sum_sq / (CAST(total AS DOUBLE) * CAST(total AS DOUBLE)) AS hhi
+FROM g WHERE total <> 0
+"""
+
+REPEAT_SINGLE_BID_BUYERS_SQL = f"""
+WITH lots AS (
+  SELECT tender_id, lot_row_nr, max({int_sql('lot_bidsCount')}) AS bids, max({_YEAR}) AS tender_year,
+         max(buyer_id) AS buyer_id
+  FROM tender_rows GROUP BY tender_id, lot_row_nr)
+SELECT buyer_id, count(*) AS n_lots, count(*) FILTER (WHERE bids = 1) AS n_single,
+       count(DISTINCT tender_year) FILTER (WHERE bids = 1) AS n_single_years,
+       count(*) FILTER (WHERE bids = 1) / count(*) AS single_share
+FROM lots WHERE bids IS NOT NULL AND buyer_id IS NOT NULL
+GROUP BY buyer_id HAVING count(DISTINCT tender_year) FILTER (WHERE bids = 1) >= 3
+"""
