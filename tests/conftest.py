@@ -47,6 +47,7 @@ def spark():
         extra={
             "spark.sql.warehouse.dir": f"{scratch}/warehouse",
             "spark.driver.memory": "8g",
+            "spark.ui.showConsoleProgress": "false",
             "spark.driver.extraJavaOptions": f"-Dderby.system.home={scratch}/derby",
         },
     )
