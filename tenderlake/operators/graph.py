@@ -55,21 +55,20 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
         offers = adj.join(labels.select(F.col("node").alias("b"), F.col("label").alias("offer")), "b")
         best = offers.groupBy(F.col("a").alias("node")).agg(F.min("offer").alias("offer"))
         step = labels.join(best, "node", "left").select(
-            "node", F.least("label", F.coalesce("offer", "label")).alias("label")
+            "node",
+            F.col("label").alias("old"),
+            F.least("label", F.coalesce("offer", "label")).alias("label"),
         )
         hop = step.select(F.col("node").alias("label"), F.col("label").alias("hop"))
         # The previous labels feed this round twice, so the round is always
         # checkpointed; caching alone would let the plan double every round.
+        # Each node carries its previous label, so spotting a change is a
+        # filter over the checkpoint rather than another join.
         jumped = step.join(hop, "label", "left").select(
-            "node", F.least("label", F.coalesce("hop", "label")).alias("label")
+            "node", "old", F.least("label", F.coalesce("hop", "label")).alias("label")
         ).checkpoint()
-        changed = (
-            jumped.join(labels.withColumnRenamed("label", "old"), "node")
-            .where(F.col("label") != F.col("old"))
-            .limit(1)
-            .count()
-        )
-        labels = jumped
+        changed = jumped.where(F.col("label") != F.col("old")).limit(1).count()
+        labels = jumped.select("node", "label")
         if changed == 0:
             break
     else:
