@@ -130,73 +130,92 @@ def read_raw(
 _FIELD = r'(?:^|;)("(?:[^"]|"")*"|[^;]*)'
 
 
-def read_records(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """Split-parallel reader for export CSV files (``paths``).
-
-    Lines are read with the splittable text source (``\n`` separated, a
-    trailing ``\r`` dropped). Within a file, a line's position is its
-    split's start offset and its row id inside the split, so files are
-    never read whole by one task. Record boundaries follow from quote parity
-    as in :func:`records`: per split, then a small window over a file's
-    splits, then within each split. Each record's lines are joined, split
-    into fields by a regular expression (a field in double quotes may hold
-    ``;``, line breaks and ``""``), and bound by position.
+def _quote_parity(text: Column) -> Column:
+    """1 when a line holds an odd number of double quotes, else 0."""
+    return ((F.length(text) - F.length(F.regexp_replace(text, '"', ""))) % 2).cast("int")
+
+
+def mark_records(lines: DataFrame, file_key: list[str], chunk: str, order: str) -> DataFrame:
+    """Find CSV record boundaries among physical lines, in bounded tasks.
+
+    ``lines`` holds one row per physical line with the columns of
+    ``file_key`` (which file), ``chunk`` (a bounded, ordered slice of the
+    file: a line-number range or a file split), ``order`` (position within
+    the chunk) and ``_odd`` (:func:`_quote_parity` of the line).
+
+    A line starts inside a quoted field when the lines before it in its file
+    hold an odd number of quotes: a prefix sum over the whole file. It is
+    computed in two levels so that no task holds a whole file: a per-chunk
+    total, a window over one file's chunk totals (few rows), and a window
+    within each chunk. Adds ``_inside`` (the line continues a record),
+    ``_record`` (``struct(chunk, order)`` of the record's first line) and
+    ``_file_start`` (the line is the first line of its file).
     """
-    text = (
-        spark.read.option("lineSep", "\n")
-        .text(paths)
-        .select(
-            F.col("_metadata.file_path").alias("file"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("pos"),
-            F.regexp_replace("value", "\r$", "").alias("text"),
-        )
-    )
-    quotes = F.length("text") - F.length(F.regexp_replace("text", '"', ""))
-    lines = text.withColumn("_odd", (quotes % 2).cast("int"))
-    file_key = ["file"]
-    block_key = ["file", "block"]
-    per_block = lines.groupBy(*block_key).agg(
-        F.sum("_odd").alias("_block_odd"), F.min("pos").alias("_first_pos")
+    chunk_key = [*file_key, chunk]
+    per_chunk = lines.groupBy(*chunk_key).agg(
+        F.sum("_odd").alias("_chunk_odd"), F.min(order).alias("_chunk_first")
     )
-    earlier_blocks = Window.partitionBy(*file_key).orderBy("block").rowsBetween(
+    earlier_chunks = Window.partitionBy(*file_key).orderBy(chunk).rowsBetween(
         Window.unboundedPreceding, -1
     )
-    per_block = per_block.select(
-        *block_key,
-        "_first_pos",
-        F.coalesce(F.sum("_block_odd").over(earlier_blocks), F.lit(0)).alias("_base"),
-        (F.min("block").over(Window.partitionBy(*file_key)) == F.col("block")).alias("_first_block"),
+    per_chunk = per_chunk.select(
+        *chunk_key,
+        F.coalesce(F.sum("_chunk_odd").over(earlier_chunks), F.lit(0)).alias("_base"),
+        (F.min(chunk).over(Window.partitionBy(*file_key)) == F.col(chunk)).alias("_first_chunk"),
+        "_chunk_first",
     )
-    earlier_lines = Window.partitionBy(*block_key).orderBy("pos").rowsBetween(
+    earlier_lines = Window.partitionBy(*chunk_key).orderBy(order).rowsBetween(
         Window.unboundedPreceding, -1
     )
-    state = lines.join(per_block, block_key).select(
+    state = lines.join(per_chunk, chunk_key).select(
         "*",
         (((F.col("_base") + F.coalesce(F.sum("_odd").over(earlier_lines), F.lit(0))) % 2) == 1)
         .alias("_inside"),
-        (F.col("_first_block") & (F.col("pos") == F.col("_first_pos"))).alias("_header"),
     )
     state = state.withColumn(
-        "_start", F.when(~F.col("_inside"), F.struct("block", "pos"))
+        "_file_start", F.col("_first_chunk") & (F.col(order) == F.col("_chunk_first"))
+    ).withColumn("_start", F.when(~F.col("_inside"), F.struct(chunk, order)))
+    # Each line belongs to the last record start at or before it: a running
+    # max inside the chunk, falling back to the last start of earlier chunks.
+    last_start = state.groupBy(*chunk_key).agg(F.max("_start").alias("_last"))
+    carried = last_start.select(
+        *chunk_key, F.max("_last").over(earlier_chunks).alias("_carry")
     )
-    up_to_line = Window.partitionBy(*block_key).orderBy("pos").rowsBetween(
+    up_to_line = Window.partitionBy(*chunk_key).orderBy(order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    last_start = state.groupBy(*block_key).agg(F.max("_start").alias("_last"))
-    carried = last_start.select(
-        *block_key,
-        F.max("_last").over(
-            Window.partitionBy(*file_key).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-        ).alias("_carry"),
-    )
-    tagged = state.join(carried, block_key).withColumn(
+    return state.join(carried, chunk_key).withColumn(
         "_record", F.coalesce(F.max("_start").over(up_to_line), F.col("_carry"))
     )
-    body = tagged.where(~F.col("_header") | F.col("_inside"))
-    recs = body.groupBy("file", "_record").agg(
+
+
+def read_records(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Split-parallel reader for export CSV files (``paths``).
+
+    Lines are read with the splittable text source (``\\n`` separated, a
+    trailing ``\\r`` dropped). Within a file, a line's position is its
+    split's start offset and its row id inside the split, so files are
+    never read whole by one task; record boundaries come from
+    :func:`mark_records` with the split as the chunk. Each record's lines
+    are joined, split into fields by a regular expression (a field in double
+    quotes may hold ``;``, line breaks and ``""``), and bound by position.
+    The first line of each file is its header.
+    """
+    lines = (
+        spark.read.option("lineSep", "\n")
+        .text(paths)
+        .select(
+            F.col("_metadata.file_path").alias("file"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("pos"),
+            F.regexp_replace("value", "\r$", "").alias("text"),
+        )
+        .withColumn("_odd", _quote_parity(F.col("text")))
+    )
+    tagged = mark_records(lines, ["file"], "block", "pos")
+    recs = tagged.groupBy("file", "_record").agg(
         F.array_sort(F.collect_list(F.struct("block", "pos", "text"))).alias("_parts"),
-        F.max(F.col("_header")).alias("_has_header"),
+        F.max("_file_start").alias("_has_header"),
     )
     joined = F.array_join(F.transform("_parts", lambda x: x["text"]), "\n")
     recs = recs.where(~F.col("_has_header")).select("file", joined.alias("_line"))
@@ -312,41 +331,26 @@ def _line_state(line: Column) -> tuple[Column, Column]:
 def records(lines: DataFrame) -> DataFrame:
     """Group physical lines of ``.csv`` members into CSV records.
 
-    A record continues onto the next line while a quoted field is open.
-    Whether a line starts inside quotes depends on all earlier lines of its
-    member, so this is a prefix computation over line numbers. It is done
-    in two levels so no task holds a whole member: lines are cut into
-    chunks of ``CHUNK_LINES``, each chunk's quote parity is aggregated, a
-    small window over chunk totals gives each chunk's starting state, and a
-    window inside each chunk finishes the job.
+    A record continues onto the next line while a quoted field is open;
+    boundaries come from :func:`mark_records` with chunks of
+    ``CHUNK_LINES`` line numbers, so no task holds a whole member. Each
+    line contributes its separators outside quotes; a record's field count
+    is their sum plus one.
 
     Returns one row per record: ``archive``, ``member``, ``line_nr`` of its
     first line and ``n_fields``. Header lines (line 1) and blank lines are
     not records; a trailing carriage return is not data.
     """
+    member = ["archive", "member"]
     body = lines.where(F.col("member").endswith(".csv") & (F.col("line_nr") > 1)).select(
-        "archive", "member", "line_nr",
+        *member,
+        "line_nr",
         F.regexp_replace("line", "\r$", "").alias("text"),
-    )
-    quotes = F.length("text") - F.length(F.regexp_replace("text", '"', ""))
-    body = body.withColumn("_odd", (quotes % 2).cast("int")).withColumn(
-        "_chunk", F.floor(F.col("line_nr") / CHUNK_LINES)
-    )
-    member = ["archive", "member"]
-    chunk_parity = body.groupBy(*member, "_chunk").agg(F.sum("_odd").alias("_chunk_odd"))
-    before = Window.partitionBy(*member).orderBy("_chunk").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    chunk_start = chunk_parity.select(
-        *member, "_chunk", F.coalesce(F.sum("_chunk_odd").over(before), F.lit(0)).alias("_base")
-    )
-    within = Window.partitionBy(*member, "_chunk").orderBy("line_nr").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    state = body.join(chunk_start, [*member, "_chunk"]).withColumn(
-        "_inside", ((F.col("_base") + F.coalesce(F.sum("_odd").over(within), F.lit(0))) % 2) == 1
-    )
-    # A line continuing an open field contributes nothing until the field closes.
+        F.floor(F.col("line_nr") / CHUNK_LINES).alias("_chunk"),
+    ).withColumn("_odd", _quote_parity(F.col("text")))
+    tagged = mark_records(body, member, "_chunk", "line_nr")
+    # A line continuing an open field contributes nothing until the field
+    # closes; one that closes it counts from there on.
     head_closed = F.regexp_replace("text", _CLOSE_QUOTED_HEAD, "")
     rest = (
         F.when(F.col("_inside") & (F.col("_odd") == 1), head_closed)
@@ -354,34 +358,15 @@ def records(lines: DataFrame) -> DataFrame:
         .otherwise(F.col("text"))
     )
     seps, _ = _line_state(rest)
-    starts = ~F.col("_inside")
-    state = state.withColumn("_seps", seps).withColumn(
-        "_start", F.when(starts, F.col("line_nr"))
-    )
-    # Each line belongs to the last record start at or before it: a running
-    # max inside the chunk, falling back to the last start of earlier chunks.
-    upto = Window.partitionBy(*member, "_chunk").orderBy("line_nr").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    last_start_in_chunk = state.groupBy(*member, "_chunk").agg(F.max("_start").alias("_last"))
-    prev_chunks = Window.partitionBy(*member).orderBy("_chunk").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    carried = last_start_in_chunk.select(
-        *member, "_chunk", F.max("_last").over(prev_chunks).alias("_carry")
-    )
-    tagged = state.join(carried, [*member, "_chunk"]).withColumn(
-        "_record", F.coalesce(F.max("_start").over(upto), F.col("_carry"))
-    )
-    recs = tagged.groupBy(*member, "_record").agg(
+    recs = tagged.withColumn("_seps", seps).groupBy(*member, "_record").agg(
         F.sum("_seps").alias("_seps"),
-        F.max(F.when(F.col("line_nr") == F.col("_record"), F.col("text"))).alias("_first"),
+        F.max(F.when(F.col("line_nr") == F.col("_record.line_nr"), F.col("text"))).alias("_first"),
         F.count(F.lit(1)).alias("_lines"),
     )
     blank = (F.col("_lines") == 1) & (F.col("_first") == "")
     return recs.where(~blank).select(
         *member,
-        F.col("_record").cast("int").alias("line_nr"),
+        F.col("_record.line_nr").cast("int").alias("line_nr"),
         (F.col("_seps") + 1).cast("int").alias("n_fields"),
     )
 
