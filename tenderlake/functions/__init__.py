@@ -1,0 +1 @@
+"""Export column names and types, and the rules that parse export text."""

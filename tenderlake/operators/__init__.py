@@ -1,0 +1 @@
+"""Curation, relational building blocks and graph algorithms on DataFrames."""

@@ -1,0 +1 @@
+"""Tables, the country list, archives, the raw lake, the snapshot and report tables."""

@@ -1,0 +1 @@
+"""Structured Streaming jobs over lake files as they arrive."""
