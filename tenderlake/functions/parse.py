@@ -88,4 +88,4 @@ def cpv_division(c: str | Column) -> Column:
     """First two digits of a main product (CPV) code that is exactly eight
     ASCII digits, else NULL."""
     c = _col(c)
-    return F.when(c.rlike(r"^[0-9]{8}$"), F.substring(c, 1, 2))
+    return F.when(c.rlike(r"\A[0-9]{8}\z"), F.substring(c, 1, 2))

@@ -36,7 +36,7 @@ def country_list(countries: DataFrame) -> DataFrame:
         countries.where(F.col("iso2").isNotNull())
         .groupBy("iso2")
         .agg(F.count(F.lit(1)).alias("n_rows"))
-        .withColumn("well_formed", F.col("iso2").rlike(r"^[A-Z]{2}$"))
+        .withColumn("well_formed", F.col("iso2").rlike(r"\A[A-Z]{2}\z"))
     )
 
 

@@ -279,7 +279,7 @@ def lake_file_selection(listing: DataFrame) -> DataFrame:
     depth under a country directory."""
     return listing.select(
         "path",
-        F.col("path").rlike(r"^country_data/[^/]+/(.+/)?[^/]+\.csv$").alias("selected"),
+        F.col("path").rlike(r"\Acountry_data/[^/]+/(.+/)?[^/]+\.csv\z").alias("selected"),
         "n_lines",
     )
 

@@ -83,3 +83,14 @@ def test_sql_view_equals_dataframe_report(spark, sf01):
 def test_top_k_breaks_ties(spark):
     df = spark.createDataFrame([("b", 1.0), ("a", 1.0), (None, 1.0), ("c", None)], "k string, v double")
     assert [r.k for r in top_k(df, "v", None, ["k"]).collect()] == ["a", "b", None, "c"]
+
+
+def test_exact_patterns_reject_trailing_line_breaks(spark):
+    from tenderlake.functions.parse import cpv_division
+    from tenderlake.sources.countries import country_list
+
+    codes = spark.createDataFrame([("AB",), ("AB\n",), ("ab",)], "iso2 string")
+    assert {r.iso2: r.well_formed for r in country_list(codes).collect()} == {
+        "AB": True, "AB\n": False, "ab": False}
+    cpvs = spark.createDataFrame([("45233140",), ("45233140\n",), ("4523314",)], "c string")
+    assert [r[0] for r in cpvs.select(cpv_division("c")).collect()] == ["45", None, None]
