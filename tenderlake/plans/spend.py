@@ -538,3 +538,40 @@ SELECT buyer_name, CAST(value AS DOUBLE) AS value, n_tenders FROM (
   ORDER BY value DESC NULLS LAST, buyer_name ASC NULLS LAST, n_tenders ASC NULLS LAST LIMIT 15)
 ORDER BY value DESC NULLS LAST, buyer_name ASC NULLS LAST, n_tenders ASC NULLS LAST
 """
+
+
+def tender_value_by_size(raw: DataFrame) -> DataFrame:
+    """Tenders and spend per tender size class (as written, NULL a group)
+    and year, each tender counted once with its greatest size, year and
+    price; tenders without a year are dropped."""
+    use_utc(raw.sparkSession)
+    tenders = greatest_per_key(
+        raw.select(
+            "tender_id",
+            "tender_size",
+            parse_year("tender_year").alias("tender_year"),
+            parse_money("tender_finalPrice_EUR").alias("final_price"),
+        ),
+        ["tender_id"],
+        ["tender_size", "tender_year", "final_price"],
+    )
+    out = (
+        require(tenders, "tender_year")
+        .groupBy("tender_size", "tender_year")
+        .agg(F.count(F.lit(1)).alias("n_tenders"), total().alias("amount"))
+    )
+    return as_double(out, "amount")
+
+
+def tender_value_by_size_job(spark: SparkSession, folder: str) -> DataFrame:
+    return tender_value_by_size(tender_rows(spark, folder))
+
+
+TENDER_VALUE_BY_SIZE_SQL = f"""
+WITH t AS (
+  SELECT tender_id, max(tender_size) AS tender_size, max({_YEAR}) AS tender_year,
+         max({money_sql('tender_finalPrice_EUR')}) AS final_price
+  FROM tender_rows GROUP BY tender_id)
+SELECT tender_size, tender_year, count(*) AS n_tenders, CAST(sum(final_price) AS DOUBLE) AS amount
+FROM t WHERE tender_year IS NOT NULL GROUP BY tender_size, tender_year
+"""
