@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenderlake.functions.parse import parse_year
+from tenderlake.functions.parse import parse_int, parse_year
+from tenderlake.operators.curate import curate
 from tenderlake.operators.relational import require
 from tenderlake.plans.inputs import curated_rows
 from tenderlake.session import use_utc
@@ -82,32 +83,36 @@ def sample_tenders(data: DataFrame, fraction: float, seed: int = 0) -> DataFrame
 
 
 def sampled_country_spend(
-    data: DataFrame,
+    raw: DataFrame,
     fraction: float = 0.1,
     seed: int = 0,
     z: float = 1.96,
     certain_share: float = 0.01,
+    certain_lots: int = 50,
 ) -> DataFrame:
     """Estimated spend per country from a sample of whole tenders.
 
-    Spend is counted per row as in the published reports. Prices are heavily
-    skewed, so the sample has a take-all stratum: rows priced at or above the
-    ``1 - certain_share`` quantile of prices always count, with weight 1;
-    every other tender is drawn whole with probability ``fraction`` (see
-    :func:`sample_tenders`) and weighted ``1 / fraction`` (Horvitz-Thompson).
-    With ``y`` a drawn tender's sampled-stratum total in a country, the
-    variance is ``(1 - fraction) / fraction^2 * sum(y^2)``; ``ci_low`` and
-    ``ci_high`` are the normal interval at ``z``.
+    Spend is counted per row as in the published reports, over the curated
+    rows of ``raw``. A few tenders dominate: very high prices, and framework
+    tenders whose hundreds of lots repeat the price on hundreds of rows. So
+    the sample has a take-all stratum, counted with weight 1: rows priced at
+    or above the ``1 - certain_share`` quantile, and rows of tenders with at
+    least ``certain_lots`` lots. Every other tender is drawn whole with
+    probability ``fraction`` (see :func:`sample_tenders`) and weighted
+    ``1 / fraction`` (Horvitz-Thompson). With ``y`` a drawn tender's total in
+    a country, the variance is ``(1 - fraction) / fraction^2 * sum(y^2)``;
+    ``ci_low`` and ``ci_high`` are the normal interval at ``z``.
     """
+    rows = require(curate(raw, keep=("tender_lots_count",)), "tender_country")
     price = F.col("final_price").cast("double")
-    rows = require(data, "tender_country")
     cutoff = rows.agg(F.percentile_approx(price, 1.0 - certain_share, 10_000)).first()[0]
-    certain = price >= F.lit(cutoff) if cutoff is not None else F.lit(False)
+    many_lots = F.coalesce(parse_int("tender_lots_count") >= F.lit(certain_lots), F.lit(False))
+    pricey = F.coalesce(price >= F.lit(cutoff), F.lit(False)) if cutoff is not None else F.lit(False)
     bucket = F.pmod(F.xxhash64(F.col("tender_id"), F.lit(seed)), F.lit(1_000_000))
     drawn = bucket < F.lit(int(round(fraction * 1_000_000)))
     kept = rows.select(
         "tender_country", "tender_id", price.alias("price"),
-        F.coalesce(certain, F.lit(False)).alias("certain"), drawn.alias("drawn"),
+        (pricey | many_lots).alias("certain"), drawn.alias("drawn"),
     ).where(F.col("certain") | F.col("drawn"))
     per_tender = kept.groupBy("tender_country", "tender_id", "certain").agg(
         F.coalesce(F.sum("price"), F.lit(0.0)).alias("y")
@@ -143,4 +148,4 @@ def approx_top_bidders_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sampled_country_spend_job(spark: SparkSession, folder: str) -> DataFrame:
-    return sampled_country_spend(curated_rows(spark, folder))
+    return sampled_country_spend(tender_rows(spark, folder))

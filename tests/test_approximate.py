@@ -65,7 +65,7 @@ def test_sampled_spend_is_unbiased_and_calibrated(spark, sf01):
         SELECT tender_country, sum(final_price) FROM data
         WHERE tender_country IS NOT NULL GROUP BY 1 ORDER BY 2 DESC LIMIT 3""")
     truth = {c: float(v) for c, v in exact}
-    data = curated_rows(spark, sf01).cache()
+    data = spark.read.parquet(f"{sf01}/tender_rows.parquet").cache()
     estimates, errors = defaultdict(list), defaultdict(list)
     for seed in range(20):
         for r in approximate.sampled_country_spend(data, fraction=0.5, seed=seed).collect():
