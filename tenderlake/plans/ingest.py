@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tenderlake.operators.curate import curate
 from tenderlake.plans import reports
 from tenderlake.sources.archives import expand_archives, fetch_archives
-from tenderlake.sources.lake import read_raw
+from tenderlake.sources.lake import read_raw, record_landed
 from tenderlake.sources.publish import TableTarget, publish
 from tenderlake.sources.snapshot import read_snapshot, snapshot_complete, write_snapshot
 
@@ -25,8 +25,14 @@ def _materialise(df: DataFrame, path: str) -> DataFrame:
 
 
 def land(archives: DataFrame, lake: str, status_path: str) -> DataFrame:
-    """Land every member of the fetched archives; per-member status rows."""
-    return _materialise(expand_archives(archives, lake=lake), status_path)
+    """Land every member of the fetched archives; per-member status rows.
+
+    The members' line and byte counts are also added to the lake's index,
+    so listing the lake later does not have to read the files again.
+    """
+    status = _materialise(expand_archives(archives, lake=lake), status_path)
+    record_landed(status, lake)
+    return status
 
 
 def ingest(manifest: DataFrame, downloads: str, lake: str, state: str) -> DataFrame:

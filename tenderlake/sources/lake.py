@@ -245,30 +245,90 @@ def scan_lake(spark: SparkSession, lake: str) -> DataFrame:
     return raw.select("archive", "member", *curated_columns())
 
 
+INDEX_DIR = "_index"
+
+
+def index_path(lake: str) -> str:
+    """Folder of the lake's line-count index (skipped by data readers)."""
+    return f"{lake.rstrip('/')}/{INDEX_DIR}"
+
+
+def record_landed(members: DataFrame, lake: str) -> None:
+    """Append landed members' line and byte counts to the lake index.
+
+    ``members`` are landing status rows (``path`` of the landed file,
+    ``n_lines``, ``n_bytes``); rows without a landed path are skipped. A file
+    landed again simply gets a newer entry.
+    """
+    (
+        members.where(F.col("path").isNotNull())
+        .select(
+            F.col("path").alias("uri"),
+            "n_lines",
+            "n_bytes",
+            F.current_timestamp().alias("indexed_at"),
+        )
+        .coalesce(1)
+        .write.mode("append")
+        .parquet(index_path(lake))
+    )
+
+
+def _index_entries(spark: SparkSession, lake: str) -> DataFrame | None:
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(index_path(lake))
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return None
+    entries = spark.read.parquet(index_path(lake))
+    latest = F.max_by(F.struct("n_lines", "n_bytes"), "indexed_at")
+    return entries.groupBy(_uri_key(F.col("uri")).alias("key")).agg(latest.alias("_indexed")).select(
+        "key", F.col("_indexed.n_lines").alias("n_lines"), F.col("_indexed.n_bytes").alias("n_bytes")
+    )
+
+
+def _uri_key(uri: Column) -> Column:
+    """Lake-relative path of a file URI (``file:/x`` and ``file:///x`` agree)."""
+    return F.regexp_extract(uri, r"(country_data/.+)$", 1)
+
+
 def lake_listing(spark: SparkSession, lake: str) -> DataFrame:
     """One row per lake file: relative ``path``, ``country`` and ``n_lines``.
 
     File names and sizes come from a metadata-only ``binaryFile`` scan (the
-    content column is pruned, so files are not read); line counts come from
-    a distributed text scan split on ``\\n``. Empty files count 0 lines.
+    content column is pruned, so files are not read). Line counts come from
+    the index that landing keeps; only files missing from it, or whose size
+    differs from the indexed one, are read, with a distributed text scan
+    split on ``\\n``. Empty files count 0 lines.
     """
-    root = _lake_files(lake)
     files = (
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", "true")
-        .load(root)
-        .select(F.col("path").alias("uri"))
-    )
-    lines = (
-        spark.read.option("lineSep", "\n")
-        .option("recursiveFileLookup", "true")
-        .text(root)
-        .groupBy(F.col("_metadata.file_path").alias("uri"))
-        .agg(F.count(F.lit(1)).alias("n_lines"))
+        .load(_lake_files(lake))
+        .select(F.col("path").alias("uri"), F.col("length"))
+        .withColumn("key", _uri_key(F.col("uri")))
     )
-    rel, country, _ = lake_parts(F.col("uri"))
-    return files.join(lines, "uri", "left").select(
-        rel.alias("path"),
+    index = _index_entries(spark, lake)
+    if index is not None:
+        files = files.join(index, "key", "left").withColumn(
+            "n_lines", F.when(F.col("n_bytes") == F.col("length"), F.col("n_lines"))
+        )
+    else:
+        files = files.withColumn("n_lines", F.lit(None).cast("bigint"))
+    unknown = [r.uri for r in files.where(F.col("n_lines").isNull()).select("uri").collect()]
+    if unknown:
+        counted = (
+            spark.read.option("lineSep", "\n")
+            .text(unknown)
+            .groupBy(_uri_key(F.col("_metadata.file_path")).alias("key"))
+            .agg(F.count(F.lit(1)).alias("_counted"))
+        )
+        files = files.join(counted, "key", "left").withColumn(
+            "n_lines", F.coalesce("n_lines", "_counted")
+        )
+    _, country, _ = lake_parts(F.col("uri"))
+    return files.select(
+        F.col("key").alias("path"),
         country.alias("country"),
         F.coalesce(F.col("n_lines"), F.lit(0)).cast("bigint").alias("n_lines"),
     )

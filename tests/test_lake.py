@@ -148,3 +148,23 @@ def test_split_reader_matches_python_csv_across_splits(spark, scratch):
     assert got == sorted(expected)
     members = {r.member for r in split.select("member").distinct().collect()}
     assert members == {f"older/data-zz-{2010 + f}.csv" for f in range(3)}
+
+
+def test_listing_uses_index_and_recounts_changed_files(spark, scratch):
+    from tenderlake.plans.ingest import land
+    from tenderlake.sources.lake import lake_listing
+
+    path = os.path.join(scratch, "data-yy-csv.zip")
+    with zipfile.ZipFile(path, "w") as zf:
+        zf.writestr("a.csv", "h\nx\ny\n")
+        zf.writestr("b.csv", "h\n")
+    lake = os.path.join(scratch, "lake")
+    land(spark.createDataFrame([(path,)], "path string"), lake, os.path.join(scratch, "status"))
+    assert os.path.isdir(os.path.join(lake, "_index"))
+    listed = {r.path: r.n_lines for r in lake_listing(spark, lake).collect()}
+    assert listed == {"country_data/yy/a.csv": 3, "country_data/yy/b.csv": 1}
+    # Made-up change after landing: the index no longer matches the file.
+    with open(os.path.join(lake, "country_data", "yy", "b.csv"), "a") as fh:
+        fh.write("z\nw\n")
+    listed = {r.path: r.n_lines for r in lake_listing(spark, lake).collect()}
+    assert listed == {"country_data/yy/a.csv": 3, "country_data/yy/b.csv": 3}
