@@ -1,11 +1,12 @@
 """Graph algorithms on edge DataFrames, as iterative Spark jobs.
 
 Both algorithms keep one row per node or edge and iterate joins and
-aggregations; each round's result is checkpointed to the shared checkpoint
-folder, which cuts the lineage (plans stay small, and a lost executor costs
-one round, not the whole history). Aggregations combine partially before the
-shuffle and adaptive execution splits the join partitions of hub nodes (the
-central purchasing body links to a large share of all bidders).
+aggregations. Rounds are checkpointed to the shared checkpoint folder, which
+cuts the lineage (plans stay small, and a lost executor costs at most a few
+rounds, not the whole history): every round for components, every tenth for
+PageRank, whose rounds in between are cached. Aggregations combine partially
+before the shuffle and adaptive execution splits the join partitions of hub
+nodes (the central purchasing body links to a large share of all bidders).
 """
 
 from __future__ import annotations
