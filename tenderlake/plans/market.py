@@ -643,3 +643,47 @@ SELECT buyer_id, count(*) AS n_lots, count(*) FILTER (WHERE bids = 1) AS n_singl
 FROM lots WHERE bids IS NOT NULL AND buyer_id IS NOT NULL
 GROUP BY buyer_id HAVING count(DISTINCT tender_year) FILTER (WHERE bids = 1) >= 3
 """
+
+
+def bid_discount_by_procedure(raw: DataFrame) -> DataFrame:
+    """How far winning bids fall below the lot estimate, per procedure type.
+
+    A winning bid is a distinct (tender_id, lot_row_nr, bid_row_nr) with a
+    row whose ``bid_isWinning`` is exactly ``yes``; its price, lot estimate
+    and procedure are the greatest among its rows. Bids with a price and an
+    estimate above zero count. Per procedure (NULL a group): ``n_bids``,
+    ``mean_discount`` (mean of 1 - price / estimate) and ``total_discount``
+    (1 - sum of prices / sum of estimates).
+    """
+    bids = greatest_per_key(
+        raw.where(F.col("bid_isWinning") == "yes").select(
+            "tender_id", "lot_row_nr", "bid_row_nr",
+            parse_money("bid_price_EUR").alias("price"),
+            parse_money("lot_estimatedPrice_EUR").alias("estimate"),
+            F.col("tender_procedureType").alias("procedure_type"),
+        ),
+        ["tender_id", "lot_row_nr", "bid_row_nr"],
+        ["price", "estimate", "procedure_type"],
+    ).where((F.col("price") > 0) & (F.col("estimate") > 0))
+    ratio = F.col("price").cast("double") / F.col("estimate").cast("double")
+    return bids.groupBy("procedure_type").agg(
+        F.count(F.lit(1)).alias("n_bids"),
+        F.avg(F.lit(1.0) - ratio).alias("mean_discount"),
+        (F.lit(1.0) - F.sum("price").cast("double") / F.sum("estimate").cast("double")).alias("total_discount"),
+    )
+
+
+def bid_discount_by_procedure_job(spark: SparkSession, folder: str) -> DataFrame:
+    return bid_discount_by_procedure(tender_rows(spark, folder))
+
+
+BID_DISCOUNT_BY_PROCEDURE_SQL = f"""
+WITH b AS (
+  SELECT tender_id, lot_row_nr, bid_row_nr, max({money_sql('bid_price_EUR')}) AS price,
+         max({money_sql('lot_estimatedPrice_EUR')}) AS estimate, max(tender_procedureType) AS procedure_type
+  FROM tender_rows WHERE bid_isWinning = 'yes' GROUP BY tender_id, lot_row_nr, bid_row_nr)
+SELECT procedure_type, count(*) AS n_bids,
+       avg(1.0 - CAST(price AS DOUBLE) / CAST(estimate AS DOUBLE)) AS mean_discount,
+       1.0 - CAST(sum(price) AS DOUBLE) / CAST(sum(estimate) AS DOUBLE) AS total_discount
+FROM b WHERE price > 0 AND estimate > 0 GROUP BY procedure_type
+"""
