@@ -146,6 +146,8 @@ def test_split_reader_matches_python_csv_across_splits(spark, scratch):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
     assert got == sorted(expected)
+    whole = sorted(tuple(r)[2:] for r in read_raw(spark, lake, whole_files=True).collect())
+    assert whole == got
     members = {r.member for r in split.select("member").distinct().collect()}
     assert members == {f"older/data-zz-{2010 + f}.csv" for f in range(3)}
 
