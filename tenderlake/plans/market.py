@@ -687,3 +687,54 @@ SELECT procedure_type, count(*) AS n_bids,
        1.0 - CAST(sum(price) AS DOUBLE) / CAST(sum(estimate) AS DOUBLE) AS total_discount
 FROM b WHERE price > 0 AND estimate > 0 GROUP BY procedure_type
 """
+
+
+def new_supplier_share_by_buyer(raw: DataFrame) -> DataFrame:
+    """Per buyer id and year, awarded lots and the share won by a bidder the
+    buyer had never awarded before.
+
+    Award rows have ``bid_isWinning`` exactly ``yes`` and known buyer id,
+    bidder id and year. A (buyer, bidder) pair is new in the first year it
+    has an award; a lot counts as won by a new supplier when any of its
+    winners is new to the buyer that year. Both aggregations key on the
+    (buyer, bidder) pair, so the central purchasing body's awards spread
+    over its many bidders.
+    """
+    use_utc(raw.sparkSession)
+    awards = require(
+        raw.where(F.col("bid_isWinning") == "yes").select(
+            "buyer_id", "bidder_id", *LOT_KEY, parse_year("tender_year").alias("tender_year")
+        ),
+        "buyer_id", "bidder_id", "tender_year",
+    )
+    first = awards.groupBy("buyer_id", "bidder_id").agg(F.min("tender_year").alias("_first"))
+    lots = awards.join(first, ["buyer_id", "bidder_id"]).groupBy(
+        "buyer_id", "tender_year", *LOT_KEY
+    ).agg(F.max(F.col("tender_year") == F.col("_first")).alias("_new"))
+    return (
+        lots.groupBy("buyer_id", "tender_year")
+        .agg(
+            F.count(F.lit(1)).alias("n_lots"),
+            F.count(F.when(F.col("_new"), 1)).alias("n_new_supplier_lots"),
+        )
+        .withColumn("new_supplier_share", F.col("n_new_supplier_lots") / F.col("n_lots"))
+    )
+
+
+def new_supplier_share_by_buyer_job(spark: SparkSession, folder: str) -> DataFrame:
+    return new_supplier_share_by_buyer(tender_rows(spark, folder))
+
+
+NEW_SUPPLIER_SHARE_BY_BUYER_SQL = f"""
+WITH a AS (
+  SELECT buyer_id, bidder_id, tender_id, lot_row_nr, {_YEAR} AS tender_year FROM tender_rows
+  WHERE bid_isWinning = 'yes' AND buyer_id IS NOT NULL AND bidder_id IS NOT NULL AND {_YEAR} IS NOT NULL),
+f AS (SELECT buyer_id, bidder_id, min(tender_year) AS first_year FROM a GROUP BY buyer_id, bidder_id),
+l AS (
+  SELECT a.buyer_id, a.tender_year, a.tender_id, a.lot_row_nr, bool_or(a.tender_year = f.first_year) AS is_new
+  FROM a JOIN f ON f.buyer_id = a.buyer_id AND f.bidder_id = a.bidder_id
+  GROUP BY a.buyer_id, a.tender_year, a.tender_id, a.lot_row_nr)
+SELECT buyer_id, tender_year, count(*) AS n_lots, count(*) FILTER (WHERE is_new) AS n_new_supplier_lots,
+       count(*) FILTER (WHERE is_new) / count(*) AS new_supplier_share
+FROM l GROUP BY buyer_id, tender_year
+"""

@@ -20,7 +20,7 @@ CASES = [
     (market, "supplier_win_rate"), (market, "consortium_share"), (market, "division_single_bid_share"),
     (spend, "buyer_spend_once_per_tender"), (market, "award_concentration_by_division"),
     (market, "repeat_single_bid_buyers"), (spend, "tender_value_by_size"),
-    (market, "bid_discount_by_procedure"),
+    (market, "bid_discount_by_procedure"), (market, "new_supplier_share_by_buyer"),
     (quality, "raw_quality_profile"), (quality, "quarantine_bad_rows"),
     (quality, "duplicate_raw_rows"), (quality, "flag_value_profile"),
     (quality, "bidder_name_variants"), (quality, "late_rows_by_file"),
