@@ -344,11 +344,6 @@ def lake_file_selection(listing: DataFrame) -> DataFrame:
     )
 
 
-def member_lines(lines: DataFrame) -> DataFrame:
-    """Lines per member of a lines table."""
-    return lines.groupBy("archive", "member").agg(F.count(F.lit(1)).alias("n_lines"))
-
-
 def header_check(lines: DataFrame, expected: tuple[str, ...] = EXPORT_COLUMNS) -> DataFrame:
     """Per ``.csv`` member: byte order mark, CR line end and whether the
     header (line 1, without those) equals the declared export columns."""
@@ -379,13 +374,12 @@ _CLOSE_QUOTED_HEAD = r'^([^"]|"")*"'
 CHUNK_LINES = 100_000
 
 
-def _line_state(line: Column) -> tuple[Column, Column]:
-    """For a line read outside quotes: (separators outside quotes, ends
-    inside an open quoted field)."""
+def _separators_outside_quotes(line: Column) -> Column:
+    """Number of ``;`` in a line read from outside quotes: closed quoted
+    fields and a quoted field left open at the end are skipped."""
     no_quoted = F.regexp_replace(line, _QUOTED_FIELD, "$1")
-    opens = no_quoted.rlike(_OPEN_QUOTED_TAIL)
     outside = F.regexp_replace(no_quoted, _OPEN_QUOTED_TAIL, "$1")
-    return F.length(outside) - F.length(F.regexp_replace(outside, ";", "")), opens
+    return F.length(outside) - F.length(F.regexp_replace(outside, ";", ""))
 
 
 def records(lines: DataFrame) -> DataFrame:
@@ -417,7 +411,7 @@ def records(lines: DataFrame) -> DataFrame:
         .when(F.col("_inside"), F.lit(""))
         .otherwise(F.col("text"))
     )
-    seps, _ = _line_state(rest)
+    seps = _separators_outside_quotes(rest)
     recs = tagged.withColumn("_seps", seps).groupBy(*member, "_record").agg(
         F.sum("_seps").alias("_seps"),
         F.max(F.when(F.col("line_nr") == F.col("_record.line_nr"), F.col("text"))).alias("_first"),
