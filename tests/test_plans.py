@@ -37,3 +37,21 @@ def test_top_k_per_group_limits_before_the_shuffle(spark, sf001):
     df = spend.bidder_rank_by_year_job(spark, sf001)
     df.collect()
     assert "WindowGroupLimit" in _plan(df)
+
+
+def test_lake_reading_and_line_checks_stay_in_the_jvm(spark, sf001, scratch):
+    import os
+
+    from tenderlake.functions.columns import EXPORT_COLUMNS
+    from tenderlake.sources.lake import malformed_lines, read_records
+
+    folder = os.path.join(scratch, "country_data", "zz")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "a.csv"), "w") as fh:
+        fh.write(";".join(EXPORT_COLUMNS) + "\n" + ";".join(["x"] * 138) + "\n")
+    reader = read_records(spark, [os.path.join(folder, "a.csv")])
+    checks = malformed_lines(spark.read.parquet(f"{sf001}/export_lines.parquet"))
+    for df in (reader, checks):
+        plan = _plan(df)
+        assert "EvalPython" not in plan and "PythonUDF" not in plan
+    assert reader.count() == 1
