@@ -575,3 +575,41 @@ WITH t AS (
 SELECT tender_size, tender_year, count(*) AS n_tenders, CAST(sum(final_price) AS DOUBLE) AS amount
 FROM t WHERE tender_year IS NOT NULL GROUP BY tender_size, tender_year
 """
+
+
+def estimate_accuracy_by_buyer(raw: DataFrame, min_tenders: int = 5) -> DataFrame:
+    """Per buyer id, how close final prices come to the buyer's estimates.
+
+    Tenders are reduced to one row per (buyer_id, tender_id) with the
+    greatest estimate and final price; tenders with both above zero count.
+    Buyers with at least ``min_tenders`` such tenders: ``n_tenders``,
+    ``median_ratio`` (approximate median of final / estimate),
+    ``mean_abs_log_ratio`` (mean of |ln(final / estimate)|, 0 when every
+    estimate is exact) and ``total_ratio`` (sum of finals / sum of
+    estimates).
+    """
+    tenders = greatest_per_key(
+        require(raw, "buyer_id").select(
+            "buyer_id",
+            "tender_id",
+            parse_money("tender_estimatedPrice_EUR").alias("estimate"),
+            parse_money("tender_finalPrice_EUR").alias("final"),
+        ),
+        ["buyer_id", "tender_id"],
+        ["estimate", "final"],
+    ).where((F.col("estimate") > 0) & (F.col("final") > 0))
+    ratio = F.col("final").cast("double") / F.col("estimate").cast("double")
+    return (
+        tenders.groupBy("buyer_id")
+        .agg(
+            F.count(F.lit(1)).alias("n_tenders"),
+            F.percentile_approx(ratio, 0.5, 10_000).alias("median_ratio"),
+            F.avg(F.abs(F.log(ratio))).alias("mean_abs_log_ratio"),
+            (F.sum("final").cast("double") / F.sum("estimate").cast("double")).alias("total_ratio"),
+        )
+        .where(F.col("n_tenders") >= min_tenders)
+    )
+
+
+def estimate_accuracy_by_buyer_job(spark: SparkSession, folder: str) -> DataFrame:
+    return estimate_accuracy_by_buyer(tender_rows(spark, folder))

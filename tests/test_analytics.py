@@ -51,3 +51,32 @@ def test_quarantine_writes_reasons_and_keeps_clean_rows(spark, odd, scratch):
     bad = spark.read.parquet(path)
     assert clean.count() + bad.count() == raw.count()
     assert bad.where("size(bad_columns) = 0").count() == 0
+
+
+def test_estimate_accuracy_by_buyer_matches_python(spark, sf01):
+    import math
+    from collections import defaultdict
+
+    from tenderlake.plans.spend import estimate_accuracy_by_buyer_job
+    from tests.oracle import duckdb_rows
+    from tenderlake.operators.curate import money_sql
+
+    _, rows = duckdb_rows(sf01, f"""
+        SELECT buyer_id, tender_id, max({money_sql('tender_estimatedPrice_EUR')}),
+               max({money_sql('tender_finalPrice_EUR')})
+        FROM tender_rows WHERE buyer_id IS NOT NULL GROUP BY buyer_id, tender_id""")
+    per_buyer = defaultdict(list)
+    for buyer, _, est, fin in rows:
+        if est is not None and fin is not None and est > 0 and fin > 0:
+            per_buyer[buyer].append((float(est), float(fin)))
+    got = {r.buyer_id: r for r in estimate_accuracy_by_buyer_job(spark, sf01).collect()}
+    want = {b: v for b, v in per_buyer.items() if len(v) >= 5}
+    assert set(got) == set(want) and want
+    for b, pairs in want.items():
+        ratios = sorted(f / e for e, f in pairs)
+        row = got[b]
+        assert row.n_tenders == len(pairs)
+        assert abs(row.mean_abs_log_ratio - sum(abs(math.log(r)) for r in ratios) / len(ratios)) < 1e-9
+        assert abs(row.total_ratio - sum(f for _, f in pairs) / sum(e for e, _ in pairs)) < 1e-9
+        rank = sum(1 for r in ratios if r <= row.median_ratio)
+        assert abs(rank - math.ceil(0.5 * len(ratios))) <= max(1, 0.01 * len(ratios))
