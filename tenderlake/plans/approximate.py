@@ -136,16 +136,23 @@ def sampled_country_spend(
 
 
 def approx_distinct_bidders_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct bidder ids per country and year. Reads the tables in ``folder``."""
     return approx_distinct_bidders(tender_rows(spark, folder))
 
 
 def approx_price_quantiles_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of final prices per procedure type
+    (NULL procedure is a group). Reads the tables in ``folder``."""
     return approx_price_quantiles(curated_rows(spark, folder))
 
 
 def approx_top_bidders_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Bidders named on at least ``share`` of all rows with a bidder name. Reads the tables
+    in ``folder``."""
     return approx_top_bidders(curated_rows(spark, folder))
 
 
 def sampled_country_spend_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated spend per country from a sample of whole tenders. Reads the tables in
+    ``folder``."""
     return sampled_country_spend(tender_rows(spark, folder))

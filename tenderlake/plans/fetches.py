@@ -87,14 +87,20 @@ def resume_interrupted_run(log: DataFrame, countries: DataFrame) -> DataFrame:
 
 
 def fetch_status_latest_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per monthly run and country code: attempts, success, final status and the size of
+    the latest successful download. Reads the tables in ``folder``."""
     return fetch_status_latest(read_table(spark, folder, "fetch_log"))
 
 
 def fetch_history_summary_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per country code: runs tried, runs that succeeded, the last good run and the size of
+    the latest successful download. Reads the tables in ``folder``."""
     return fetch_history_summary(read_table(spark, folder, "fetch_log"))
 
 
 def resume_interrupted_run_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Country codes whose archive still has to be fetched in the latest run. Reads the
+    tables in ``folder``."""
     return resume_interrupted_run(
         read_table(spark, folder, "fetch_log"), read_table(spark, folder, "country_codes")
     )

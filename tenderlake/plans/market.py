@@ -245,46 +245,68 @@ def currency_mix(raw: DataFrame) -> DataFrame:
 
 
 def single_bid_share_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of lots that received exactly one bid, per country and year. Reads the tables
+    in ``folder``."""
     return single_bid_share(tender_rows(spark, folder))
 
 
 def bids_per_lot_by_procedure_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Average number of bids per lot under each procedure type. Reads the tables in
+    ``folder``."""
     return bids_per_lot_by_procedure(tender_rows(spark, folder))
 
 
 def lots_per_tender_profile_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Tenders and rows by number of distinct lots per tender. Reads the tables in
+    ``folder``."""
     return lots_per_tender_profile(tender_rows(spark, folder))
 
 
 def framework_share_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of tenders run as framework agreements per country and year. Reads the tables
+    in ``folder``."""
     return framework_share(tender_rows(spark, folder))
 
 
 def supplier_concentration_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per buyer, the largest supplier's share of its spend and the Herfindahl index (sum
+    of squared supplier shares). Reads the tables in ``folder``."""
     return supplier_concentration(tender_rows(spark, folder))
 
 
 def cross_border_awards_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per buyer country, awards and the share going to foreign bidders. Reads the tables
+    in ``folder``."""
     return cross_border_awards(tender_rows(spark, folder))
 
 
 def procedure_mix_by_country_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per country, distinct tenders run under each procedure and their share. Reads the
+    tables in ``folder``."""
     return procedure_mix_by_country(curated_rows(spark, folder))
 
 
 def winning_bid_revenue_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue per bidder from the bids it won, each bid credit counted once. Reads the
+    tables in ``folder``."""
     return winning_bid_revenue(tender_rows(spark, folder))
 
 
 def new_supplier_entry_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per year, active bidders and bidders appearing for the first time. Reads the tables
+    in ``folder``."""
     return new_supplier_entry(tender_rows(spark, folder))
 
 
 def repeat_buyer_supplier_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Buyer and supplier pairs whose awards recur in at least ``min_years`` years. Reads
+    the tables in ``folder``."""
     return repeat_buyer_supplier(tender_rows(spark, folder))
 
 
 def currency_mix_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows and distinct tenders per country and national price currency. Reads the tables
+    in ``folder``."""
     return currency_mix(tender_rows(spark, folder))
 
 
@@ -484,14 +506,20 @@ def division_single_bid_share(raw: DataFrame) -> DataFrame:
 
 
 def supplier_win_rate_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per bidder id: lots bid on, lots won and the win rate. Reads the tables in
+    ``folder``."""
     return supplier_win_rate(tender_rows(spark, folder))
 
 
 def consortium_share_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per country and year, awarded lots and the share won by a consortium. Reads the
+    tables in ``folder``."""
     return consortium_share(tender_rows(spark, folder))
 
 
 def division_single_bid_share_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Single-bid share of lots per product division and year (NULL division is a group),
+    to show which markets lack competition. Reads the tables in ``folder``."""
     return division_single_bid_share(tender_rows(spark, folder))
 
 
@@ -606,10 +634,16 @@ def repeat_single_bid_buyers(raw: DataFrame, min_years: int = 3) -> DataFrame:
 
 
 def award_concentration_by_division_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per product division and year, how concentrated awarded value is on the winning
+    bidders: their number, the total, the largest bidder's share and the Herfindahl
+    index. Reads the tables in ``folder``."""
     return award_concentration_by_division(tender_rows(spark, folder))
 
 
 def repeat_single_bid_buyers_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Buyers whose lots received a single bid in at least ``min_years`` different years:
+    lots with a known bid count, single-bid lots, their share and the number of years
+    with a single-bid lot. Reads the tables in ``folder``."""
     return repeat_single_bid_buyers(tender_rows(spark, folder))
 
 
@@ -674,6 +708,8 @@ def bid_discount_by_procedure(raw: DataFrame) -> DataFrame:
 
 
 def bid_discount_by_procedure_job(spark: SparkSession, folder: str) -> DataFrame:
+    """How far winning bids fall below the lot estimate, per procedure type. Reads the
+    tables in ``folder``."""
     return bid_discount_by_procedure(tender_rows(spark, folder))
 
 
@@ -722,6 +758,8 @@ def new_supplier_share_by_buyer(raw: DataFrame) -> DataFrame:
 
 
 def new_supplier_share_by_buyer_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per buyer id and year, awarded lots and the share won by a bidder the buyer had
+    never awarded before. Reads the tables in ``folder``."""
     return new_supplier_share_by_buyer(tender_rows(spark, folder))
 
 

@@ -150,6 +150,8 @@ def late_rows_by_file(raw: DataFrame) -> DataFrame:
 
 
 def raw_quality_profile_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per typed column: rows, NULL raw values and unparsable raw values. Reads the tables
+    in ``folder``."""
     return raw_quality_profile(tender_rows(spark, folder))
 
 
@@ -162,18 +164,26 @@ def quarantine_bad_rows_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def duplicate_raw_rows_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw rows occurring more than once with every column equal (NULL equal to NULL), with
+    their number of copies. Reads the tables in ``folder``."""
     return duplicate_raw_rows(tender_rows(spark, folder))
 
 
 def flag_value_profile_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every raw EU-funding flag value, its row count and its curated meaning. Reads the
+    tables in ``folder``."""
     return flag_value_profile(tender_rows(spark, folder))
 
 
 def bidder_name_variants_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Bidder ids published under more than one exact spelling of their name. Reads the
+    tables in ``folder``."""
     return bidder_name_variants(tender_rows(spark, folder))
 
 
 def late_rows_by_file_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per lake file, rows whose tender year is earlier than the file's year. Reads the
+    tables in ``folder``."""
     return late_rows_by_file(tender_rows(spark, folder))
 
 

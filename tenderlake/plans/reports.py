@@ -120,38 +120,55 @@ PUBLISHED_REPORTS = {
 
 
 def largest_suppliers_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``n`` bidders with the largest total awarded value (named bidders only). Reads
+    the tables in ``folder``."""
     return largest_suppliers(curated_rows(spark, folder))
 
 
 def largest_sectors_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``n`` buyer activity strings with the largest spend. Reads the tables in
+    ``folder``."""
     return largest_sectors(curated_rows(spark, folder))
 
 
 def procedures_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Spend by procedure type, the ``n`` largest; NULL procedure is a group. Reads the
+    tables in ``folder``."""
     return procedures(curated_rows(spark, folder))
 
 
 def values_by_country_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Spend per tender year and country, every group with a known year and country; a
+    group whose prices are all NULL keeps a NULL total. Reads the tables in ``folder``."""
     return values_by_country(curated_rows(spark, folder))
 
 
 def largest_tender_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The curated row with the highest final price (no filter, no grouping). Reads the
+    tables in ``folder``."""
     return largest_tender(curated_rows(spark, folder))
 
 
 def largest_bidders_revenues_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Yearly revenue of the 15 largest bidders. Reads the tables in ``folder``."""
     return largest_bidders_revenues(curated_rows(spark, folder))
 
 
 def country_year_ranking_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every (country, year) group by total spend, largest first; NULL keys kept. Reads the
+    tables in ``folder``."""
     return country_year_ranking(curated_rows(spark, folder))
 
 
 def top_bidder_years_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``n`` largest (bidder, year) pairs over all rows; NULL keys kept. Reads the
+    tables in ``folder``."""
     return top_bidder_years(curated_rows(spark, folder))
 
 
 def top_named_bidder_years_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``n`` largest pairs of named bidder and known year. Reads the tables in
+    ``folder``."""
     return top_named_bidder_years(curated_rows(spark, folder))
 
 

@@ -286,66 +286,97 @@ def award_decision_lag(raw: DataFrame) -> DataFrame:
 
 
 def spend_once_per_tender_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Spend per year and country counting each tender's price once. Reads the tables in
+    ``folder``."""
     return spend_once_per_tender(curated_rows(spark, folder))
 
 
 def activity_split_spend_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Spend per single buyer activity. Reads the tables in ``folder``."""
     return activity_split_spend(curated_rows(spark, folder))
 
 
 def eu_funded_share_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per country and year, spend split by EU funding flag and the EU share. Reads the
+    tables in ``folder``."""
     return eu_funded_share(curated_rows(spark, folder))
 
 
 def spend_by_buyer_type_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Spend and distinct tenders per buyer type; NULL type is a group. Reads the tables in
+    ``folder``."""
     return spend_by_buyer_type(curated_rows(spark, folder))
 
 
 def purchase_type_by_year_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Yearly spend and distinct tenders by purchase type (works, supplies, services).
+    Reads the tables in ``folder``."""
     return purchase_type_by_year(curated_rows(spark, folder))
 
 
 def award_criteria_profile_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows and distinct tenders per number of award criteria (NULL is a group). Reads the
+    tables in ``folder``."""
     return award_criteria_profile(curated_rows(spark, folder))
 
 
 def largest_buyers_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``n`` buying bodies with the largest spend, by name as published. Reads the
+    tables in ``folder``."""
     return largest_buyers(curated_rows(spark, folder))
 
 
 def buyer_supplier_pairs_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``n`` buyer and bidder pairs with the largest total awarded value. Reads the
+    tables in ``folder``."""
     return buyer_supplier_pairs(curated_rows(spark, folder))
 
 
 def largest_tender_per_country_job(spark: SparkSession, folder: str) -> DataFrame:
+    """For every country, its curated row with the highest final price. Reads the tables in
+    ``folder``."""
     return largest_tender_per_country(curated_rows(spark, folder))
 
 
 def country_growth_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Year-on-year change of each country's spend, from values_by_country. Reads the
+    tables in ``folder``."""
     return country_growth(curated_rows(spark, folder))
 
 
 def cumulative_bidder_revenue_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Running revenue over the years for the largest bidders' yearly revenues. Reads the
+    tables in ``folder``."""
     return cumulative_bidder_revenue(curated_rows(spark, folder))
 
 
 def bidder_rank_by_year_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``n`` largest bidders of every year, ranked within the year. Reads the tables in
+    ``folder``."""
     return bidder_rank_by_year(curated_rows(spark, folder))
 
 
 def country_spend_named_job(spark: SparkSession, folder: str) -> DataFrame:
+    """values_by_country with each code's name from the country list. Reads the tables in
+    ``folder``."""
     return country_spend_named(curated_rows(spark, folder), read_table(spark, folder, "country_codes"))
 
 
 def cpv_division_spend_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Spend per product division and year, each tender counted once. Reads the tables in
+    ``folder``."""
     return cpv_division_spend(tender_rows(spark, folder))
 
 
 def price_vs_estimate_job(spark: SparkSession, folder: str) -> DataFrame:
+    """How final prices compare with estimates per procedure, each tender once. Reads the
+    tables in ``folder``."""
     return price_vs_estimate(tender_rows(spark, folder))
 
 
 def award_decision_lag_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Days from bid deadline to award decision per country and year, each tender once.
+    Reads the tables in ``folder``."""
     return award_decision_lag(tender_rows(spark, folder))
 
 
@@ -527,6 +558,9 @@ def buyer_spend_once_per_tender(data: DataFrame, n: int = 15) -> DataFrame:
 
 
 def buyer_spend_once_per_tender_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``n`` buying bodies (by name) with the largest spend, each of their tenders
+    counted once with its greatest price: the per-tender correction of
+    :func:`largest_buyers`. Reads the tables in ``folder``."""
     return buyer_spend_once_per_tender(curated_rows(spark, folder))
 
 
@@ -564,6 +598,9 @@ def tender_value_by_size(raw: DataFrame) -> DataFrame:
 
 
 def tender_value_by_size_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Tenders and spend per tender size class (as written, NULL a group) and year, each
+    tender counted once with its greatest size, year and price; tenders without a year
+    are dropped. Reads the tables in ``folder``."""
     return tender_value_by_size(tender_rows(spark, folder))
 
 
@@ -612,4 +649,6 @@ def estimate_accuracy_by_buyer(raw: DataFrame, min_tenders: int = 5) -> DataFram
 
 
 def estimate_accuracy_by_buyer_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per buyer id, how close final prices come to the buyer's estimates. Reads the tables
+    in ``folder``."""
     return estimate_accuracy_by_buyer(tender_rows(spark, folder))

@@ -59,10 +59,14 @@ def archive_manifest(countries: DataFrame, url_template: str = DEFAULT_URL_TEMPL
 
 
 def country_list_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Each code as written, how often it occurs and whether it is two upper-case ASCII
+    letters. Reads the tables in ``folder``."""
     return country_list(read_table(spark, folder, "country_codes"))
 
 
 def archive_manifest_job(spark: SparkSession, folder: str) -> DataFrame:
+    """One archive URL and lake directory per distinct lower-cased code. Reads the tables
+    in ``folder``."""
     return archive_manifest(read_table(spark, folder, "country_codes"))
 
 

@@ -431,10 +431,14 @@ def malformed_lines(lines: DataFrame, width: int = len(EXPORT_COLUMNS)) -> DataF
 
 
 def header_check_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per ``.csv`` member: byte order mark, CR line end and whether the header (line 1,
+    without those) equals the declared export columns. Reads the tables in ``folder``."""
     return header_check(spark.read.parquet(f"{folder.rstrip('/')}/export_lines.parquet"))
 
 
 def malformed_lines_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Records whose field count is not the export's ``width``. Reads the tables in
+    ``folder``."""
     return malformed_lines(spark.read.parquet(f"{folder.rstrip('/')}/export_lines.parquet"))
 
 
