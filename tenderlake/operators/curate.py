@@ -94,8 +94,13 @@ def int_sql(col: str) -> str:
 
 
 def money_sql(col: str) -> str:
-    """DuckDB expression: money text as DECIMAL(18,2)."""
-    return f"TRY_CAST(trim({col}) AS DECIMAL(18,2))"
+    """DuckDB expression: money text as DECIMAL(18,2), NULL from 10^16 on.
+
+    DuckDB's cast accepts some exponent forms of 10^16 into DECIMAL(18,2),
+    so the bound is checked on a wider decimal first.
+    """
+    wide = f"TRY_CAST(trim({col}) AS DECIMAL(38,2))"
+    return f"(CASE WHEN abs({wide}) < 10000000000000000 THEN CAST({wide} AS DECIMAL(18,2)) END)"
 
 
 def declared_sql(col: str) -> str:
