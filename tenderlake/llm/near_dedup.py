@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenderlake.llm.prints import BLANK_SEPARATED_FOLDED, U64, Stretches, Words, blocks, utf8
-from tenderlake.llm.rows import stored
+from tenderlake.llm.rows import carried, stored, unpacked
 from tenderlake.operators.graph import connected_components
 
 TREES = 20
@@ -32,6 +32,8 @@ LABELS = 8
 #: Labels that candidates share at least. A pair of similarity 0.8 shares them
 #: in one of the trees with probability 0.99997.
 SHARED = 4
+#: A character of a word.
+WORD = r"[^\x20\x09-\x0D]"
 _SEEDS = np.random.default_rng(23).integers(1, 1 << 32, (2, TREES * LABELS), dtype=np.uint32) | np.uint32(1)
 
 
@@ -150,9 +152,9 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
     a-z; a document's set holds its distinct runs of ``shingle`` words. Two
     documents are linked if 100 times the common shingles reach ``percent``
     times the union. Returns ``doc_id``, ``text_key`` (xxhash64 of the text),
-    ``n_shingles`` and ``component_id``, the smallest doc_id among all that are
-    reachable over links. NULL, empty and blank texts have no shingles and are
-    linked with nothing. A NULL doc_id is never the smallest while another is there.
+    ``n_shingles``, ``component_id``, the smallest doc_id among all that are
+    reachable over links, and ``component``, a key of this group. NULL, empty and blank texts have no shingles and are
+    linked with nothing; their component is NULL. A NULL doc_id is never the smallest while another is there.
     """
     texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
     sketches = stored(texts.mapInArrow(_sketched(shingle), "doc_id long, text_key long, n_shingles long, node binary, labels binary"))
@@ -178,16 +180,31 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
     components = connected_components(stored(links))
     ids = components.join(nodes, "node").groupBy("component").agg(F.min("least_id").alias("component_id"))
     found = nodes.join(components.join(ids, "component"), "node", "left").select(
-        "node", F.when(F.col("component").isNull(), F.col("least_id")).otherwise(F.col("component_id")).alias("component_id")
+        "node",
+        F.when(F.col("component").isNull(), F.col("least_id")).otherwise(F.col("component_id")).alias("component_id"),
+        F.coalesce("component", "node").alias("component"),
     )
     return sketches.join(found, "node", "left").select(
         "doc_id",
         "text_key",
         "n_shingles",
         F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"),
+        "component",
     )
 
 
+def without_near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
+    """One document of each near-duplicate group, that of the smallest doc_id,
+    and all documents without words; with all columns of ``docs``."""
+    found = near_duplicates(docs, shingle, percent)
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")).alias("first")
+    stay = found.where(F.col("component").isNotNull()).groupBy("component").agg(first).select("first.doc_id", "first.text_key")
+    stay = stay.select(F.col("doc_id").alias("stays"), "text_key")
+    rows = carried(docs, id=F.col("doc_id"), text_key=F.xxhash64("text"), wordless=~F.coalesce(F.col("text").rlike(WORD), F.lit(False)))
+    kept = rows.where("not wordless").join(stay, "text_key").where(F.col("id").eqNullSafe(F.col("stays")))
+    return unpacked(kept.dropDuplicates(["id", "text_key"])).unionByName(unpacked(rows.where("wordless")))
+
+
 def find_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate group of every document, on shingles of four words."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
