@@ -12,14 +12,15 @@ three rounds, each a shuffle of prints instead of texts:
 3. windows: these positions are sorted by the print of their whole window, one
    bucket of the print range at a time.
 
-Texts stay where they are. Each input partition is one block that sends its
-distinct prints to the buckets and gets two bits back for each. The text side
+Texts stay where they are. Each input partition is read as blocks of bounded
+size; a block sends its distinct prints to the buckets and gets two bits back for each. The text side
 is a plain scan, so a lost executor costs a rescan of its files.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from itertools import groupby
 from typing import Any
 
 import numpy as np
@@ -29,6 +30,8 @@ from pyspark.sql import functions as F
 
 from tenderlake.llm.prints import U64, Stretches, blocks, mixed
 
+#: Bytes of text in a block, which is what one task holds arrays for at a time.
+TEXT_BYTES = 8 << 20
 LAST = np.iinfo(np.int64).max
 
 
@@ -48,15 +51,27 @@ def difference_cover(period: int) -> np.ndarray:
 
 
 class Block:
-    """The documents of one input partition, in the order of their ids (NULL last)."""
+    """Some documents of an input partition, in the order of their ids (NULL last)."""
 
     def __init__(self, rows: Iterable[Any]) -> None:
-        found = [(LAST if i is None else i, k, bytes(t or b"")) for k, (i, t) in enumerate(rows)]
+        found = [(LAST if i is None else i, k, t) for k, (i, t) in enumerate(rows)]
         found.sort(key=lambda x: x[:2])
         self.ids = np.array([x[0] for x in found], np.int64)
         self.texts = [x[2] for x in found]
 
 
+def _blocks(rows: Iterable[Any]) -> Iterator[Block]:
+    held, size = [], 0
+    for doc_id, text in rows:
+        held.append((doc_id, bytes(text or b"")))
+        size += len(held[-1][1]) + 100
+        if size >= TEXT_BYTES:
+            yield Block(held)
+            held, size = [], 0
+    if held:
+        yield Block(held)
+
+
 #: Makes the symbols of some texts, and the bounds of each text in them.
 Symbols = Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]]
 #: For each distinct key of a block: whether other blocks have it, and have it earlier.
@@ -155,15 +170,16 @@ class Repeats:
             yield number, np.ones(np.diff(self.symbols([block.texts[number]])[1])[0], bool)
 
 
-def _sent(number: int, asked: Iterable[Keys], buckets: int, bits: int, ordered: bool) -> Iterator[tuple[int, tuple]]:
-    """A block's distinct keys, cut by ranges of the key space."""
+def _sent(partition: int, asked: Iterable[Keys], buckets: int, bits: int, ordered: bool) -> Iterator[tuple[int, tuple]]:
+    """The distinct keys of a partition's blocks, cut by ranges of the key space.
+    A block without keys sends an empty range, so that it gets an answer too."""
     width = -(-(1 << bits) // buckets)
-    for keys in asked:
+    for number, keys in enumerate(asked):
         cuts = np.searchsorted(keys.distinct, np.array([b * width for b in range(buckets)], U64))
         for bucket, (low, high) in enumerate(zip(cuts, [*cuts[1:], len(keys.distinct)], strict=True)):
-            if high > low:
-                part = keys.distinct[low:high] - U64(bucket * width)
-                yield bucket, (number, part.astype(np.uint32 if width <= 1 << 32 else U64), keys.ids[low:high] if ordered else None)
+            if high > low or bucket == 0:
+                part = (keys.distinct[low:high] - U64(bucket * width)).astype(np.uint32 if width <= 1 << 32 else U64)
+                yield bucket, ((partition, number), part, keys.ids[low:high] if ordered else None)
 
 
 def _judged(messages: Iterable[tuple[int, tuple]]) -> Iterator[tuple[int, tuple]]:
@@ -177,24 +193,24 @@ def _judged(messages: Iterable[tuple[int, tuple]]) -> Iterator[tuple[int, tuple]
         order = np.argsort(keys, kind="stable") if sent[0][2] is None else np.lexsort((np.concatenate([m[2] for m in sent]), keys))
         same = np.concatenate([[False], keys[order[1:]] == keys[order[:-1]], [False]])
         shared, preceded = np.zeros(len(keys), bool), np.zeros(len(keys), bool)
-        shared[order], preceded[order] = same[1:] | same[:-1], same[:-1]
+        shared[order], preceded[order] = (same[1:] | same[:-1])[: len(keys)], same[: len(keys)]
         begin = 0
-        for number, part, _ in sent:
+        for (partition, number), part, _ in sent:
             end = begin + len(part)
-            yield number, (bucket, len(part), np.packbits(shared[begin:end]), np.packbits(preceded[begin:end]))
+            yield partition, (number, bucket, len(part), np.packbits(shared[begin:end]), np.packbits(preceded[begin:end]))
             begin = end
 
 
 def _collected(replies: Iterable[tuple[int, tuple]]) -> Iterator[Answers]:
-    """The answers to one block, in the order of its keys."""
-    parts = sorted((r for _, r in replies), key=lambda r: r[0])
-    yield tuple(
-        np.concatenate([np.zeros(0, bool), *(np.unpackbits(r[k], count=r[1]).astype(bool) for r in parts)]) for k in (2, 3)
-    )
+    """The answers to the blocks of one partition, each in the order of its keys."""
+    parts = sorted((r for _, r in replies), key=lambda r: r[:2])
+    for _, own in groupby(parts, key=lambda r: r[0]):
+        own = list(own)
+        yield tuple(np.concatenate([np.unpackbits(r[k], count=r[2]).astype(bool) for r in own]) for k in (3, 4))
 
 
 def _ask(asked: RDD, bits: int, ordered: bool) -> RDD:
-    """One answer for each partition of ``asked``, which holds one :class:`Keys` each."""
+    """One answer for each element of ``asked``, in the same partition and order."""
     n = asked.getNumPartitions()
     sent = asked.mapPartitionsWithIndex(lambda i, keys: _sent(i, keys, n, bits, ordered))
     return sent.partitionBy(n, int).mapPartitions(_judged).partitionBy(n, int).mapPartitions(_collected)
@@ -215,11 +231,11 @@ def repeated_symbols(
     """
     spark = docs.sparkSession
     rows = docs.select("doc_id", F.col("text").cast("binary")).rdd
-    texts = rows.mapPartitions(lambda part: iter([Block(part)]))
+    texts = rows.mapPartitions(_blocks)
     # Answers are joined to texts by partition: both sides need equally many.
     missing = int(spark.conf.get("spark.sql.shuffle.partitions")) - texts.getNumPartitions()
     if missing > 0:
-        texts = texts.union(spark.sparkContext.parallelize(range(missing), missing).map(lambda _: Block([])))
+        texts = texts.union(spark.sparkContext.parallelize([], missing))
     anchor_bits = min(64, 31 + texts.getNumPartitions().bit_length())
     rounds = Repeats(symbols, length, period, anchor_bits)
 
