@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from tenderlake.llm.prints import U64, Stretches, blocks, mixed
 
 #: Bytes of text in a block, which is what one task holds arrays for at a time.
-TEXT_BYTES = 8 << 20
+TEXT_BYTES = 4 << 20
 LAST = np.iinfo(np.int64).max
 
 
@@ -126,7 +126,9 @@ class Repeats:
         at = np.arange(bounds[-1])
         return at, at + width <= np.repeat(bounds[1:], np.diff(bounds))
 
-    def anchors(self, block: Block, copies: np.ndarray) -> tuple[Keys, list[np.ndarray]]:
+    def anchors(self, block: Block, answers: list[Answers]) -> tuple[Keys, list[np.ndarray]]:
+        """Keys of the anchors in all documents but copies, and their places in each run."""
+        copies = self.documents(block).preceded(answers[0])
         values, places = [np.zeros(0, U64)], []
         for _, bounds, line in self._lines(block, copies):
             at, fits = self._starts(bounds, self.width)
@@ -136,9 +138,12 @@ class Repeats:
         values = np.concatenate(values)
         return Keys(values, np.zeros(len(values), np.int64)), places
 
-    def windows(self, block: Block, copies: np.ndarray, anchors: Answers) -> tuple[Keys, list[np.ndarray]]:
-        keys, places = self.anchors(block, copies)
-        shared, begin = keys.shared(anchors), 0
+    def windows(self, block: Block, answers: list[Answers]) -> tuple[Keys, list[np.ndarray]]:
+        """Keys of all windows in reach of a shared anchor, and their starts in each run."""
+        copies = self.documents(block).preceded(answers[0])
+        keys, places = self.anchors(block, answers)
+        shared, begin = keys.shared(answers[1]), 0
+        del keys
         values, starts, ids = [np.zeros(0, U64)], [], [np.zeros(0, np.int64)]
         for (numbers, bounds, line), place in zip(self._lines(block, copies), places, strict=True):
             found, begin = place[shared[begin : begin + len(place)]], begin + len(place)
@@ -156,7 +161,7 @@ class Repeats:
         documents = self.documents(block)
         copies = documents.preceded(answers[0])
         whole = copies if first_stays else documents.shared(answers[0])
-        keys, starts = self.windows(block, copies, answers[1])
+        keys, starts = self.windows(block, answers)
         repeated, begin = (keys.preceded if first_stays else keys.shared)(answers[2]), 0
         for (numbers, bounds, _), at in zip(self._lines(block, copies), starts, strict=True):
             found, begin = at[repeated[begin : begin + len(at)]], begin + len(at)
@@ -201,19 +206,31 @@ def _judged(messages: Iterable[tuple[int, tuple]]) -> Iterator[tuple[int, tuple]
             begin = end
 
 
-def _collected(replies: Iterable[tuple[int, tuple]]) -> Iterator[Answers]:
-    """The answers to the blocks of one partition, each in the order of its keys."""
-    parts = sorted((r for _, r in replies), key=lambda r: r[:2])
+def _collected(replies: Iterable[tuple[int, tuple]]) -> Iterator[list[Answers]]:
+    """The answers to the blocks of one partition: for each block and round, in the order of its keys."""
+    parts = sorted((r for _, r in replies), key=lambda r: r[:3])
     for _, own in groupby(parts, key=lambda r: r[0]):
-        own = list(own)
-        yield tuple(np.concatenate([np.unpackbits(r[k], count=r[2]).astype(bool) for r in own]) for k in (3, 4))
+        rounds = [list(r) for _, r in groupby(own, key=lambda r: r[1])]
+        yield [tuple(np.concatenate([np.unpackbits(r[k], count=r[3]).astype(bool) for r in part]) for k in (4, 5)) for part in rounds]
 
 
-def _ask(asked: RDD, bits: int, ordered: bool) -> RDD:
-    """One answer for each element of ``asked``, in the same partition and order."""
-    n = asked.getNumPartitions()
-    sent = asked.mapPartitionsWithIndex(lambda i, keys: _sent(i, keys, n, bits, ordered))
-    return sent.partitionBy(n, int).mapPartitions(_judged).partitionBy(n, int).mapPartitions(_collected)
+class Rounds:
+    """Questions asked so far by the blocks of ``texts``, with the answers next to the texts."""
+
+    def __init__(self, texts: RDD) -> None:
+        self.texts, self.replies = texts, []
+
+    def answered(self) -> RDD:
+        """Each block with its answers; both sides have equal partitions and orders."""
+        n = self.texts.getNumPartitions()
+        replies = self.texts.context.union(self.replies).partitionBy(n, int)
+        return self.texts.zip(replies.mapPartitions(_collected))
+
+    def ask(self, asked: RDD, bits: int, ordered: bool) -> None:
+        n, turn = self.texts.getNumPartitions(), len(self.replies)
+        sent = asked.mapPartitionsWithIndex(lambda i, keys: _sent(i, keys, n, bits, ordered))
+        judged = sent.partitionBy(n, int).mapPartitions(_judged)
+        self.replies.append(judged.mapValues(lambda r: (r[0], turn, *r[1:])))
 
 
 def repeated_symbols(
@@ -239,19 +256,15 @@ def repeated_symbols(
     anchor_bits = min(64, 31 + texts.getNumPartitions().bit_length())
     rounds = Repeats(symbols, length, period, anchor_bits)
 
-    copies = _ask(texts.map(rounds.documents), 64, first_stays)
-    anchors = _ask(
-        texts.zip(copies).map(lambda x: rounds.anchors(x[0], rounds.documents(x[0]).preceded(x[1]))[0]), anchor_bits, False
-    )
-    both = copies.zip(anchors)
-    windows = _ask(
-        texts.zip(both).map(lambda x: rounds.windows(x[0], rounds.documents(x[0]).preceded(x[1][0]), x[1][1])[0]), 64, first_stays
-    )
-
-    def results(pair: tuple[Block, tuple[tuple[Answers, Answers], Answers]]) -> Iterator[tuple]:
-        block, (early, late) = pair
-        for number, mask in rounds.covered(block, [*early, late], first_stays):
+    asked = Rounds(texts)
+    asked.ask(texts.map(rounds.documents), 64, first_stays)
+    asked.ask(asked.answered().map(lambda x: rounds.anchors(*x)[0]), anchor_bits, False)
+    asked.ask(asked.answered().map(lambda x: rounds.windows(*x)[0]), 64, first_stays)
+
+    def results(pair: tuple[Block, list[Answers]]) -> Iterator[tuple]:
+        block, answers = pair
+        for number, mask in rounds.covered(block, answers, first_stays):
             key = int(block.ids[number])
             yield (None if key == LAST else key, *result(block.texts[number], mask))
 
-    return texts.zip(both.zip(windows)).flatMap(results)
+    return asked.answered().flatMap(results)
