@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from tenderlake.llm.prints import U64, Stretches, blocks, mixed
 
 #: Bytes of text in a block, which is what one task holds arrays for at a time.
-TEXT_BYTES = 4 << 20
+TEXT_BYTES = 3 << 19
 LAST = np.iinfo(np.int64).max
 
 
@@ -81,9 +81,9 @@ Answers = tuple[np.ndarray, np.ndarray]
 class Keys:
     """The distinct values among a block's keys, with their documents' ids."""
 
-    def __init__(self, values: np.ndarray, ids: np.ndarray) -> None:
+    def __init__(self, values: np.ndarray, ids: np.ndarray | None = None) -> None:
         self.distinct, self.first, self.place, count = np.unique(values, return_index=True, return_inverse=True, return_counts=True)
-        self.ids, self.twice = ids[self.first], count > 1
+        self.ids, self.twice = None if ids is None else ids[self.first], count > 1
 
     def shared(self, answers: Answers) -> np.ndarray:
         """Which of the keys occur at least twice in the corpus."""
@@ -97,10 +97,11 @@ class Keys:
 
 
 class Repeats:
-    """The rounds of one block. Each takes the answers to the rounds before it."""
+    """The rounds of one block. Each takes the answers to the rounds before it.
+    With ``ordered``, only windows that occur earlier count as repeated."""
 
-    def __init__(self, symbols: Symbols, length: int, period: int, anchor_bits: int) -> None:
-        self.symbols, self.length, self.anchor_bits = symbols, length, anchor_bits
+    def __init__(self, symbols: Symbols, length: int, period: int, anchor_bits: int, ordered: bool) -> None:
+        self.symbols, self.length, self.anchor_bits, self.ordered = symbols, length, anchor_bits, ordered
         self.cover, self.width = difference_cover(period), length - period + 1
 
     def _lines(self, block: Block, skip: np.ndarray | None = None) -> Iterator[tuple[np.ndarray, np.ndarray, Stretches]]:
@@ -136,7 +137,7 @@ class Repeats:
             values.append(line.prints(at, at + self.width) >> U64(64 - self.anchor_bits))
             places.append(at)
         values = np.concatenate(values)
-        return Keys(values, np.zeros(len(values), np.int64)), places
+        return Keys(values), places
 
     def windows(self, block: Block, answers: list[Answers]) -> tuple[Keys, list[np.ndarray]]:
         """Keys of all windows in reach of a shared anchor, and their starts in each run."""
@@ -152,17 +153,18 @@ class Repeats:
             at, fits = self._starts(bounds, self.length)
             at = at[fits & (np.cumsum(reach)[:-1] > 0)]
             values.append(line.prints(at, at + self.length))
-            starts.append(at)
-            ids.append(np.repeat(block.ids[numbers], np.diff(bounds))[at])
-        return Keys(np.concatenate(values), np.concatenate(ids)), starts
+            starts.append(at.astype(np.int32))
+            if self.ordered:
+                ids.append(np.repeat(block.ids[numbers], np.diff(bounds))[at])
+        return Keys(np.concatenate(values), np.concatenate(ids) if self.ordered else None), starts
 
-    def covered(self, block: Block, answers: list[Answers], first_stays: bool) -> Iterator[tuple[int, np.ndarray]]:
+    def covered(self, block: Block, answers: list[Answers]) -> Iterator[tuple[int, np.ndarray]]:
         """For each document its number and a mask of the symbols in repeated windows."""
         documents = self.documents(block)
         copies = documents.preceded(answers[0])
-        whole = copies if first_stays else documents.shared(answers[0])
+        whole = copies if self.ordered else documents.shared(answers[0])
         keys, starts = self.windows(block, answers)
-        repeated, begin = (keys.preceded if first_stays else keys.shared)(answers[2]), 0
+        repeated, begin = (keys.preceded if self.ordered else keys.shared)(answers[2]), 0
         for (numbers, bounds, _), at in zip(self._lines(block, copies), starts, strict=True):
             found, begin = at[repeated[begin : begin + len(at)]], begin + len(at)
             depth = np.zeros(bounds[-1] + self.length + 1, np.int64)
@@ -254,7 +256,7 @@ def repeated_symbols(
     if missing > 0:
         texts = texts.union(spark.sparkContext.parallelize([], missing))
     anchor_bits = min(64, 31 + texts.getNumPartitions().bit_length())
-    rounds = Repeats(symbols, length, period, anchor_bits)
+    rounds = Repeats(symbols, length, period, anchor_bits, first_stays)
 
     asked = Rounds(texts)
     asked.ask(texts.map(rounds.documents), 64, first_stays)
@@ -263,7 +265,7 @@ def repeated_symbols(
 
     def results(pair: tuple[Block, list[Answers]]) -> Iterator[tuple]:
         block, answers = pair
-        for number, mask in rounds.covered(block, answers, first_stays):
+        for number, mask in rounds.covered(block, answers):
             key = int(block.ids[number])
             yield (None if key == LAST else key, *result(block.texts[number], mask))
 
