@@ -32,6 +32,8 @@ from tenderlake.llm.prints import U64, Stretches, blocks, mixed
 
 #: Bytes of text in a block, which is what one task holds arrays for at a time.
 TEXT_BYTES = 3 << 19
+#: Buckets for each partition. A task sorts one of its buckets at a time.
+BUCKETS = 4
 LAST = np.iinfo(np.int64).max
 
 
@@ -230,7 +232,7 @@ class Rounds:
 
     def ask(self, asked: RDD, bits: int, ordered: bool) -> None:
         n, turn = self.texts.getNumPartitions(), len(self.replies)
-        sent = asked.mapPartitionsWithIndex(lambda i, keys: _sent(i, keys, n, bits, ordered))
+        sent = asked.mapPartitionsWithIndex(lambda i, keys: _sent(i, keys, BUCKETS * n, bits, ordered))
         judged = sent.partitionBy(n, int).mapPartitions(_judged)
         self.replies.append(judged.mapValues(lambda r: (r[0], turn, *r[1:])))
 
@@ -255,7 +257,7 @@ def repeated_symbols(
     missing = int(spark.conf.get("spark.sql.shuffle.partitions")) - texts.getNumPartitions()
     if missing > 0:
         texts = texts.union(spark.sparkContext.parallelize([], missing))
-    anchor_bits = min(64, 31 + texts.getNumPartitions().bit_length())
+    anchor_bits = min(64, 31 + (BUCKETS * texts.getNumPartitions()).bit_length())
     rounds = Repeats(symbols, length, period, anchor_bits, first_stays)
 
     asked = Rounds(texts)
