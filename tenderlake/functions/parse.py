@@ -16,6 +16,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+# A cast alone would also take a time without a date, as one of today.
+_ISO_DATE = r"^\s*[0-9]{4}(?:-[0-9]{1,2}(?:-[0-9]{1,2}(?:[T ].*)?)?)?\s*$"
+
+
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -23,8 +27,8 @@ def _col(c: str | Column) -> Column:
 def parse_timestamp(c: str | Column) -> Column:
     """ISO date or date-time text (``2015``, ``2015-07-21``,
     ``2015-07-21T23:30:00-02:00``) as a timestamp; other forms
-    (``15``, ``21.07.2015``, ``n/a``) are NULL."""
-    return _col(c).try_cast("timestamp")
+    (``15``, ``21.07.2015``, ``15:30``, ``201507``, ``n/a``) are NULL."""
+    return F.when(_col(c).rlike(_ISO_DATE), _col(c).try_cast("timestamp"))
 
 
 def parse_year(c: str | Column) -> Column:

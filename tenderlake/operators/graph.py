@@ -141,4 +141,4 @@ def pagerank(
             if delta < tol:
                 return new
         scores = new
-    return scores
+    raise RuntimeError(f"scores did not converge to {tol} in {max_rounds} rounds")

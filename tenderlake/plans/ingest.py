@@ -39,16 +39,20 @@ def ingest(manifest: DataFrame, downloads: str, lake: str, state: str) -> DataFr
     """Fetch each manifest archive and land its members in the lake.
 
     One row per country: ``country``, ``url``, ``ok`` (the archive was
-    fetched), and the members landed and their lines (NULL when not ok). A
+    fetched and can be read), and the members landed and their lines (NULL when not ok). A
     failed fetch is reported and the run goes on; that country's earlier
     lake files stay as they are.
     """
     fetched = _materialise(fetch_archives(manifest, downloads), f"{state}/fetch_status")
     members = land(fetched.where("ok"), lake, f"{state}/land_status")
     per_archive = members.groupBy("country").agg(
-        F.count(F.lit(1)).alias("n_files"), F.sum("n_lines").alias("n_lines")
+        F.count("path").alias("n_files"),
+        F.sum("n_lines").alias("n_lines"),
+        F.max(F.col("member").isNull()).alias("unreadable"),
     )
-    status = fetched.join(per_archive, "country", "left").select(
+    status = fetched.join(per_archive, "country", "left").withColumn(
+        "ok", F.col("ok") & ~F.coalesce("unreadable", F.lit(False))
+    ).select(
         "country",
         "url",
         "ok",

@@ -140,7 +140,8 @@ LISTING_SCHEMA = "path string, archive string, country string, member string, er
 def list_members(archives: DataFrame) -> DataFrame:
     """One row per file member of every archive (``path`` of a fetched
     ZIP), read from each archive's central directory without inflating
-    anything. Directory entries are skipped."""
+    anything. Directory entries are skipped. An archive that cannot be read
+    has one row, without ``member`` and with ``error``."""
 
     def listing(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
@@ -148,10 +149,14 @@ def list_members(archives: DataFrame) -> DataFrame:
             for path in pdf["path"]:
                 src_fs, src_path = _filesystem(path)
                 archive = posixpath.basename(src_path)
-                with src_fs.open_input_file(src_path) as raw, zipfile.ZipFile(raw) as zf:
-                    for info in zf.infolist():
-                        if not info.is_dir():
-                            rows.append((path, archive, archive_country(archive), info.filename, None))
+                country = archive_country(archive)
+                try:
+                    with src_fs.open_input_file(src_path) as raw, zipfile.ZipFile(raw) as zf:
+                        names = [info.filename for info in zf.infolist() if not info.is_dir()]
+                except zipfile.BadZipFile as error:
+                    rows.append((path, archive, country, None, f"not a readable archive: {error}"))
+                    continue
+                rows += [(path, archive, country, name, None) for name in names]
             yield pd.DataFrame(rows, columns=["path", "archive", "country", "member", "error"])
 
     tasks = max(1, archives.sparkSession.sparkContext.defaultParallelism)
@@ -184,6 +189,10 @@ def expand_archives(archives: DataFrame, lake: str | None = None, batch_rows: in
         rows: list[tuple] = []
         for pdf in batches:
             for path, group in pdf.groupby("path", sort=False):
+                if group["member"].isna().any():
+                    first = group.iloc[0]
+                    rows.append((first["country"], first["archive"], None, None, None, None, first["error"]))
+                    continue
                 src_fs, src_path = _filesystem(path)
                 with src_fs.open_input_file(src_path) as raw, zipfile.ZipFile(raw) as zf:
                     for archive, country, name in zip(group["archive"], group["country"], group["member"]):

@@ -367,9 +367,10 @@ def header_check(lines: DataFrame, expected: tuple[str, ...] = EXPORT_COLUMNS) -
 
 
 # A field opens a quoted section only at its start; inside, "" is a quote.
-_QUOTED_FIELD = r'(^|;)"([^"]|"")*"'
-_OPEN_QUOTED_TAIL = r'(^|;)"([^"]|"")*$'
-_CLOSE_QUOTED_HEAD = r'^([^"]|"")*"'
+# Possessive loops keep the stack flat however long a field is.
+_QUOTED_FIELD = r'(^|;)"[^"]*+(?:""[^"]*+)*+"'
+_OPEN_QUOTED_TAIL = r'(^|;)"[^"]*+(?:""[^"]*+)*+$'
+_CLOSE_QUOTED_HEAD = r'^[^"]*+(?:""[^"]*+)*+"'
 
 CHUNK_LINES = 100_000
 
