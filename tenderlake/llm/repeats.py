@@ -32,8 +32,8 @@ from tenderlake.llm.prints import U64, Stretches, blocks, mixed
 
 #: Bytes of text in a block, which is what one task holds arrays for at a time.
 TEXT_BYTES = 3 << 19
-#: Buckets for each partition. A task sorts one of its buckets at a time.
-BUCKETS = 4
+#: Bytes of text for each bucket of prints. A task sorts one of its buckets at a time.
+BUCKET_BYTES = 4 << 20
 LAST = np.iinfo(np.int64).max
 
 
@@ -221,8 +221,8 @@ def _collected(replies: Iterable[tuple[int, tuple]]) -> Iterator[list[Answers]]:
 class Rounds:
     """Questions asked so far by the blocks of ``texts``, with the answers next to the texts."""
 
-    def __init__(self, texts: RDD) -> None:
-        self.texts, self.replies = texts, []
+    def __init__(self, texts: RDD, buckets: int) -> None:
+        self.texts, self.buckets, self.replies = texts, buckets, []
 
     def answered(self) -> RDD:
         """Each block with its answers; both sides have equal partitions and orders."""
@@ -231,8 +231,8 @@ class Rounds:
         return self.texts.zip(replies.mapPartitions(_collected))
 
     def ask(self, asked: RDD, bits: int, ordered: bool) -> None:
-        n, turn = self.texts.getNumPartitions(), len(self.replies)
-        sent = asked.mapPartitionsWithIndex(lambda i, keys: _sent(i, keys, BUCKETS * n, bits, ordered))
+        n, buckets, turn = self.texts.getNumPartitions(), self.buckets, len(self.replies)
+        sent = asked.mapPartitionsWithIndex(lambda i, keys: _sent(i, keys, buckets, bits, ordered))
         judged = sent.partitionBy(n, int).mapPartitions(_judged)
         self.replies.append(judged.mapValues(lambda r: (r[0], turn, *r[1:])))
 
@@ -257,10 +257,12 @@ def repeated_symbols(
     missing = int(spark.conf.get("spark.sql.shuffle.partitions")) - texts.getNumPartitions()
     if missing > 0:
         texts = texts.union(spark.sparkContext.parallelize([], missing))
-    anchor_bits = min(64, 31 + (BUCKETS * texts.getNumPartitions()).bit_length())
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets = max(texts.getNumPartitions(), size // BUCKET_BYTES)
+    anchor_bits = min(64, 31 + buckets.bit_length())
     rounds = Repeats(symbols, length, period, anchor_bits, first_stays)
 
-    asked = Rounds(texts)
+    asked = Rounds(texts, buckets)
     asked.ask(texts.map(rounds.documents), 64, first_stays)
     asked.ask(asked.answered().map(lambda x: rounds.anchors(*x)[0]), anchor_bits, False)
     asked.ask(asked.answered().map(lambda x: rounds.windows(*x)[0]), 64, first_stays)
