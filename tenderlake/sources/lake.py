@@ -3,10 +3,8 @@
 The transform reads every ``.csv`` file at any depth under the country
 directories (and nothing else, such as ``readme`` text files) as
 ``;``-separated CSV bound by position to the 138 export columns. Quoted
-fields may hold ``;``, ``""`` and line breaks. Ordinary files (per country,
-year and batch) are read whole by Spark's CSV reader, one task per file;
-very large files are parsed in splits by many tasks (:func:`read_records`),
-so no single task has to hold one.
+fields may hold ``;``, ``""`` and line breaks. Each file (one per country,
+year and batch) is streamed by one task.
 
 The checks on physical lines (header and field-count checks) run on a
 lines table with one row per physical line: ``archive``, ``member``,
@@ -15,6 +13,8 @@ lines table with one row per physical line: ``archive``, ``member``,
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -52,82 +52,48 @@ def _lake_files(lake: str) -> str:
     return f"{lake.rstrip('/')}/country_data"
 
 
-def _with_origin(raw: DataFrame, path: Column) -> DataFrame:
-    _, country, member = lake_parts(path)
-    return raw.select(
-        F.concat(F.lit("data-"), country, F.lit("-csv.zip")).alias("archive"),
-        member.alias("member"),
-        *[F.col(c) for c in EXPORT_COLUMNS],
-    )
-
+def _file_path() -> Column:
+    """The scanned file's path as it was named; Spark reports it percent-encoded."""
+    return F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
 
-# Files larger than this are parsed in splits by many tasks; smaller files
-# are parsed whole, one task per file.
-SPLIT_ABOVE_BYTES = 256 << 20
 
+def _without_returns(field: Column) -> Column:
+    """Drop carriage returns that stand before a line break or end a field."""
+    bare = F.regexp_replace(field, r"\r(?=\n|\z)", "")
+    return F.when(field.contains("\r"), F.nullif(bare, F.lit(""))).otherwise(field)
 
-def lake_csv_files(spark: SparkSession, lake: str) -> list[tuple[str, int]]:
-    """(path, size) of every ``.csv`` file under the lake's country folders.
 
-    Only file metadata is listed (the content column of the ``binaryFile``
-    source is pruned), as Spark's own file index does for any scan.
-    """
-    listing = (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", "*.csv")
-        .load(_lake_files(lake))
-        .select("path", "length")
-    )
-    return [(r.path, r.length) for r in listing.collect()]
-
-
-def read_raw(
-    spark: SparkSession,
-    lake: str,
-    whole_files: bool | None = None,
-    split_above: int = SPLIT_ABOVE_BYTES,
-    **options: str,
-) -> DataFrame:
+def read_raw(spark: SparkSession, lake: str, **options: str) -> DataFrame:
     """Raw export records of every lake ``.csv`` file, all fields as text,
     plus ``archive`` and ``member`` naming where each record came from.
 
     Each file's first line is a header and is skipped whatever it says;
     fields bind by position; missing trailing fields are NULL and extra ones
-    dropped; empty fields are NULL; blank lines give no record.
-
-    Files up to ``split_above`` bytes are read by Spark's CSV reader in
-    multi-line mode, one task per file; larger files by
-    :func:`read_records`, which parses one file with many tasks, so no task
-    holds a whole large file. ``whole_files`` forces one reader for all
-    files; ``options`` override the CSV reader's dialect.
+    dropped; empty fields are NULL; blank lines give no record. Carriage
+    returns before a line break are not data, also where a file mixes line
+    ends.
+
+    Spark's CSV reader streams each file in one task, whatever its size: where
+    a record starts depends on every quote before it, so a file cannot be cut
+    safely. Memory is bounded by the longest record. ``options`` override the
+    dialect.
     """
-    files = lake_csv_files(spark, lake)
-    if whole_files is None:
-        whole = [p for p, size in files if size <= split_above]
-        split = [p for p, size in files if size > split_above]
-    else:
-        whole, split = ([p for p, _ in files], []) if whole_files else ([], [p for p, _ in files])
-    parts = []
-    if whole or not split:
-        opts = {**CSV_OPTIONS, **options}
-        reader = spark.read.schema(RAW_TEXT_SCHEMA).options(**opts)
-        raw = reader.csv(whole) if whole else spark.createDataFrame([], RAW_TEXT_SCHEMA).select(
-            "*", F.lit(None).cast("string").alias("_path")
-        )
-        path = F.col("_metadata.file_path") if whole else F.col("_path")
-        parts.append(_with_origin(raw, path))
-    if split:
-        parts.append(read_records(spark, split))
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
-
-
-# One field of a `;`-separated record: a quoted field (inside it, "" is a
-# quote) or any run of characters other than `;`.
-_FIELD = r'(?:^|;)("(?:[^"]|"")*"|[^;]*)'
+    raw = (
+        spark.read.schema(RAW_TEXT_SCHEMA)
+        .options(**{**CSV_OPTIONS, **options})
+        .option("recursiveFileLookup", "true")
+        .option("pathGlobFilter", "*.csv")
+        .csv(_lake_files(lake))
+    )
+    # What a blank line leaves if it alone ends in a carriage return.
+    first, second = EXPORT_COLUMNS[:2]
+    blank = F.col(first).eqNullSafe(F.lit("\r")) & F.col(second).isNull()
+    _, country, member = lake_parts(_file_path())
+    return raw.where(~blank).select(
+        F.concat(F.lit("data-"), country, F.lit("-csv.zip")).alias("archive"),
+        member.alias("member"),
+        *[_without_returns(F.col(c)).alias(c) for c in EXPORT_COLUMNS],
+    )
 
 
 def _quote_parity(text: Column) -> Column:
@@ -140,7 +106,7 @@ def mark_records(lines: DataFrame, file_key: list[str], chunk: str, order: str)
 
     ``lines`` holds one row per physical line with the columns of
     ``file_key`` (which file), ``chunk`` (a bounded, ordered slice of the
-    file: a line-number range or a file split), ``order`` (position within
+    file, such as a range of line numbers), ``order`` (position within
     the chunk) and ``_odd`` (:func:`_quote_parity` of the line).
 
     A line starts inside a quoted field when the lines before it in its file
@@ -189,56 +155,6 @@ def mark_records(lines: DataFrame, file_key: list[str], chunk: str, order: str)
     )
 
 
-def read_records(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """Split-parallel reader for export CSV files (``paths``).
-
-    Lines are read with the splittable text source (``\\n`` separated, a
-    trailing ``\\r`` dropped). Within a file, a line's position is its
-    split's start offset and its row id inside the split, so files are
-    never read whole by one task; record boundaries come from
-    :func:`mark_records` with the split as the chunk. Each record's lines
-    are joined, split into fields by a regular expression (a field in double
-    quotes may hold ``;``, line breaks and ``""``), and bound by position.
-    The first line of each file is its header.
-    """
-    lines = (
-        spark.read.option("lineSep", "\n")
-        .text(paths)
-        .select(
-            F.col("_metadata.file_path").alias("file"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("pos"),
-            F.regexp_replace("value", "\r$", "").alias("text"),
-        )
-        .withColumn("_odd", _quote_parity(F.col("text")))
-    )
-    tagged = mark_records(lines, ["file"], "block", "pos")
-    recs = tagged.groupBy("file", "_record").agg(
-        F.array_sort(F.collect_list(F.struct("block", "pos", "text"))).alias("_parts"),
-        F.max("_file_start").alias("_has_header"),
-    )
-    joined = F.array_join(F.transform("_parts", lambda x: x["text"]), "\n")
-    recs = recs.where(~F.col("_has_header")).select("file", joined.alias("_line"))
-    recs = recs.where(F.col("_line") != "")
-    fields = recs.select("file", F.regexp_extract_all("_line", F.lit(_FIELD), 1).alias("_fields"))
-    bound = fields.select(
-        "file",
-        *[
-            F.when(F.size("_fields") > i, _unquote_at(i)).alias(c)
-            for i, c in enumerate(EXPORT_COLUMNS)
-        ],
-    )
-    return _with_origin(bound, F.col("file"))
-
-
-def _unquote_at(i: int) -> Column:
-    field = F.col("_fields")[i]
-    quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
-    inner = F.regexp_replace(F.expr(f"substring(_fields[{i}], 2, length(_fields[{i}]) - 2)"), '""', '"')
-    value = F.when(quoted, inner).otherwise(field)
-    return F.when(value != "", value)
-
-
 def scan_lake(spark: SparkSession, lake: str) -> DataFrame:
     """Every lake record with ``archive``, ``member`` and the 13 curated columns."""
     raw = read_raw(spark, lake)
@@ -292,6 +208,11 @@ def _uri_key(uri: Column) -> Column:
     return F.regexp_extract(uri, r"(country_data/.+)$", 1)
 
 
+def _literal(path: str) -> str:
+    """A path that Spark does not take for a pattern."""
+    return re.sub(r"([\\\[\]{}*?])", r"\\\1", path)
+
+
 def lake_listing(spark: SparkSession, lake: str) -> DataFrame:
     """One row per lake file: relative ``path``, ``country`` and ``n_lines``.
 
@@ -315,12 +236,12 @@ def lake_listing(spark: SparkSession, lake: str) -> DataFrame:
         )
     else:
         files = files.withColumn("n_lines", F.lit(None).cast("bigint"))
-    unknown = [r.uri for r in files.where(F.col("n_lines").isNull()).select("uri").collect()]
+    unknown = [_literal(r.uri) for r in files.where(F.col("n_lines").isNull()).select("uri").collect()]
     if unknown:
         counted = (
             spark.read.option("lineSep", "\n")
             .text(unknown)
-            .groupBy(_uri_key(F.col("_metadata.file_path")).alias("key"))
+            .groupBy(_uri_key(_file_path()).alias("key"))
             .agg(F.count(F.lit(1)).alias("_counted"))
         )
         files = files.join(counted, "key", "left").withColumn(

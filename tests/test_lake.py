@@ -101,7 +101,7 @@ def test_header_check_matches_sql(spark, request, folder):
     assert_same(lake.header_check_job(spark, path), path, lake.HEADER_CHECK_SQL)
 
 
-def test_split_reader_matches_python_csv_across_splits(spark, scratch):
+def test_reader_matches_python_csv_for_any_split_size(spark, scratch):
     import csv
     import io
     import random
@@ -141,17 +141,39 @@ def test_split_reader_matches_python_csv_across_splits(spark, scratch):
     old = spark.conf.get("spark.sql.files.maxPartitionBytes")
     spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
     try:
-        split = read_raw(spark, lake, whole_files=False)
-        got = sorted(tuple(r)[2:] for r in split.collect())
+        small = read_raw(spark, lake)
+        got = sorted(tuple(r)[2:] for r in small.collect())
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
     assert got == sorted(expected)
-    whole = sorted(tuple(r)[2:] for r in read_raw(spark, lake, whole_files=True).collect())
+    whole = sorted(tuple(r)[2:] for r in read_raw(spark, lake).collect())
     assert whole == got
-    members = {r.member for r in split.select("member").distinct().collect()}
+    members = {r.member for r in small.select("member").distinct().collect()}
     assert members == {f"older/data-zz-{2010 + f}.csv" for f in range(3)}
 
 
+def test_reader_keeps_odd_fields_and_file_names(spark, scratch):
+    from tenderlake.sources.lake import lake_listing, read_raw
+
+    folder = os.path.join(scratch, "lake", "country_data", "zz")
+    os.makedirs(folder)
+    # Made-up records: an empty first field, a stray quote, a very long quoted
+    # field, and line ends that differ from the header's, after a blank line too.
+    long = "x;\n" * 350_000
+    text = f';PL\r\n\r\na;5" pipe;c\r\nb;"{long}";d\r\nc;ES\r\n'
+    names = ["data[1].csv", "data zz 2015.csv", "a+b%20c.csv"]
+    for name in names:
+        with open(os.path.join(folder, name), "w", newline="") as fh:
+            fh.write(";".join(EXPORT_COLUMNS) + "\n" + text)
+    rows = read_raw(spark, os.path.join(scratch, "lake")).collect()
+    expected = [(None, "PL", None), ("a", '5" pipe', "c"), ("b", long, "d"), ("c", "ES", None)]
+    for name in names:
+        assert [tuple(r)[2:5] for r in rows if r.member == name] == expected
+    assert len(rows) == len(names) * len(expected)
+    listed = {r.path: r.n_lines for r in lake_listing(spark, os.path.join(scratch, "lake")).collect()}
+    assert listed == {f"country_data/zz/{name}": 350_006 for name in names}
+
+
 def test_listing_uses_index_and_recounts_changed_files(spark, scratch):
     from tenderlake.plans.ingest import land
     from tenderlake.sources.lake import lake_listing

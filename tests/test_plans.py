@@ -43,13 +43,13 @@ def test_lake_reading_and_line_checks_stay_in_the_jvm(spark, sf001, scratch):
     import os
 
     from tenderlake.functions.columns import EXPORT_COLUMNS
-    from tenderlake.sources.lake import malformed_lines, read_records
+    from tenderlake.sources.lake import malformed_lines, read_raw
 
     folder = os.path.join(scratch, "country_data", "zz")
     os.makedirs(folder)
     with open(os.path.join(folder, "a.csv"), "w") as fh:
         fh.write(";".join(EXPORT_COLUMNS) + "\n" + ";".join(["x"] * 138) + "\n")
-    reader = read_records(spark, [os.path.join(folder, "a.csv")])
+    reader = read_raw(spark, scratch)
     checks = malformed_lines(spark.read.parquet(f"{sf001}/export_lines.parquet"))
     for df in (reader, checks):
         plan = _plan(df)

@@ -3,6 +3,7 @@ import decimal
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from tenderlake.operators.curate import curate
 from tenderlake.plans import refresh
@@ -47,6 +48,17 @@ def test_partitioned_write_reads_back_whole(spark, sf001, scratch):
     assert null_dirs, "NULL country rows get a partition of their own"
 
 
+def test_partitions_have_the_requested_number_of_files(spark, scratch):
+    path = os.path.join(scratch, "files")
+    rows = spark.range(3000).select(F.col("id").alias("n"), (F.col("id") % 20).alias("key"))
+    write_snapshot(rows, path, partition_by=("key",), files_per_partition=3)
+    found = [len([f for f in os.listdir(os.path.join(path, d)) if f.endswith(".parquet")])
+             for d in os.listdir(path) if d.startswith("key=")]
+    assert found == [3] * 20
+    with pytest.raises(ValueError, match="files_per_partition"):
+        write_snapshot(rows, path, num_files=2, partition_by=("key",))
+
+
 def test_overwrite_replaces_rows(spark, scratch):
     target = TableTarget(kind="path", root=scratch)
     first = spark.createDataFrame([("a", 1.0), ("b", 2.0)], "bidder_name string, value double")
