@@ -5,9 +5,13 @@ for each tree of the forest. Sorted by its labels, a tree has similar documents
 next to each other, the more labels they share the closer. Candidates are
 neighbours with a long common prefix and, for every run of documents with a
 common prefix, the run's hub: the document that shares most runs with others.
-Runs are looked at in growing depth, so a crowded region is split further,
-where documents share text with everyone but are near only to a few. That is a
-fixed number of pairs for each document, however large a group of copies is.
+Runs are looked at in growing depth, so a crowded region is split further. That
+is a fixed number of pairs for each document, however large a group of copies is.
+
+Documents made from one template share text with everyone but are near only to
+a few, which need not be their hub. Runs that still hold several groups are
+therefore joined exactly: near documents have one of their rarest shingles in
+common, and text that the whole crowd shares is not rare.
 
 Signatures drop pairs that are clearly apart; the others are confirmed on their
 full shingle sets. Documents with equal sets are one node throughout.
@@ -32,6 +36,8 @@ LABELS = 8
 #: Labels that candidates share at least. A pair of similarity 0.8 shares them
 #: in one of the trees with probability 0.99997.
 SHARED = 4
+#: Shingles are counted in two to this number of buckets.
+BUCKET_BITS = 20
 #: A character of a word.
 WORD = r"[^\x20\x09-\x0D]"
 _SEEDS = np.random.default_rng(23).integers(1, 1 << 32, (2, TREES * LABELS), dtype=np.uint32) | np.uint32(1)
@@ -139,6 +145,76 @@ def _linked(shingle: int, percent: int):
     return keep
 
 
+def _buckets(shingles: np.ndarray) -> np.ndarray:
+    return (shingles >> U64(64 - BUCKET_BITS)).astype(np.int64)
+
+
+def _bucket_counts(shingle: int):
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(1 << BUCKET_BITS, np.int64)
+        for batch in batches:
+            for found in shingle_sets(utf8(batch["text"]), shingle):
+                np.add.at(total, _buckets(found), 1)
+        seen = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], names=["bucket", "n"])
+
+    return count
+
+
+def _rarest(shingle: int, percent: int, counts):
+    """The rarest shingles of each text, as many as it takes for two similar
+    texts to have one in common. The text with fewer shingles needs only those
+    marked ``few``. Shingles that no other text has are left out."""
+
+    def rarest(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = utf8(batch["text"])
+            for low, high in blocks(texts):
+                rows, prints, places, few, sizes = [], [], [], [], []
+                for row, found in enumerate(shingle_sets(texts[low:high], shingle), low):
+                    n, often = len(found), counts.value[_buckets(found)]
+                    order = np.lexsort((found, often))[: n + 1 + (-percent * n) // 100]
+                    place = np.flatnonzero(often[order] > 1)
+                    rows.append(np.full(len(place), row))
+                    prints.append(found[order[place]].view(np.int64))
+                    places.append(place)
+                    few.append(place < n + 1 + (-2 * percent * n) // (100 + percent))
+                    sizes.append(np.full(len(place), n))
+                taken = pa.array(np.concatenate(rows))
+                columns = [batch["node"].take(taken), batch["component"].take(taken), *[pa.array(np.concatenate(c)) for c in (prints, places, few, sizes)]]
+                yield pa.RecordBatch.from_arrays(columns, names=["node", "component", "print", "place", "few", "size"])
+
+    return rarest
+
+
+def _joined(crowd: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """All pairs of similar texts in different components, with some that are not
+    similar. ``crowd`` has ``node``, ``component`` and ``text``.
+
+    Shingles are ordered by how many texts have them. If the first that two
+    texts share comes late in one of them, too few are left to be similar.
+    """
+    counts = np.zeros(1 << BUCKET_BITS, np.int64)
+    seen = crowd.select("text").mapInArrow(_bucket_counts(shingle), "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
+    counts[seen["bucket"].to_numpy()] = seen["n"].to_numpy()
+    rare = stored(
+        crowd.mapInArrow(
+            _rarest(shingle, percent, crowd.sparkSession.sparkContext.broadcast(counts)),
+            "node binary, component binary, print long, place long, few boolean, size long",
+        )
+    )
+    # What only one component has, like the text of a large group of copies, joins nothing new.
+    shared = rare.groupBy("print").agg(F.min("component").alias("least"), F.max("component").alias("greatest")).where("least <> greatest")
+    rare = rare.join(shared.select("print"), "print", "left_semi")
+    left = F.least(F.col("a.size") - F.col("a.place"), F.col("b.size") - F.col("b.place"))
+    return (
+        rare.where("few").alias("a").join(rare.alias("b"), "print")
+        .where("a.component <> b.component and (a.size < b.size or a.size = b.size and a.node < b.node)")
+        .where((100 + percent) * left >= percent * (F.col("a.size") + F.col("b.size")))
+        .select(F.col("a.node").alias("src"), F.col("b.node").alias("dst")).distinct()
+    )
+
+
 def _with_both(pairs: DataFrame, values: DataFrame, value: str) -> DataFrame:
     """Add a node's value for both ends of each pair."""
     one, two = (values.select(F.col("node").alias(end), F.col(value).alias(name)) for end, name in (("src", "one"), ("dst", "two")))
@@ -173,11 +249,28 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
         members.select(*order).join(central, "node").repartitionByRange(*order).sortWithinPartitions(*order)
         .mapInArrow(_neighbours, "src binary, dst binary").distinct()
     )
-    pairs = stored(_with_both(pairs, nodes, "labels").mapInArrow(_plausible(percent), "src binary, dst binary"))
-    close = pairs.select(F.explode(F.array("src", "dst")).alias("node")).distinct().join(nodes, "node").select("node", "text_key")
-    full = close.join(texts.select("text_key", "text").join(close, "text_key", "left_semi").groupBy("text_key").agg(F.first("text").alias("text")), "text_key")
-    links = _with_both(pairs, stored(full), "text").select("src", "dst", "one", "two").mapInArrow(_linked(shingle, percent), "src binary, dst binary")
-    components = connected_components(stored(links))
+
+    def with_text(some: DataFrame) -> DataFrame:
+        keys = some.join(nodes.select("node", "text_key"), "node")
+        found = texts.select("text_key", "text").join(keys.select("text_key"), "text_key", "left_semi").groupBy("text_key").agg(F.first("text").alias("text"))
+        return stored(keys.join(found, "text_key"))
+
+    def plausible(pairs: DataFrame) -> DataFrame:
+        return stored(_with_both(pairs, nodes, "labels").mapInArrow(_plausible(percent), "src binary, dst binary"))
+
+    def linked(pairs: DataFrame, full: DataFrame) -> DataFrame:
+        return stored(_with_both(pairs, full, "text").select("src", "dst", "one", "two").mapInArrow(_linked(shingle, percent), "src binary, dst binary"))
+
+    pairs = plausible(pairs)
+    components = connected_components(linked(pairs, with_text(pairs.select(F.explode(F.array("src", "dst")).alias("node")).distinct())))
+    # Two members of a run have been compared; of more, those in different components may still be near.
+    runs = members.where("count > 2").join(components, "node", "left").select(
+        "node", "tree", F.substring("labels", 1, 2 * SHARED).alias("prefix"), F.coalesce("component", "node").alias("component")
+    )
+    mixed = runs.groupBy("tree", "prefix").agg(F.min("component").alias("least"), F.max("component").alias("greatest")).where("least <> greatest")
+    crowd = with_text(runs.join(mixed, ["tree", "prefix"], "left_semi").select("node", "component").distinct())
+    more = linked(plausible(_joined(crowd, shingle, percent)), crowd)
+    components = connected_components(components.select(F.col("node").alias("src"), F.col("component").alias("dst")).unionByName(more))
     ids = components.join(nodes, "node").groupBy("component").agg(F.min("least_id").alias("component_id"))
     found = nodes.join(components.join(ids, "component"), "node", "left").select(
         "node",

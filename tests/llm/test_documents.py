@@ -128,6 +128,16 @@ def test_near_duplicates_match_all_pairs(docs, no_docs, rows):
     assert near_dedup.without_near_duplicates(no_docs).count() == 0
 
 
+def test_near_pairs_in_a_crowd_from_one_template(spark):
+    # Invented texts: all share 172 of 196 shingles (similarity 0.78), planted pairs 177 (0.82).
+    template = " ".join(f"t{k}" for k in range(176))
+    own = lambda name, n: " ".join(f"{name}x{k}" for k in range(n))
+    rows = [(k, f"{template} {own(f'd{k}', 24)}") for k in range(300)]
+    rows += [(1000 + k, f"{template} {own(f'p{k // 2}', 5)} {own(f'q{k}', 19)}") for k in range(60)]
+    found = near_dedup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in found} == {k: k if k < 1000 else k - k % 2 for k, _ in rows}
+
+
 def test_mix_reaches_capped_targets(docs, no_docs, rows):
     found = mixing.mixed_documents(docs, max_epochs=2.0).collect()
     assert len(found) == len(rows)
