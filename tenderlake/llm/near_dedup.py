@@ -1,10 +1,10 @@
 """Near-duplicate documents by an LSH forest over MinHash signatures.
 
 Every document's set of word shingles gets several rows of MinHash labels, one
-for each tree of the forest. Sorted by its labels, a tree has similar documents
-next to each other, the more labels they share the closer. Candidates are
-neighbours with a long common prefix and, for every run of documents with a
-common prefix, the run's hub: the document that shares most runs with others.
+for each tree of the forest. The more similar two documents are, the longer is
+the prefix of labels they share in some tree. Every document of a run with a
+common prefix is compared with the run's hub: the one that shares most runs
+with others.
 Runs are looked at in growing depth, so a crowded region is split further. That
 is a fixed number of pairs for each document, however large a group of copies is.
 
@@ -38,6 +38,8 @@ LABELS = 8
 SHARED = 4
 #: Shingles are counted in two to this number of buckets.
 BUCKET_BITS = 20
+#: 64-bit words that hold one bit of each label.
+WORDS_OF_BITS = -(-TREES * LABELS // 64)
 #: A character of a word.
 WORD = r"[^\x20\x09-\x0D]"
 _SEEDS = np.random.default_rng(23).integers(1, 1 << 32, (2, TREES * LABELS), dtype=np.uint32) | np.uint32(1)
@@ -84,38 +86,18 @@ def _sketched(shingle: int):
     return sketch
 
 
-def _neighbours(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Candidate pairs from the rows of one partition, sorted by tree and labels."""
-    batches = [b for b in batches if b.num_rows]
-    if not batches:
-        return
-    rows = pa.Table.from_batches(batches)
-    n = rows.num_rows
-    labels = np.frombuffer(b"".join(rows["labels"].to_pylist()), ">u2").reshape(n, LABELS)
-    tree, central, node = rows["tree"].to_numpy(), rows["central"].to_numpy(), np.array(rows["node"].to_pylist(), object)
-    pairs = set()
-    differs = np.ones(n, bool)
-    for depth in range(LABELS):
-        changed = np.ones(n, bool)
-        changed[1:] = labels[1:, depth] != labels[:-1, depth]
-        if depth == 0:
-            changed[1:] |= tree[1:] != tree[:-1]
-            differs = changed
-        differs = differs | changed
-        if depth + 1 < SHARED:
-            continue
-        begins = np.flatnonzero(differs)
-        run = np.cumsum(differs) - 1
-        # The most central member of each run; the last of equals.
-        order = np.lexsort((np.arange(n), central, run))
-        hubs = order[np.append(begins[1:], n) - 1][run]
-        close = np.flatnonzero(hubs != np.arange(n))
-        pairs.update(zip(close.tolist(), hubs[close].tolist(), strict=True))
-        if depth + 1 == SHARED:
-            follows = np.flatnonzero(~differs)
-            pairs.update(zip(follows.tolist(), (follows - 1).tolist(), strict=True))
-    found = {(min(a, b), max(a, b)) for a, b in ((node[x], node[y]) for x, y in pairs) if a != b}
-    yield pa.RecordBatch.from_arrays([pa.array([p[k] for p in found], pa.binary()) for k in (0, 1)], names=["src", "dst"])
+def _with_hubs(members: DataFrame) -> DataFrame:
+    """Pairs of each member of a run and the run's hub, for runs of every depth.
+    ``members`` has ``node``, ``tree``, ``labels`` and ``count``, the size of
+    the widest run. Runs are found by their prefix, wherever their rows lie."""
+    central = members.groupBy("node").agg(F.sum("count").alias("central"))
+    # A run of two is not split further.
+    depths = F.sequence(F.lit(SHARED), F.when(F.col("count") > 2, LABELS).otherwise(SHARED))
+    prefixes = F.transform(depths, lambda depth: F.substring("labels", F.lit(1), 2 * depth))
+    runs = members.join(central, "node").select("node", "central", "tree", F.explode(prefixes).alias("prefix"))
+    hubs = runs.groupBy("tree", "prefix").agg(F.max(F.struct("central", "node")).alias("hub"))
+    ends = F.least("node", "hub.node").alias("src"), F.greatest("node", "hub.node").alias("dst")
+    return runs.select("node", "tree", "prefix").join(hubs, ["tree", "prefix"]).select(*ends).where("src <> dst").distinct()
 
 
 def _plausible(percent: int):
@@ -164,14 +146,18 @@ def _bucket_counts(shingle: int):
 def _rarest(shingle: int, percent: int, counts):
     """The rarest shingles of each text, as many as it takes for two similar
     texts to have one in common. The text with fewer shingles needs only those
-    marked ``few``. Shingles that no other text has are left out."""
+    marked ``few``. Shingles that no other text has are left out. ``bits`` has
+    one bit of each MinHash label."""
 
     def rarest(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = utf8(batch["text"])
             for low, high in blocks(texts):
                 rows, prints, places, few, sizes = [], [], [], [], []
-                for row, found in enumerate(shingle_sets(texts[low:high], shingle), low):
+                sets = list(shingle_sets(texts[low:high], shingle))
+                bits = np.zeros((len(sets), 8 * WORDS_OF_BITS), np.uint8)
+                bits[:, : TREES * LABELS // 8] = np.packbits((signatures(sets) & 1).astype(np.uint8), axis=1)
+                for row, found in enumerate(sets, low):
                     n, often = len(found), counts.value[_buckets(found)]
                     order = np.lexsort((found, often))[: n + 1 + (-percent * n) // 100]
                     place = np.flatnonzero(often[order] > 1)
@@ -181,8 +167,11 @@ def _rarest(shingle: int, percent: int, counts):
                     few.append(place < n + 1 + (-2 * percent * n) // (100 + percent))
                     sizes.append(np.full(len(place), n))
                 taken = pa.array(np.concatenate(rows))
+                bits = bits.view(np.int64)[np.concatenate(rows) - low]
                 columns = [batch["node"].take(taken), batch["component"].take(taken), *[pa.array(np.concatenate(c)) for c in (prints, places, few, sizes)]]
-                yield pa.RecordBatch.from_arrays(columns, names=["node", "component", "print", "place", "few", "size"])
+                columns += [pa.array(np.ascontiguousarray(bits[:, k])) for k in range(WORDS_OF_BITS)]
+                names = ["node", "component", "print", "place", "few", "size", *[f"bits{k}" for k in range(WORDS_OF_BITS)]]
+                yield pa.RecordBatch.from_arrays(columns, names=names)
 
     return rarest
 
@@ -200,17 +189,21 @@ def _joined(crowd: DataFrame, shingle: int, percent: int) -> DataFrame:
     rare = stored(
         crowd.mapInArrow(
             _rarest(shingle, percent, crowd.sparkSession.sparkContext.broadcast(counts)),
-            "node binary, component binary, print long, place long, few boolean, size long",
+            "node binary, component binary, print long, place long, few boolean, size long" + "".join(f", bits{k} long" for k in range(WORDS_OF_BITS)),
         )
     )
     # What only one component has, like the text of a large group of copies, joins nothing new.
     shared = rare.groupBy("print").agg(F.min("component").alias("least"), F.max("component").alias("greatest")).where("least <> greatest")
     rare = rare.join(shared.select("print"), "print", "left_semi")
+    # Bits of labels that differ are equal half of the time; four standard deviations are allowed for.
+    unequal, n = (1 - percent / 100) / 2, TREES * LABELS
+    differ = sum((F.bit_count(F.col(f"a.bits{k}").bitwiseXOR(F.col(f"b.bits{k}"))) for k in range(WORDS_OF_BITS)), F.lit(0))
     left = F.least(F.col("a.size") - F.col("a.place"), F.col("b.size") - F.col("b.place"))
     return (
         rare.where("few").alias("a").join(rare.alias("b"), "print")
         .where("a.component <> b.component and (a.size < b.size or a.size = b.size and a.node < b.node)")
         .where((100 + percent) * left >= percent * (F.col("a.size") + F.col("b.size")))
+        .where(differ <= n * unequal + 4 * (n * unequal * (1 - unequal)) ** 0.5)
         .select(F.col("a.node").alias("src"), F.col("b.node").alias("dst")).distinct()
     )
 
@@ -243,12 +236,6 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
     leaves = nodes.select("node", F.posexplode(trees).alias("tree", "labels")).withColumn("prefix", F.substring("labels", 1, 2 * SHARED))
     crowds = leaves.groupBy("tree", "prefix").count().where("count > 1")
     members = stored(leaves.join(crowds, ["tree", "prefix"]).select("node", "tree", "labels", "count"))
-    central = members.groupBy("node").agg(F.sum("count").alias("central"))
-    order = ["tree", "labels", "node"]
-    pairs = (
-        members.select(*order).join(central, "node").repartitionByRange(*order).sortWithinPartitions(*order)
-        .mapInArrow(_neighbours, "src binary, dst binary").distinct()
-    )
 
     def with_text(some: DataFrame) -> DataFrame:
         keys = some.join(nodes.select("node", "text_key"), "node")
@@ -261,7 +248,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
     def linked(pairs: DataFrame, full: DataFrame) -> DataFrame:
         return stored(_with_both(pairs, full, "text").select("src", "dst", "one", "two").mapInArrow(_linked(shingle, percent), "src binary, dst binary"))
 
-    pairs = plausible(pairs)
+    pairs = plausible(_with_hubs(members))
     components = connected_components(linked(pairs, with_text(pairs.select(F.explode(F.array("src", "dst")).alias("node")).distinct())))
     # Two members of a run have been compared; of more, those in different components may still be near.
     runs = members.where("count > 2").join(components, "node", "left").select(

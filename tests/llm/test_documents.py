@@ -7,6 +7,7 @@ from hashlib import sha256
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tenderlake.llm import contamination, mixing, near_dedup, passage_dedup, sharding, suffix_dedup
 from tenderlake.llm.repeats import difference_cover
@@ -128,6 +129,18 @@ def test_near_duplicates_match_all_pairs(docs, no_docs, rows):
     assert near_dedup.without_near_duplicates(no_docs).count() == 0
 
 
+def test_edits_meet_their_base_text_in_any_partitioning(spark):
+    # Invented texts: each edit is near to the base (0.81 to 0.9), hardly to other edits.
+    words = [f"b{k}" for k in range(204)]
+    edits = [[f"e{k}" if at in range(k % 20 * 10, k % 20 * 10 + 15) else w for at, w in enumerate(words)] for k in range(400)]
+    docs = spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate([words, *edits])], "doc_id long, text string")
+    members = docs.select(F.col("doc_id").cast("string").cast("binary").alias("node"), F.lit(0).alias("tree"), F.lit(b"same labels 1234").alias("labels"), F.lit(401).alias("count"))
+    for partitions in (1, 40):
+        pairs = near_dedup._with_hubs(members.repartition(partitions)).collect()
+        assert len(pairs) == 400 and len(set.intersection(*({bytes(p.src), bytes(p.dst)} for p in pairs))) == 1
+    assert {r.component_id for r in near_dedup.near_duplicates(docs).collect()} == {0}
+
+
 def test_near_pairs_in_a_crowd_from_one_template(spark):
     # Invented texts: all share 172 of 196 shingles (similarity 0.78), planted pairs 177 (0.82).
     template = " ".join(f"t{k}" for k in range(176))
