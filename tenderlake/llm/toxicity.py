@@ -38,8 +38,6 @@ SAMPLE, WORDS = 10_000, 400
 #: A word gets a weight if its count among toxic texts is as surprising as this
 #: chi-square value.
 SURPRISING = 12
-#: Texts whose first characters agree are taken for copies in learning.
-OPENING = 60
 #: Inverse variance expected of the weights.
 PENALTY = 0.1
 
@@ -165,7 +163,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, wor
     """Learn from labelled documents that are not held out.
 
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1; NULL is no label). At most
-    ``sample`` documents are used, chosen by a hash of their id; copies
+    ``sample`` documents are used, chosen by a hash of their id; equal texts
     count once. The ``words`` that tell the classes apart best get weights. The
     character model is counted over all of ``docs``.
     """
@@ -174,10 +172,8 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, wor
         labels.where(~held_out("doc_id", 5, 0) & F.col("toxic").isNotNull()).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
         .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
     )
-    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").groupBy(
-        F.xxhash64(F.left("text", F.lit(OPENING))).alias("doc")
-    )
-    texts = texts.agg(F.first("text").alias("text"), F.max("toxic").cast("int").alias("toxic"))
+    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").groupBy(F.xxhash64("text").alias("doc"))
+    texts = texts.agg(F.max(F.struct("toxic", "text")).alias("row")).select("doc", "row.text", F.col("row.toxic").cast("int").alias("toxic"))
     found = texts.select("doc", "toxic", "text").mapInArrow(_sample_words(characters), "doc long, toxic int, words array<string>").persist()
     toxic, n = found.agg(F.coalesce(F.sum("toxic"), F.lit(0)), F.count("*")).first()
     if not 0 < toxic < n:

@@ -101,3 +101,13 @@ def test_personal_data_spans(spark):
     ]
     assert all(re.fullmatch(r"credential:13:\d+", s) for s in spans[9:29]) and set(spans[29:]) == {""}
     assert personal_data.personal_data(docs.limit(0), personal_data.learn_credentials(docs.limit(0))).count() == 0
+
+
+def test_toxicity_is_learned_from_texts_with_one_heading(spark):
+    # Invented texts that differ only after a long common heading.
+    heading = "Minutes of the weekly meeting of the residents of the old harbour district. "
+    rows = [(k, heading + (f"you idiot number {k}" if k % 2 else f"thank you number {k}"), k % 2) for k in range(200)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.learn_toxicity(table.select("doc_id", "text"), table.select("doc_id", "toxic"))
+    found = toxicity.toxicity_scores(table, model).select("input_row.toxic", "score").collect()
+    assert all((r.score >= 0.5) == bool(r.toxic) for r in found)
