@@ -48,10 +48,17 @@ _CODES = np.zeros(256, np.int64)
 _CODES[97:123] = _CODES[65:91] = np.arange(1, 27)
 _WORD = re.compile(r"[^\W\d_]+")
 _ODD = r"0-9@$!|+"
+_ANY = f"[a-z{_ODD}]"
 _SUSPICIOUS = re.compile(
-    rf"(?<![^\W_])[a-z{_ODD}](?:[ .*_-][a-z{_ODD}]){{2,}}(?![^\W_])"  # letters set apart
-    rf"|([a-z])\1\1|[a-z][{_ODD}]+[a-z]|(?<![a-z{_ODD}])[{_ODD}]{{1,3}}[a-z]{{2}}|[a-z]{{2}}[0-9@$|+](?![a-z{_ODD}])"
+    rf"(?P<apart>(?<![^\W_]){_ANY}(?:(?:[^\w{_ODD}]|_)++{_ANY}){{2,}}(?![^\W_]))"  # letters set apart
+    rf"|(?<!{_ANY})(?=[a-z]*+[{_ODD}])(?=[{_ODD}]*+[a-z]){_ANY}++"  # letters and substitutes
+    rf"|(?<!{_ANY})[@$!|+]{{2,}}+(?!{_ANY})"  # signs only
+    r"|([a-z])\2\2|(?<![a-z])(?:([a-z])\3){2,}(?![a-z])"  # letters repeated
 )
+#: A word in which every letter is repeated.
+_DOUBLED = re.compile(r"(?:(.)\1+){2,}")
+#: Substitutes that may also be signs between letters, and those that may end a sentence.
+_SIGNS, _ENDS = "@$!|+", "!+"
 _PART = re.compile(rf"[a-z{_ODD}*_.-]*")
 
 
@@ -89,9 +96,12 @@ class Decoder:
     def _restored(self, stretch: str) -> str:
         """The likeliest text behind ``stretch``, by Viterbi search over the last two letters."""
         paths: dict[tuple[int, int], tuple[float, tuple | None]] = {(0, 0): (0.0, None)}
-        # Only runs of three and more are merged: many words have a double letter.
-        merge = [k > 0 and stretch[k - 1] == c and c * 3 in stretch[max(0, k - 2) : k + 3] for k, c in enumerate(stretch)]
-        for char, merges in zip(stretch, merge, strict=True):
+        # Runs of two are merged only if all letters are repeated: many words have a double letter.
+        doubled = _DOUBLED.fullmatch(stretch) is not None
+        merge = [k > 0 and stretch[k - 1] == c and (doubled or c * 3 in stretch[max(0, k - 2) : k + 3]) for k, c in enumerate(stretch)]
+        # A sign at every second place may separate letters.
+        between = [c in _SIGNS and 0 < k < len(stretch) - 1 and c in (stretch[k - 2 : k - 1], stretch[k + 2 : k + 3]) for k, c in enumerate(stretch)]
+        for char, merges, separates in zip(stretch, merge, between, strict=True):
             after: dict[tuple[int, int], tuple[float, tuple | None]] = {}
 
             def offer(state: tuple[int, int], score: float, path: tuple | None, after=after) -> None:
@@ -106,8 +116,9 @@ class Decoder:
                     offer((two, code), score + cost + self._model[one][two][code], (letter, path))
                     if merges and code == two:
                         offer((one, two), score + cost + REPEATED, path)
-                if not letters:
+                if not letters or separates:
                     offer((one, two), score + SPACED, path)
+                if not letters or separates or char in _ENDS:
                     offer((two, 0), score + ENDED + self._model[one][two][0], (" ", path))
             paths = after
         _, path = max((score + self._model[a][b][0], path) for (a, b), (score, path) in paths.items())
@@ -126,13 +137,13 @@ class Decoder:
             if found.end() <= end:
                 continue
             begin = found.start()
-            if found[0][1] not in " .*_-":
+            if not found["apart"]:
                 while begin > end and _PART.match(text[begin - 1]).end():
                     begin -= 1
             end = max(found.end(), _PART.match(text, found.start()).end())
-            restored = self.restored(text[begin:end].strip("*_.-!+")).split()
+            restored = self.restored(text[begin:end].strip("*_.-")).split()
             # Letters set apart may follow a word that is one letter itself.
-            words.update(restored, (w[1:] for w in restored if found[0][1] in " .*_-" and w[0] in "ai"))
+            words.update(restored, (w[1:] for w in restored if found["apart"] and w[0] in "ai"))
         return words | {f"{w[:n]}-" for w in words for n in STEMS if len(w) > n}
 
 

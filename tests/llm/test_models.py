@@ -111,3 +111,21 @@ def test_toxicity_is_learned_from_texts_with_one_heading(spark):
     model = toxicity.learn_toxicity(table.select("doc_id", "text"), table.select("doc_id", "toxic"))
     found = toxicity.toxicity_scores(table, model).select("input_row.toxic", "score").collect()
     assert all((r.score >= 0.5) == bool(r.toxic) for r in found)
+
+
+def test_obfuscated_words_are_restored_however_written():
+    # Deliberately obfuscated spellings, made up for the test.
+    prose = "the idiot and the dumbass met an ass on the old road to the mill where the water ran in the sun " * 40
+    model = np.zeros(27**3)
+    codes = [0, 0, *[ord(c) - 96 if c != " " else 0 for c in prose.replace(" ", "  ")], 0]
+    for one, two, three in zip(codes, codes[1:], codes[2:]):
+        model[one * 729 + two * 27 + three] += 1
+    decoder = toxicity.Decoder(np.log((model.reshape(27, 27, 27) + 0.01) / (model.reshape(27, 27, 27).sum(axis=2, keepdims=True) + 0.27)))
+    for word, spellings in {
+        "ass": ["a$$", "@$$", "a$$!"],
+        "dumbass": ["dumba$$", "dumb@55"],
+        "idiot": ["idi07", "1d107", "i  d  i  o  t", "i/d/i/o/t", "i, d, i, o, t", "i|d|i|o|t", "i+d+i+o+t", "iiddiioott", "idiooot", "i d i o t"],
+    }.items():
+        for spelling in spellings:
+            assert word in decoder.words(f"on the road {spelling} ran"), spelling
+    assert "road" in decoder.words("the road!")
