@@ -1,12 +1,11 @@
 """Remove long byte strings that occur more than once in a corpus.
 
-A suffix array over the corpus would put equal strings next to each other, but
-does not fit in memory, and its suffixes are many times the size of the text.
-So it is built blockwise with a difference cover: ranks of the suffixes at
-cover positions are made first and tell which suffixes tie for long at all;
-only these are sorted, one bucket at a time, to a depth of ``length`` bytes.
-Suffixes are ordered by prints of their first bytes, not by the bytes: only
-equality matters here.
+A suffix array would put equal strings next to each other, but a key and a
+position for every suffix take 16 bytes of shuffle for each byte of text. Here
+no suffix is ordered or ranked. Only the positions of a difference cover, the
+anchors, are hashed with the bytes after them, and all that is asked of an
+anchor is whether it occurs twice. Whole strings of ``length`` bytes are hashed
+and compared only within reach of such anchors.
 """
 
 from __future__ import annotations
