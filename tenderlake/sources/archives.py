@@ -37,7 +37,7 @@ MEMBER_SCHEMA = (
 )
 
 
-def _filesystem(uri: str):
+def open_filesystem(uri: str):
     """(pyarrow filesystem, path) for a local path or a filesystem URI.
 
     Hadoop writes local URIs as ``file:/path``; pyarrow wants a bare path.
@@ -83,7 +83,7 @@ def fetch_archives(manifest: DataFrame, dest: str, timeout_s: float = 300.0) ->
     """
 
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        filesystem, root = _filesystem(dest)
+        filesystem, root = open_filesystem(dest)
         filesystem.create_dir(root, recursive=True)
         for pdf in batches:
             rows = []
@@ -147,7 +147,7 @@ def list_members(archives: DataFrame) -> DataFrame:
         for pdf in batches:
             rows = []
             for path in pdf["path"]:
-                src_fs, src_path = _filesystem(path)
+                src_fs, src_path = open_filesystem(path)
                 archive = posixpath.basename(src_path)
                 country = archive_country(archive)
                 try:
@@ -184,7 +184,7 @@ def expand_archives(archives: DataFrame, lake: str | None = None, batch_rows: in
     """
 
     def expand(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        lake_fs, lake_root = _filesystem(lake) if lake else (None, None)
+        lake_fs, lake_root = open_filesystem(lake) if lake else (None, None)
         cols = ["country", "archive", "member", "path", "n_lines", "n_bytes", "error"]
         rows: list[tuple] = []
         for pdf in batches:
@@ -193,7 +193,7 @@ def expand_archives(archives: DataFrame, lake: str | None = None, batch_rows: in
                     first = group.iloc[0]
                     rows.append((first["country"], first["archive"], None, None, None, None, first["error"]))
                     continue
-                src_fs, src_path = _filesystem(path)
+                src_fs, src_path = open_filesystem(path)
                 with src_fs.open_input_file(src_path) as raw, zipfile.ZipFile(raw) as zf:
                     for archive, country, name in zip(group["archive"], group["country"], group["member"]):
                         rows.append(_expand_member(zf, archive, country, name, lake, lake_fs, lake_root))
