@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenderlake.session import checkpoint_dir
+from tenderlake.sources.storage import work_dir
 
 #: The struct column that holds the input row.
 ROW = "input_row"
@@ -26,3 +27,10 @@ def stored(df: DataFrame) -> DataFrame:
     written survives lost executors and is not computed twice."""
     checkpoint_dir(df.sparkSession)
     return df.checkpoint()
+
+
+def saved(df: DataFrame, name: str) -> DataFrame:
+    """As :func:`stored`, in columns: for tables that are read again in part."""
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
