@@ -24,6 +24,13 @@ from tenderlake.functions.parse import (
 from tenderlake.session import use_utc
 
 
+#: The raw columns that the curated ones are made of.
+CURATED_FROM = (
+    "tender_id", "tender_isEUFunded", "tender_year", "tender_awardDecisionDate", "tender_country", "buyer_name", "buyer_buyerType",
+    "buyer_mainActivities", "tender_supplyType", "tender_procedureType", "tender_awardCriteria_count", "bidder_name", "tender_finalPrice_EUR",
+)
+
+
 def apply_types(raw: DataFrame, money: str = "decimal") -> DataFrame:
     """Give every export column its declared type, keeping every row.
 

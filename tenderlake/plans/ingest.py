@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenderlake.operators.curate import curate
+from tenderlake.operators.curate import CURATED_FROM, curate
 from tenderlake.plans import reports
 from tenderlake.sources.archives import expand_archives, fetch_archives
 from tenderlake.sources.lake import read_raw, record_landed
@@ -81,7 +81,7 @@ def monthly_refresh(
     snapshot = f"{state}/snapshot"
     if not snapshot_complete(spark, snapshot):
         ingest(manifest, downloads, lake, state)
-        write_snapshot(curate(read_raw(spark, lake)), snapshot)
+        write_snapshot(curate(read_raw(spark, lake, CURATED_FROM)), snapshot)
     return publish(reports.PUBLISHED_REPORTS, read_snapshot(spark, snapshot), target)
 
 

@@ -3,8 +3,8 @@
 The transform reads every ``.csv`` file at any depth under the country
 directories (and nothing else, such as ``readme`` text files) as
 ``;``-separated CSV bound by position to the 138 export columns. Quoted
-fields may hold ``;``, ``""`` and line breaks. Each file (one per country,
-year and batch) is streamed by one task.
+fields may hold ``;``, ``""`` and line breaks. A file may be read in slices by
+many tasks.
 
 The checks on physical lines (header and field-count checks) run on a
 lines table with one row per physical line: ``archive``, ``member``,
@@ -14,28 +14,17 @@ lines table with one row per physical line: ``archive``, ``member``,
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from tenderlake.functions.columns import EXPORT_COLUMNS
-from tenderlake.operators.curate import curated_columns
-
-RAW_TEXT_SCHEMA = StructType([StructField(c, StringType()) for c in EXPORT_COLUMNS])
+from tenderlake.operators.curate import CURATED_FROM, curate
+from tenderlake.sources.delimited import Dialect, file_path, parse_lines, read_files
 
 # The dialect of the export files.
-CSV_OPTIONS = {
-    "sep": ";",
-    "header": "true",
-    "quote": '"',
-    "escape": '"',
-    "multiLine": "true",
-    "mode": "PERMISSIVE",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "encoding": "UTF-8",
-}
+EXPORT = Dialect()
 
 _LAKE_PATH = r"(?:^|/)country_data/([^/]+)/(.+)$"
 
@@ -52,113 +41,27 @@ def _lake_files(lake: str) -> str:
     return f"{lake.rstrip('/')}/country_data"
 
 
-def _file_path() -> Column:
-    """The scanned file's path as it was named; Spark reports it percent-encoded."""
-    return F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-
-
-def _without_returns(field: Column) -> Column:
-    """Drop carriage returns that stand before a line break or end a field."""
-    bare = F.regexp_replace(field, r"\r(?=\n|\z)", "")
-    return F.when(field.contains("\r"), F.nullif(bare, F.lit(""))).otherwise(field)
-
-
-def read_raw(spark: SparkSession, lake: str, **options: str) -> DataFrame:
-    """Raw export records of every lake ``.csv`` file, all fields as text,
-    plus ``archive`` and ``member`` naming where each record came from.
+def read_raw(spark: SparkSession, lake: str, columns: Sequence[str] = EXPORT_COLUMNS, dialect: Dialect = EXPORT) -> DataFrame:
+    """Raw export records of every lake ``.csv`` file, the ``columns`` asked for as
+    text, plus ``archive`` and ``member`` naming where each record came from.
 
     Each file's first line is a header and is skipped whatever it says;
     fields bind by position; missing trailing fields are NULL and extra ones
     dropped; empty fields are NULL; blank lines give no record. Carriage
     returns before a line break are not data, also where a file mixes line
-    ends.
-
-    Spark's CSV reader streams each file in one task, whatever its size: where
-    a record starts depends on every quote before it, so a file cannot be cut
-    safely. Memory is bounded by the longest record. ``options`` override the
-    dialect.
+    ends. Large files are read in slices by many tasks, small ones whole, by
+    the same rules.
     """
-    raw = (
-        spark.read.schema(RAW_TEXT_SCHEMA)
-        .options(**{**CSV_OPTIONS, **options})
-        .option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", "*.csv")
-        .csv(_lake_files(lake))
-    )
-    # What a blank line leaves if it alone ends in a carriage return.
-    first, second = EXPORT_COLUMNS[:2]
-    blank = F.col(first).eqNullSafe(F.lit("\r")) & F.col(second).isNull()
-    _, country, member = lake_parts(_file_path())
-    return raw.where(~blank).select(
-        F.concat(F.lit("data-"), country, F.lit("-csv.zip")).alias("archive"),
-        member.alias("member"),
-        *[_without_returns(F.col(c)).alias(c) for c in EXPORT_COLUMNS],
-    )
-
-
-def _quote_parity(text: Column) -> Column:
-    """1 when a line holds an odd number of double quotes, else 0."""
-    return ((F.length(text) - F.length(F.regexp_replace(text, '"', ""))) % 2).cast("int")
-
-
-def mark_records(lines: DataFrame, file_key: list[str], chunk: str, order: str) -> DataFrame:
-    """Find CSV record boundaries among physical lines, in bounded tasks.
-
-    ``lines`` holds one row per physical line with the columns of
-    ``file_key`` (which file), ``chunk`` (a bounded, ordered slice of the
-    file, such as a range of line numbers), ``order`` (position within
-    the chunk) and ``_odd`` (:func:`_quote_parity` of the line).
-
-    A line starts inside a quoted field when the lines before it in its file
-    hold an odd number of quotes: a prefix sum over the whole file. It is
-    computed in two levels so that no task holds a whole file: a per-chunk
-    total, a window over one file's chunk totals (few rows), and a window
-    within each chunk. Adds ``_inside`` (the line continues a record),
-    ``_record`` (``struct(chunk, order)`` of the record's first line) and
-    ``_file_start`` (the line is the first line of its file).
-    """
-    chunk_key = [*file_key, chunk]
-    per_chunk = lines.groupBy(*chunk_key).agg(
-        F.sum("_odd").alias("_chunk_odd"), F.min(order).alias("_chunk_first")
-    )
-    earlier_chunks = Window.partitionBy(*file_key).orderBy(chunk).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    per_chunk = per_chunk.select(
-        *chunk_key,
-        F.coalesce(F.sum("_chunk_odd").over(earlier_chunks), F.lit(0)).alias("_base"),
-        (F.min(chunk).over(Window.partitionBy(*file_key)) == F.col(chunk)).alias("_first_chunk"),
-        "_chunk_first",
-    )
-    earlier_lines = Window.partitionBy(*chunk_key).orderBy(order).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    state = lines.join(per_chunk, chunk_key).select(
-        "*",
-        (((F.col("_base") + F.coalesce(F.sum("_odd").over(earlier_lines), F.lit(0))) % 2) == 1)
-        .alias("_inside"),
-    )
-    state = state.withColumn(
-        "_file_start", F.col("_first_chunk") & (F.col(order) == F.col("_chunk_first"))
-    ).withColumn("_start", F.when(~F.col("_inside"), F.struct(chunk, order)))
-    # Each line belongs to the last record start at or before it: a running
-    # max inside the chunk, falling back to the last start of earlier chunks.
-    last_start = state.groupBy(*chunk_key).agg(F.max("_start").alias("_last"))
-    carried = last_start.select(
-        *chunk_key, F.max("_last").over(earlier_chunks).alias("_carry")
-    )
-    up_to_line = Window.partitionBy(*chunk_key).orderBy(order).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    return state.join(carried, chunk_key).withColumn(
-        "_record", F.coalesce(F.max("_start").over(up_to_line), F.col("_carry"))
+    raw = read_files(spark, _lake_files(lake), dialect, EXPORT_COLUMNS, columns)
+    _, country, member = lake_parts(F.col("file"))
+    return raw.select(
+        F.concat(F.lit("data-"), country, F.lit("-csv.zip")).alias("archive"), member.alias("member"), *columns
     )
 
 
 def scan_lake(spark: SparkSession, lake: str) -> DataFrame:
     """Every lake record with ``archive``, ``member`` and the 13 curated columns."""
-    raw = read_raw(spark, lake)
-    return raw.select("archive", "member", *curated_columns())
+    return curate(read_raw(spark, lake, CURATED_FROM), keep=("archive", "member"))
 
 
 INDEX_DIR = "_index"
@@ -241,7 +144,7 @@ def lake_listing(spark: SparkSession, lake: str) -> DataFrame:
         counted = (
             spark.read.option("lineSep", "\n")
             .text(unknown)
-            .groupBy(_uri_key(_file_path()).alias("key"))
+            .groupBy(_uri_key(file_path()).alias("key"))
             .agg(F.count(F.lit(1)).alias("_counted"))
         )
         files = files.join(counted, "key", "left").withColumn(
@@ -287,69 +190,32 @@ def header_check(lines: DataFrame, expected: tuple[str, ...] = EXPORT_COLUMNS) -
     )
 
 
-# A field opens a quoted section only at its start; inside, "" is a quote.
-# Possessive loops keep the stack flat however long a field is.
-_QUOTED_FIELD = r'(^|;)"[^"]*+(?:""[^"]*+)*+"'
-_OPEN_QUOTED_TAIL = r'(^|;)"[^"]*+(?:""[^"]*+)*+$'
-_CLOSE_QUOTED_HEAD = r'^[^"]*+(?:""[^"]*+)*+"'
-
 CHUNK_LINES = 100_000
 
 
-def _separators_outside_quotes(line: Column) -> Column:
-    """Number of ``;`` in a line read from outside quotes: closed quoted
-    fields and a quoted field left open at the end are skipped."""
-    no_quoted = F.regexp_replace(line, _QUOTED_FIELD, "$1")
-    outside = F.regexp_replace(no_quoted, _OPEN_QUOTED_TAIL, "$1")
-    return F.length(outside) - F.length(F.regexp_replace(outside, ";", ""))
-
-
-def records(lines: DataFrame) -> DataFrame:
-    """Group physical lines of ``.csv`` members into CSV records.
+def parse_members(lines: DataFrame, columns: Sequence[str] = (), dialect: Dialect = EXPORT) -> DataFrame:
+    """The records of ``.csv`` members, given as physical lines, by the rules of
+    :func:`read_raw`.
 
-    A record continues onto the next line while a quoted field is open;
-    boundaries come from :func:`mark_records` with chunks of
-    ``CHUNK_LINES`` line numbers, so no task holds a whole member. Each
-    line contributes its separators outside quotes; a record's field count
-    is their sum plus one.
-
-    Returns one row per record: ``archive``, ``member``, ``line_nr`` of its
-    first line and ``n_fields``. Header lines (line 1) and blank lines are
-    not records; a trailing carriage return is not data.
+    Returns one row per record: ``archive``, ``member``, ``line_nr`` of its first
+    line, ``n_fields`` and the export ``columns`` asked for. Members are parsed in
+    slices of ``CHUNK_LINES`` lines, so no task holds a whole member.
     """
-    member = ["archive", "member"]
-    body = lines.where(F.col("member").endswith(".csv") & (F.col("line_nr") > 1)).select(
-        *member,
-        "line_nr",
-        F.regexp_replace("line", "\r$", "").alias("text"),
-        F.floor(F.col("line_nr") / CHUNK_LINES).alias("_chunk"),
-    ).withColumn("_odd", _quote_parity(F.col("text")))
-    tagged = mark_records(body, member, "_chunk", "line_nr")
-    # A line continuing an open field contributes nothing until the field
-    # closes; one that closes it counts from there on.
-    head_closed = F.regexp_replace("text", _CLOSE_QUOTED_HEAD, "")
-    rest = (
-        F.when(F.col("_inside") & (F.col("_odd") == 1), head_closed)
-        .when(F.col("_inside"), F.lit(""))
-        .otherwise(F.col("text"))
-    )
-    seps = _separators_outside_quotes(rest)
-    recs = tagged.withColumn("_seps", seps).groupBy(*member, "_record").agg(
-        F.sum("_seps").alias("_seps"),
-        F.max(F.when(F.col("line_nr") == F.col("_record.line_nr"), F.col("text"))).alias("_first"),
-        F.count(F.lit(1)).alias("_lines"),
-    )
-    blank = (F.col("_lines") == 1) & (F.col("_first") == "")
-    return recs.where(~blank).select(
-        *member,
-        F.col("_record.line_nr").cast("int").alias("line_nr"),
-        (F.col("_seps") + 1).cast("int").alias("n_fields"),
+    slices = lines.where(F.col("member").endswith(".csv")).select(
+        F.concat_ws("\0", "archive", "member").alias("file"),
+        F.floor((F.col("line_nr") - 1) / CHUNK_LINES).alias("slice"),
+        F.col("line_nr").cast("long").alias("line"),
+        F.col("line").alias("value"),
+    ).repartition("file", "slice").sortWithinPartitions("file", "slice", "line")
+    name = lambda which: F.substring_index("file", "\0", which)
+    return parse_lines(slices, dialect, EXPORT_COLUMNS, columns).select(
+        name(1).alias("archive"), name(-1).alias("member"), F.col("line").cast("int").alias("line_nr"), "n_fields", *columns
     )
 
 
 def malformed_lines(lines: DataFrame, width: int = len(EXPORT_COLUMNS)) -> DataFrame:
     """Records whose field count is not the export's ``width``."""
-    return records(lines).where(F.col("n_fields") != width)
+    return parse_members(lines).where(F.col("n_fields") != width)
 
 
 def header_check_job(spark: SparkSession, folder: str) -> DataFrame:

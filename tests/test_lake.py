@@ -1,12 +1,15 @@
 
 import os
+import random
 import zipfile
+from collections import Counter
 
 import pytest
 
 from tenderlake.functions.columns import EXPORT_COLUMNS
 from tenderlake.sources.archives import expand_archives, safe_member_path
-from tenderlake.sources.lake import header_check, lake_file_selection, malformed_lines
+from tenderlake.sources.delimited import Dialect, read_files
+from tenderlake.sources.lake import header_check, lake_file_selection, malformed_lines, parse_members
 from tests.bruteforce import member_lines, member_records
 
 
@@ -33,7 +36,7 @@ def test_records_follow_quotes_across_chunks(spark, monkeypatch):
     text = ['h', 'a;"x', 'y;y', 'z";b', 'c;d;"e;""f"""', '', 'g']
     rows = [("data-xx-csv.zip", "m.csv", i + 1, t) for i, t in enumerate(text)]
     df = spark.createDataFrame(rows, "archive string, member string, line_nr int, line string")
-    got = sorted((r.line_nr, r.n_fields) for r in lake.records(df).collect())
+    got = sorted((r.line_nr, r.n_fields) for r in lake.parse_members(df).collect())
     assert got == [(2, 3), (5, 3), (7, 1)]
 
 
@@ -192,3 +195,46 @@ def test_listing_uses_index_and_recounts_changed_files(spark, scratch):
         fh.write("z\nw\n")
     listed = {r.path: r.n_lines for r in lake_listing(spark, lake).collect()}
     assert listed == {"country_data/yy/a.csv": 3, "country_data/yy/b.csv": 3}
+
+
+@pytest.mark.parametrize("dialect", [Dialect(), Dialect(",", "'", "\\", False, True), Dialect("\t", "'", "'", True, True)])
+@pytest.mark.parametrize("split", ["300", "5000", "128m"])
+def test_dialects_read_alike_however_files_are_cut(spark, scratch, dialect, split):
+    rng = random.Random(9)
+    signs = [dialect.separator, dialect.quote, dialect.escape, "\n", "\r\n", "\r", " ", "é", "x", "words ", '"', "'", ";", ","]
+    names, expected = ["a", "b", "c", "d"], []
+    # Made-up records; a few hold fields longer than a slice.
+    for k in range(4):
+        records = [["".join(rng.choices(signs, k=rng.choice([0, 1, 5, 5, 9, 900]))) for _ in range(rng.randint(1, 5))] for _ in range(80)]
+        with open(os.path.join(scratch, f"{k}.csv"), "w", newline="") as out:
+            out.write("a;'b\n" * dialect.header)
+            for fields in records:
+                text = dialect.separator.join(_written(f, dialect) for f in fields)
+                out.write(f"{text}\n")
+                if text:
+                    values = [f.replace("\r\n", "\n") if not dialect.returns else f for f in fields]
+                    expected.append((len(fields), *[v or None for v in [*values, *[None] * 4][:4]]))
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", split)
+    try:
+        found = read_files(spark, scratch, dialect, names).drop("file").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert Counter(map(tuple, found)) == Counter(expected)
+
+
+def _written(field: str, dialect: Dialect) -> str:
+    if not any(c in field for c in (dialect.separator, dialect.quote, dialect.escape, "\n", "\r")):
+        return field
+    for sign in {dialect.escape, dialect.quote} if dialect.escape == dialect.quote else [dialect.escape, dialect.quote]:
+        field = field.replace(sign, dialect.escape + sign)
+    return f"{dialect.quote}{field}{dialect.quote}"
+
+
+def test_stray_quotes_and_carriage_returns_are_data(spark, scratch):
+    # Made-up records: a quote inside a field, and a carriage return before a closing quote.
+    text = ['h', '5" pipe;b', 'c;"x\r";ES\r', 'd;"e"f;"', '";g']
+    lines = spark.createDataFrame([("a.zip", "m.csv", k + 1, t) for k, t in enumerate(text)], "archive string, member string, line_nr int, line string")
+    first, second, third = EXPORT_COLUMNS[:3]
+    found = [tuple(r)[2:] for r in parse_members(lines, (first, second, third)).orderBy("line_nr").collect()]
+    assert found == [(2, 2, '5" pipe', "b", None), (3, 3, "c", "x\r", "ES"), (4, 4, "d", "ef", "\n")]

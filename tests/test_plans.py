@@ -39,7 +39,7 @@ def test_top_k_per_group_limits_before_the_shuffle(spark, sf001):
     assert "WindowGroupLimit" in _plan(df)
 
 
-def test_lake_reading_and_line_checks_stay_in_the_jvm(spark, sf001, scratch):
+def test_lake_reading_and_line_checks_send_no_single_rows_to_python(spark, sf001, scratch):
     import os
 
     from tenderlake.functions.columns import EXPORT_COLUMNS
