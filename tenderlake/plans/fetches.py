@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenderlake.sources.tables import read_table
+from tenderlake.sources.tables import read_table, tender_rows
 
 
 def _latest():
@@ -86,6 +86,41 @@ def resume_interrupted_run(log: DataFrame, countries: DataFrame) -> DataFrame:
     )
 
 
+#: ``data-<cc>-<yyyy>`` at the start of a file's name.
+_FILE_NAME = r"(?:^|/)data-([a-z]{2})-([0-9]{4})[.-][^/]*$"
+
+
+def lake_completeness(log: DataFrame, landed: DataFrame) -> DataFrame:
+    """Compare the files that archives listed with those that landed in the lake.
+
+    Listed are the members of each country's latest successful download; ``landed``
+    has one row per raw row with its ``source_file``. Files count by the country and
+    year in their names; others are ignored. One row per country and year: ``state``
+    (``complete``, ``missing`` or ``unlisted``), landed files and rows, and the run of
+    the country's latest successful download.
+    """
+    country = F.lower(F.trim("iso2"))
+    latest = log.where(F.col("http_status") == 200).groupBy(country.alias("country")).agg(
+        F.max_by(F.struct("members", "run_date"), _latest()).alias("r")
+    ).select("country", "r.*")
+    key = lambda name: [F.regexp_extract(name, _FILE_NAME, 1).alias("country"), F.regexp_extract(name, _FILE_NAME, 2).alias("file_year")]
+    listed = latest.select(F.explode("members").alias("file")).select(*key("file")).where("country <> ''").distinct()
+    # Rows are counted per file first, so few rows are left to match and join.
+    files = landed.groupBy("source_file").agg(F.count("*").alias("n")).select(*key("source_file"), "n").where("country <> ''")
+    found = files.groupBy("country", "file_year").agg(F.count("*").alias("n_files"), F.sum("n").alias("n_rows"))
+    both = listed.withColumn("listed", F.lit(True)).join(found, ["country", "file_year"], "full")
+    state = F.when(F.col("listed") & F.col("n_files").isNotNull(), "complete").when(F.col("listed"), "missing").otherwise("unlisted")
+    return both.join(latest.select("country", "run_date"), "country", "left").select(
+        "country", F.col("file_year").cast("int").alias("file_year"), state.alias("state"),
+        F.coalesce("n_files", F.lit(0)).alias("n_files"), F.coalesce("n_rows", F.lit(0)).alias("n_rows"), "run_date",
+    )
+
+
+def lake_completeness_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per country and file year, whether what the archives listed has landed in the lake."""
+    return lake_completeness(read_table(spark, folder, "fetch_log"), tender_rows(spark, folder))
+
+
 def fetch_status_latest_job(spark: SparkSession, folder: str) -> DataFrame:
     """Per monthly run and country code: attempts, success, final status and the size of
     the latest successful download. Reads the tables in ``folder``."""
@@ -139,3 +174,20 @@ SELECT codes.code, coalesce(r.attempts, 0) AS attempts, r.last_status
 FROM codes LEFT JOIN r ON r.code = codes.code
 WHERE NOT coalesce(r.done, FALSE)
 """
+
+LAKE_COMPLETENESS_SQL = f"""
+WITH {_ATTEMPTS},
+latest AS (SELECT lower(trim(iso2)) AS country, arg_max_null(members, (started_at, attempt_id)) AS members,
+                  arg_max_null(run_date, (started_at, attempt_id)) AS run_date
+           FROM a WHERE http_status = 200 GROUP BY lower(trim(iso2))),
+names AS (SELECT regexp_extract(f, '([^/]*)$', 1) AS name, TRUE AS listed, NULL AS file, 0 AS n
+          FROM (SELECT unnest(members) AS f FROM latest)
+          UNION ALL
+          SELECT regexp_extract(source_file, '([^/]*)$', 1), FALSE, source_file, count(*) FROM tender_rows GROUP BY source_file),
+k AS (SELECT substr(name, 6, 2) AS country, CAST(substr(name, 9, 4) AS INTEGER) AS file_year, listed, file, n
+      FROM names WHERE regexp_matches(name, '^data-[a-z]{{2}}-[0-9]{{4}}[.-]'))
+SELECT k.country, file_year,
+       CASE WHEN bool_or(listed) AND bool_or(NOT listed) THEN 'complete' WHEN bool_or(listed) THEN 'missing' ELSE 'unlisted' END AS state,
+       count(DISTINCT file) AS n_files, CAST(sum(n) AS BIGINT) AS n_rows, any_value(run_date) AS run_date
+FROM k LEFT JOIN latest ON latest.country = k.country GROUP BY k.country, file_year
+"""
