@@ -82,7 +82,7 @@ def monthly_refresh(
     if not snapshot_complete(spark, snapshot):
         ingest(manifest, downloads, lake, state)
         write_snapshot(curate(read_raw(spark, lake, CURATED_FROM)), snapshot)
-    return publish(reports.PUBLISHED_REPORTS, read_snapshot(spark, snapshot), target)
+    return publish(reports.published_reports(read_snapshot(spark, snapshot)), target)
 
 
 def ingest_status(spark: SparkSession, state: str) -> DataFrame:

@@ -15,7 +15,8 @@ the remaining output columns, ascending, NULLs last.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from tenderlake.operators.curate import CURATED_ROWS_SQL
 from tenderlake.operators.relational import (
@@ -23,9 +24,11 @@ from tenderlake.operators.relational import (
     keep_top_groups,
     require,
     top_k,
+    total,
     total_by,
 )
 from tenderlake.plans.inputs import curated_rows
+from tenderlake.sources.storage import stored
 
 
 def largest_suppliers(data: DataFrame, n: int = 15) -> DataFrame:
@@ -108,15 +111,41 @@ def top_named_bidder_years(data: DataFrame, n: int = 50) -> DataFrame:
     return as_double(ranked.select("revenue", "bidder_name", "tender_year"), "revenue")
 
 
-# The six reports published as tables on every refresh, by table name.
-PUBLISHED_REPORTS = {
-    "largest_suppliers": largest_suppliers,
-    "largest_sectors": largest_sectors,
-    "procedures": procedures,
-    "values_by_country": values_by_country,
-    "largest_tender": largest_tender,
-    "largest_bidders_revenues": largest_bidders_revenues,
-}
+# What the published reports add prices up by: one scan gives all these totals.
+_TOTALS = (("bidder_name", "tender_year"), ("buyers_activities",), ("procedure_type",), ("tender_year", "tender_country"))
+
+
+def published_reports(data: DataFrame) -> dict[str, DataFrame]:
+    """The six reports published on every refresh, by table name, from one scan of ``data``.
+
+    The scan adds prices up by each set of keys that a report needs and notes the
+    largest row on the way. The totals are stored, and the reports are made from
+    them: a sum of totals is the sum of the rows behind them.
+    """
+    keys = list(dict.fromkeys(k for group in _TOTALS for k in group))
+    ties = [f(F.col(c)) for c in LARGEST_TENDER_COLUMNS[:-1] for f in (F.isnull, lambda x: x)]
+    order = F.struct(F.isnull("final_price"), -F.col("final_price"), *ties)
+    seen = Observation()
+    rows = data.observe(seen, F.min_by(F.struct(*LARGEST_TENDER_COLUMNS), order).alias("largest"))
+    totals = rows.groupingSets(_TOTALS, *keys).agg(F.grouping_id().alias("keys"), total().alias("final_price"))
+    totals = stored(totals, "totals")
+
+    def by(*group: str) -> DataFrame:
+        left_out = sum(1 << k for k, key in enumerate(reversed(keys)) if key not in group)
+        return totals.where(F.col("keys") == left_out).select(*group, "final_price")
+
+    # Nothing is noted of a table without rows.
+    largest = [] if totals.isEmpty() else [seen.get["largest"]]
+    rows_of_largest = data.sparkSession.createDataFrame(largest, data.select(*LARGEST_TENDER_COLUMNS).schema)
+    per_bidder, per_sector, per_procedure, per_country = (by(*group) for group in _TOTALS)
+    return {
+        "largest_suppliers": largest_suppliers(per_bidder),
+        "largest_sectors": largest_sectors(per_sector),
+        "procedures": procedures(per_procedure),
+        "values_by_country": values_by_country(per_country),
+        "largest_tender": as_double(rows_of_largest, "final_price"),
+        "largest_bidders_revenues": largest_bidders_revenues(per_bidder),
+    }
 
 
 def largest_suppliers_job(spark: SparkSession, folder: str) -> DataFrame:

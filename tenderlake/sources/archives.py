@@ -15,11 +15,12 @@ destination (``..``) are refused, not written.
 
 from __future__ import annotations
 
+import http.client
 import posixpath
-import urllib.error
 import urllib.request
 import uuid
 import zipfile
+import zlib
 from collections.abc import Iterator
 
 import pandas as pd
@@ -74,12 +75,34 @@ def archive_country(archive_name: str) -> str | None:
     return None
 
 
+def download(url: str, filesystem, path: str, timeout_s: float, open_url=urllib.request.urlopen) -> tuple[int | None, str | None]:
+    """Store what ``url`` gives at ``path``; returns its size, or the error of a
+    download that failed, which leaves nothing behind."""
+    folder, name = posixpath.split(path)
+    tmp = f"{folder}/.{name}.{uuid.uuid4().hex}.part"
+    try:
+        n = 0
+        with open_url(url, timeout=timeout_s) as src, filesystem.open_output_stream(tmp) as out:
+            while chunk := src.read(CHUNK_BYTES):
+                out.write(chunk)
+                n += len(chunk)
+            announced = src.headers.get("Content-Length")
+        if announced is not None and n != int(announced):
+            raise EOFError(f"{n} of {announced} bytes came")
+        filesystem.move(tmp, path)
+        return n, None
+    except (OSError, ValueError, EOFError, http.client.HTTPException) as exc:
+        _remove_quietly(filesystem, tmp)
+        return None, f"{type(exc).__name__}: {exc}"
+
+
 def fetch_archives(manifest: DataFrame, dest: str, timeout_s: float = 300.0) -> DataFrame:
     """Download every manifest archive (``country``, ``url``) into ``dest``.
 
     One status row per country: ``ok``, the stored ``path`` and size, or the
-    ``error`` of a failed download (an HTTP error status, a missing file or
-    a time-out). A failure never stops the other countries.
+    ``error`` of a failed download (an HTTP error status, a missing file, a
+    time-out, or a connection that breaks off before the announced length). A
+    failure never stops the other countries.
     """
 
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -89,20 +112,8 @@ def fetch_archives(manifest: DataFrame, dest: str, timeout_s: float = 300.0) ->
             rows = []
             for country, url in zip(pdf["country"], pdf["url"]):
                 name = url.rstrip("/").rsplit("/", 1)[-1]
-                final = f"{root}/{name}"
-                tmp = f"{root}/.{name}.{uuid.uuid4().hex}.part"
-                try:
-                    n = 0
-                    with urllib.request.urlopen(url, timeout=timeout_s) as src:
-                        with filesystem.open_output_stream(tmp) as out:
-                            while chunk := src.read(CHUNK_BYTES):
-                                out.write(chunk)
-                                n += len(chunk)
-                    filesystem.move(tmp, final)
-                    rows.append((country, url, True, _join_uri(dest, name), n, None))
-                except (OSError, ValueError, urllib.error.URLError) as exc:
-                    _remove_quietly(filesystem, tmp)
-                    rows.append((country, url, False, None, None, f"{type(exc).__name__}: {exc}"))
+                n, error = download(url, filesystem, f"{root}/{name}", timeout_s)
+                rows.append((country, url, error is None, None if error else _join_uri(dest, name), n, error))
             yield pd.DataFrame(rows, columns=["country", "url", "ok", "path", "n_bytes", "error"])
 
     tasks = max(1, manifest.sparkSession.sparkContext.defaultParallelism)
@@ -168,6 +179,11 @@ def list_members(archives: DataFrame) -> DataFrame:
     )
 
 
+#: What reading a member raises if its data or its entry in the archive is damaged,
+#: encrypted or packed by an unknown method.
+DAMAGED = (zipfile.BadZipFile, zlib.error, EOFError, NotImplementedError, RuntimeError)
+
+
 def expand_archives(archives: DataFrame, lake: str | None = None, batch_rows: int = 1000) -> DataFrame:
     """Expand every member of every archive (``path`` of a fetched ZIP).
 
@@ -180,7 +196,8 @@ def expand_archives(archives: DataFrame, lake: str | None = None, batch_rows: in
     spread over tasks, so one country's archive is expanded by many tasks at
     once; each task opens the archive for random access and streams only its
     own members in 1 MiB chunks, so memory does not grow with member size.
-    Rows are emitted in batches of at most ``batch_rows``.
+    Rows are emitted in batches of at most ``batch_rows``. A damaged member is
+    reported in ``error`` and lands nothing; the other members do.
     """
 
     def expand(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -196,7 +213,10 @@ def expand_archives(archives: DataFrame, lake: str | None = None, batch_rows: in
                 src_fs, src_path = open_filesystem(path)
                 with src_fs.open_input_file(src_path) as raw, zipfile.ZipFile(raw) as zf:
                     for archive, country, name in zip(group["archive"], group["country"], group["member"]):
-                        rows.append(_expand_member(zf, archive, country, name, lake, lake_fs, lake_root))
+                        try:
+                            rows.append(_expand_member(zf, archive, country, name, lake, lake_fs, lake_root))
+                        except DAMAGED as error:
+                            rows.append((country, archive, name, None, None, None, f"damaged member: {error}"))
                         if len(rows) >= batch_rows:
                             yield pd.DataFrame(rows, columns=cols)
                             rows = []
@@ -221,8 +241,12 @@ def _expand_member(zf, archive, country, name, lake, lake_fs, lake_root) -> tupl
         folder, base = posixpath.split(target)
         lake_fs.create_dir(folder, recursive=True)
         tmp = f"{folder}/.{base}.{uuid.uuid4().hex}.part"
-        with lake_fs.open_output_stream(tmp) as out:
-            n_lines, n_bytes = _count_stream(member.read, out.write)
+        try:
+            with lake_fs.open_output_stream(tmp) as out:
+                n_lines, n_bytes = _count_stream(member.read, out.write)
+        except DAMAGED:
+            _remove_quietly(lake_fs, tmp)
+            raise
         lake_fs.move(tmp, target)
     return (country, archive, name, _join_uri(lake, f"country_data/{country}/{rel}"), n_lines, n_bytes, None)
 

@@ -9,9 +9,10 @@ final exchange of the finished report.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -73,37 +74,41 @@ def read_table_back(spark: SparkSession, name: str, target: TableTarget) -> Data
     )
 
 
-def publish(
-    reports: Mapping[str, Callable[[DataFrame], DataFrame]],
-    data: DataFrame,
-    target: TableTarget,
-    concurrent: bool = True,
-) -> DataFrame:
-    """Compute each report from ``data`` and replace its table.
+def publish(reports: Mapping[str, DataFrame], target: TableTarget) -> DataFrame:
+    """Replace the table of each report.
 
-    The writes are independent Spark jobs; with ``concurrent`` they are
-    submitted together from a small thread pool so the scheduler can overlap
-    one report's final stages with another's scan. Returns one row per table
-    with the rows it holds after the run, read back from the target.
+    The writes are independent Spark jobs; they are submitted together from a
+    small thread pool so the scheduler can overlap them. Only a named format is
+    written to in turn, as other threads do not know formats that the session
+    registered. Returns one row per table with the rows it holds after the run,
+    read back from the target.
     """
-    spark = data.sparkSession
-
-    def replace(name: str) -> None:
-        write_table(reports[name](data), name, target)
-
-    if concurrent and len(reports) > 1:
+    if target.kind == "format":
+        for name, report in reports.items():
+            write_table(report, name, target)
+    else:
         with ThreadPoolExecutor(max_workers=len(reports)) as pool:
-            for done in [pool.submit(replace, name) for name in reports]:
+            for done in [pool.submit(write_table, report, name, target) for name, report in reports.items()]:
                 done.result()
-    else:
-        for name in reports:
-            replace(name)
+    spark = next(iter(reports.values())).sparkSession
     counts = [
-        read_table_back(spark, name, target).agg(F.count(F.lit(1)).alias("n_rows"))
-        .select(F.lit(name).alias("table_name"), "n_rows")
+        read_table_back(spark, name, target).agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(name).alias("table_name"), "n_rows")
         for name in reports
     ]
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out
+    return reduce(DataFrame.unionByName, counts)
+
+
+#: The column of money in each published report.
+MONEY = ("value", "amount", "final_price")
+
+
+def published_totals(spark: SparkSession, names: Sequence[str], target: TableTarget) -> DataFrame:
+    """One row per published table, read back from the target: its full name, its rows
+    and the total of its money column (NULL if no row has an amount)."""
+    found = []
+    for name in names:
+        table = read_table_back(spark, name, target)
+        money = next(c for c in MONEY if c in table.columns)
+        totals = table.agg(F.count("*").alias("n_rows"), F.sum(money).alias("total"))
+        found.append(totals.select(F.lit(target.qualified(name)).alias("table_name"), "n_rows", "total"))
+    return reduce(DataFrame.unionByName, found)

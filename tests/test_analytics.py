@@ -1,6 +1,6 @@
 import pytest
 
-from tenderlake.plans import fetches, market, quality, spend
+from tenderlake.plans import bidding, entities, fetches, market, quality, spend
 from tenderlake.sources import countries
 from tests.oracle import assert_same
 
@@ -25,7 +25,8 @@ CASES = [
     (quality, "duplicate_raw_rows"), (quality, "flag_value_profile"),
     (quality, "bidder_name_variants"), (quality, "late_rows_by_file"),
     (fetches, "fetch_status_latest"), (fetches, "fetch_history_summary"),
-    (fetches, "resume_interrupted_run"),
+    (fetches, "resume_interrupted_run"), (fetches, "lake_completeness"), (entities, "entity_tables"),
+    (bidding, "rival_bidder_pairs"), (bidding, "expected_retenders"),
     (countries, "country_list"), (countries, "archive_manifest"),
 ]
 ORDERED = {"largest_buyers", "buyer_supplier_pairs", "buyer_spend_once_per_tender"}

@@ -6,14 +6,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from tenderlake.operators.curate import curate
-from tenderlake.plans import refresh
+from tenderlake.plans import refresh, reports
+from tenderlake.sources.folder_tables import register_folder_tables
 from tenderlake.sources.publish import TableTarget, read_table_back, write_table
 from tenderlake.sources.snapshot import SNAPSHOT_SCHEMA, read_snapshot, write_snapshot
 from tests.oracle import assert_same
 
 CASES = [
     "typed_columns", "transform_snapshot", "parquet_round_trip", "partitioned_snapshot",
-    "table_overwrite", "load_reports",
+    "table_overwrite", "load_reports", "publish_by_format",
 ]
 
 
@@ -92,3 +93,41 @@ def test_publishing_twice_equals_once(spark, sf001, scratch):
     assert once == twice
     for n, rows in tables.items():
         assert sorted(map(tuple, read_table_back(spark, n, target).collect()), key=str) == rows
+
+
+def test_reports_are_made_from_one_scan(spark, odd, monkeypatch):
+    data = refresh.curated_rows(spark, odd)
+    plans, checked = [], reports.stored
+
+    def noted(df, name):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return checked(df, name)
+
+    monkeypatch.setattr(reports, "stored", noted)
+    found = reports.published_reports(data)
+    assert [p.count("tender_rows") + p.count("Relation [") for p in plans] == [1]
+    for name, report in found.items():
+        assert "tender_rows" not in report._jdf.queryExecution().optimizedPlan().toString()
+        plain = getattr(reports, name)(data)
+        assert sorted(map(tuple, report.collect()), key=str) == sorted(map(tuple, plain.collect()), key=str)
+
+
+def test_reports_of_an_empty_snapshot(spark):
+    found = reports.published_reports(spark.createDataFrame([], SNAPSHOT_SCHEMA))
+    assert {name: report.count() for name, report in found.items()} == dict.fromkeys(found, 0)
+
+
+def test_folder_tables_replace_append_and_report_missing_tables(spark, scratch):
+    register_folder_tables(spark)
+    target = TableTarget(kind="format", fmt="folder_tables", options={"location": scratch}, database="results", table_option="table")
+    rows = spark.createDataFrame([("ä", 1.5, None), (None, None, dt.date(201, 3, 4))], "x string, value double, day date")
+    with pytest.raises(Exception, match="there is no table"):
+        read_table_back(spark, "t", target)
+    for content in (rows, rows.limit(0), rows):
+        write_table(content, "t", target)
+        back = read_table_back(spark, "t", target)
+        assert back.schema == rows.schema and sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, content.collect()), key=str)
+    rows.repartition(2).write.format("folder_tables").mode("append").options(location=scratch, table="results.t").save()
+    assert read_table_back(spark, "t", target).count() == 4
+    with pytest.raises(Exception, match="location"):
+        rows.write.format("folder_tables").mode("overwrite").option("table", "t").save()
