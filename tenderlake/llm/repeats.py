@@ -4,22 +4,32 @@ A difference cover D of a period v is a set of residues such that for any two
 positions there is one shift below v that takes both into D. So two equal
 windows of L symbols, wherever they start, always share an anchor: a position
 of the cover in both, with the same L - v + 1 symbols after it. That gives
-three rounds, each a shuffle of prints instead of texts:
+four rounds, each a shuffle of prints instead of texts:
 
 1. whole documents: of equal ones only the first takes part from then on;
 2. anchors: only positions within reach of an anchor that occurs twice can
    start a repeated window (a small part of the corpus);
-3. windows: these positions are sorted by the print of their whole window, one
-   bucket of the print range at a time.
+3. stretches: the L + v - 1 symbols after such an anchor hold v windows. If they
+   occur earlier, all of these windows do, and need not be asked for;
+4. windows: the other positions in reach, by the print of their whole window.
+
+The first occurrence of a window is never skipped, so every other one finds it.
+
+Anchors only narrow the search, so a weak print will do. All that decides what
+is repeated rests on 128 bits: digests of whole documents, and for stretches and
+windows two prints that are mixed every few symbols, so that no regular text
+makes different ones agree.
 
 Texts stay where they are. Each input partition is read as blocks of bounded
-size; a block sends its distinct prints to the buckets and gets two bits back for each. The text side
-is a plain scan, so a lost executor costs a rescan of its files.
+size; a block sends its distinct prints to the buckets and gets two bits back for
+each. The text side is a plain scan, so a lost executor costs a rescan of its files.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from functools import cached_property
+from hashlib import blake2b
 from itertools import groupby
 from typing import Any
 
@@ -32,8 +42,10 @@ from tenderlake.llm.prints import U64, Stretches, blocks, mixed
 
 #: Bytes of text in a block, which is what one task holds arrays for at a time.
 TEXT_BYTES = 3 << 19
-#: Bytes of text for each bucket of prints. A task sorts one of its buckets at a time.
-BUCKET_BYTES = 4 << 20
+#: Bytes of text for each bucket of prints. A task sorts one bucket.
+BUCKET_BYTES = 8 << 20
+#: Symbols after which a strong print is mixed.
+MIXED = 32
 LAST = np.iinfo(np.int64).max
 
 
@@ -60,6 +72,16 @@ class Block:
         found.sort(key=lambda x: x[:2])
         self.ids = np.array([x[0] for x in found], np.int64)
         self.texts = [x[2] for x in found]
+        self._holding: np.ndarray | None = None
+        #: Numbers and bounds of the documents of each run, once anchors were looked for.
+        self.runs: list[tuple[np.ndarray, np.ndarray]] = []
+
+    def holding(self, repeats: Repeats) -> np.ndarray:
+        """The numbers of the documents that are long enough for a window."""
+        if self._holding is None:
+            lengths = [np.diff(repeats.symbols(self.texts[low:high])[1]) for low, high in blocks(self.texts)]
+            self._holding = np.flatnonzero(np.concatenate([np.zeros(0, np.int64), *lengths]) >= repeats.length)
+        return self._holding
 
 
 def _blocks(rows: Iterable[Any]) -> Iterator[Block]:
@@ -80,134 +102,206 @@ Symbols = Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]]
 Answers = tuple[np.ndarray, np.ndarray]
 
 
-class Keys:
-    """The distinct values among a block's keys, with their documents' ids."""
+#: Prints of 64 bits, or of 128 bits as two arrays.
+Prints = tuple[np.ndarray, ...]
+NO_PRINTS = np.zeros(0, U64)
+
+
+def grouped(prints: Prints, ids: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """An order that puts equal prints together, by id and then as they came, and
+    whether each but the first equals the one before it."""
+    order = np.argsort(prints[0], kind="stable") if ids is None else np.lexsort((ids, prints[0]))
+    same = [p[order][1:] == p[order][:-1] for p in prints]
+    if len(prints) == 2 and (same[0] & ~same[1]).any():
+        order = np.lexsort(prints[::-1] if ids is None else (ids, *prints[::-1]))
+        same = [p[order][1:] == p[order][:-1] for p in prints]
+    return order, np.logical_and.reduce(same)
 
-    def __init__(self, values: np.ndarray, ids: np.ndarray | None = None) -> None:
-        self.distinct, self.first, self.place, count = np.unique(values, return_index=True, return_inverse=True, return_counts=True)
+
+class Keys:
+    """The distinct values among a block's prints, with their documents' ids."""
+
+    def __init__(self, prints: Prints, ids: np.ndarray | None = None) -> None:
+        order, same = grouped(prints)
+        starts = np.flatnonzero(np.concatenate([np.ones(min(1, len(order)), bool), ~same]))
+        self.first = order[starts]
+        self.distinct = tuple(p[self.first] for p in prints)
+        count = np.diff(np.append(starts, len(order)))
+        self.place = np.empty(len(order), np.int32)
+        self.place[order] = np.repeat(np.arange(len(starts), dtype=np.int32), count)
         self.ids, self.twice = None if ids is None else ids[self.first], count > 1
 
     def shared(self, answers: Answers) -> np.ndarray:
-        """Which of the keys occur at least twice in the corpus."""
+        """Which of the prints occur at least twice in the corpus."""
         return (answers[0] | self.twice)[self.place]
 
     def preceded(self, answers: Answers) -> np.ndarray:
-        """Which of the keys occur earlier in the corpus."""
+        """Which of the prints occur earlier in the corpus."""
         out = np.ones(len(self.place), bool)
         out[self.first] = answers[1]
         return out
 
 
+def _joined(parts: list[Prints], n: int = 2) -> Prints:
+    return tuple(np.concatenate([NO_PRINTS, *(p[k] for p in parts)]) for k in range(n))
+
+
+class Line:
+    """The symbols of some documents in a row."""
+
+    def __init__(self, symbols: np.ndarray) -> None:
+        self._symbols, self.weak = symbols, Stretches(symbols)
+
+    @cached_property
+    def _second(self) -> Stretches:
+        return Stretches(mixed(self._symbols * U64(0xC2B2AE3D27D4EB4F) + U64(1)))
+
+    def strong(self, at: np.ndarray, width: int) -> Prints:
+        """Prints of 128 bits of the ``width`` symbols from each position."""
+        out = []
+        for side in (self.weak, self._second):
+            held = np.full(len(at), width, U64)
+            for low in range(0, width, MIXED):
+                held = mixed(held * U64(0x9FB21C651E98DF25) + side.prints(at + low, at + min(low + MIXED, width)))
+            out.append(held)
+        return tuple(out)
+
+
+def _spread(starts: np.ndarray, width: int, size: int) -> np.ndarray:
+    """Which of ``size`` positions lie in one of the ranges of ``width`` from ``starts``."""
+    depth = np.zeros(size + width + 1, np.int32)
+    np.add.at(depth, starts, 1)
+    np.subtract.at(depth, starts + width, 1)
+    return np.cumsum(depth[:size]) > 0
+
+
 class Repeats:
     """The rounds of one block. Each takes the answers to the rounds before it.
     With ``ordered``, only windows that occur earlier count as repeated."""
 
     def __init__(self, symbols: Symbols, length: int, period: int, anchor_bits: int, ordered: bool) -> None:
         self.symbols, self.length, self.anchor_bits, self.ordered = symbols, length, anchor_bits, ordered
-        self.cover, self.width = difference_cover(period), length - period + 1
+        self.cover, self.width, self.long = difference_cover(period), length - period + 1, length + period - 1
 
-    def _lines(self, block: Block, skip: np.ndarray | None = None) -> Iterator[tuple[np.ndarray, np.ndarray, Stretches]]:
-        """Runs of documents: their numbers, bounds and prints."""
+    def _lines(self, block: Block, skip: np.ndarray | None = None) -> Iterator[tuple[np.ndarray, np.ndarray, Line]]:
+        """Runs of documents: their numbers, bounds and symbols."""
         numbers = np.arange(len(block.texts)) if skip is None else np.flatnonzero(~skip)
         texts = [block.texts[k] for k in numbers]
         for low, high in blocks(texts):
             symbols, bounds = self.symbols(texts[low:high])
-            yield numbers[low:high], bounds, Stretches(symbols)
+            yield numbers[low:high], bounds, Line(symbols)
 
     def documents(self, block: Block) -> Keys:
-        """One key for each document; those too short to hold a window get keys of their own."""
-        values = [np.zeros(0, U64)]
-        for numbers, bounds, line in self._lines(block):
-            length = np.diff(bounds)
-            whole = line.prints(bounds[:-1], bounds[1:]) ^ mixed(length.astype(U64))
-            alone = mixed(mixed(block.ids[numbers].astype(U64)) + numbers.astype(U64))
-            values.append(np.where(length >= self.length, whole, alone))
-        return Keys(np.concatenate(values), block.ids)
-
-    def _starts(self, bounds: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-        """All positions, and whether ``width`` symbols from there stay in the document."""
-        at = np.arange(bounds[-1])
-        return at, at + width <= np.repeat(bounds[1:], np.diff(bounds))
+        """Digests of the documents that can hold a window."""
+        digests = np.frombuffer(b"".join(blake2b(block.texts[k], digest_size=16).digest() for k in block.holding(self)), U64)
+        return Keys((digests[::2], digests[1::2]), block.ids[block.holding(self)])
+
+    def _copies(self, block: Block, answers: list[Answers], shared: bool = False) -> np.ndarray:
+        """Which documents equal an earlier one, or with ``shared`` any other."""
+        keys, out = self.documents(block), np.zeros(len(block.texts), bool)
+        out[block.holding(self)] = (keys.shared if shared else keys.preceded)(answers[0])
+        return out
+
+    def _starts(self, bounds: np.ndarray, width: int) -> np.ndarray:
+        """At which positions ``width`` symbols stay in the document."""
+        return np.arange(bounds[-1]) + width <= np.repeat(bounds[1:], np.diff(bounds))
 
     def anchors(self, block: Block, answers: list[Answers]) -> tuple[Keys, list[np.ndarray]]:
         """Keys of the anchors in all documents but copies, and their places in each run."""
-        copies = self.documents(block).preceded(answers[0])
-        values, places = [np.zeros(0, U64)], []
-        for _, bounds, line in self._lines(block, copies):
-            at, fits = self._starts(bounds, self.width)
-            at = at[fits & self.cover[(at - np.repeat(bounds[:-1], np.diff(bounds))) % len(self.cover)]]
-            values.append(line.prints(at, at + self.width) >> U64(64 - self.anchor_bits))
+        values, places, block.runs = [], [], []
+        for numbers, bounds, line in self._lines(block, self._copies(block, answers)):
+            block.runs.append((numbers, bounds))
+            offset = np.arange(bounds[-1]) - np.repeat(bounds[:-1], np.diff(bounds))
+            at = np.flatnonzero(self._starts(bounds, self.width) & self.cover[offset % len(self.cover)])
+            values.append((line.weak.prints(at, at + self.width) >> U64(64 - self.anchor_bits),))
             places.append(at)
-        values = np.concatenate(values)
-        return Keys(values), places
+        return Keys(_joined(values, 1)), places
 
-    def windows(self, block: Block, answers: list[Answers]) -> tuple[Keys, list[np.ndarray]]:
-        """Keys of all windows in reach of a shared anchor, and their starts in each run."""
-        copies = self.documents(block).preceded(answers[0])
+    def _shared_anchors(self, block: Block, answers: list[Answers]) -> list[np.ndarray]:
         keys, places = self.anchors(block, answers)
-        shared, begin = keys.shared(answers[1]), 0
-        del keys
-        values, starts, ids = [np.zeros(0, U64)], [], [np.zeros(0, np.int64)]
-        for (numbers, bounds, line), place in zip(self._lines(block, copies), places, strict=True):
-            found, begin = place[shared[begin : begin + len(place)]], begin + len(place)
-            reach = np.bincount(np.maximum(found - len(self.cover) + 1, 0), minlength=bounds[-1] + 1)
-            reach[found + 1] -= 1
-            at, fits = self._starts(bounds, self.length)
-            at = at[fits & (np.cumsum(reach)[:-1] > 0)]
-            values.append(line.prints(at, at + self.length))
-            starts.append(at.astype(np.int32))
+        return _like(keys.shared(answers[1]), places)
+
+    def _asked(self, block: Block, answers: list[Answers], places: list[np.ndarray], width: int) -> Keys:
+        """Strong keys of ``width`` symbols from some places in each run."""
+        values, ids = [], [np.zeros(0, np.int64)]
+        for (numbers, bounds, line), at in zip(self._lines(block, self._copies(block, answers)), places, strict=True):
+            values.append(line.strong(at, width))
             if self.ordered:
                 ids.append(np.repeat(block.ids[numbers], np.diff(bounds))[at])
-        return Keys(np.concatenate(values), np.concatenate(ids) if self.ordered else None), starts
+        return Keys(_joined(values), np.concatenate(ids) if self.ordered else None)
+
+    def stretches(self, block: Block, answers: list[Answers]) -> tuple[Keys, list[np.ndarray], list[np.ndarray]]:
+        """Keys and places of the stretches after shared anchors, and these anchors."""
+        shared = self._shared_anchors(block, answers)
+        places = [at[self._starts(bounds, self.long)[at]] for (_, bounds), at in zip(block.runs, shared, strict=True)]
+        return self._asked(block, answers, places, self.long), places, shared
+
+    def windows(self, block: Block, answers: list[Answers]) -> tuple[Keys, list[np.ndarray], list[np.ndarray]]:
+        """Keys and starts of all windows in reach of a shared anchor, but for those of
+        stretches that occur earlier; and which positions start a window of a repeated stretch."""
+        keys, places, shared = self.stretches(block, answers)
+        earlier, repeated = keys.preceded(answers[2]), (keys.preceded if self.ordered else keys.shared)(answers[2])
+        known, period = [], len(self.cover)
+        starts = []
+        for (_, bounds), anchors, skipped, found in zip(block.runs, shared, _like(earlier, places), _like(repeated, places), strict=True):
+            size = bounds[-1]
+            reach = _spread(np.maximum(anchors - period + 1, 0), period, size)
+            starts.append(np.flatnonzero(self._starts(bounds, self.length) & reach & ~_spread(skipped, period, size)))
+            known.append(np.flatnonzero(_spread(found, period, size)))
+        return self._asked(block, answers, starts, self.length), starts, known
 
     def covered(self, block: Block, answers: list[Answers]) -> Iterator[tuple[int, np.ndarray]]:
         """For each document its number and a mask of the symbols in repeated windows."""
-        documents = self.documents(block)
-        copies = documents.preceded(answers[0])
-        whole = copies if self.ordered else documents.shared(answers[0])
-        keys, starts = self.windows(block, answers)
-        repeated, begin = (keys.preceded if self.ordered else keys.shared)(answers[2]), 0
-        for (numbers, bounds, _), at in zip(self._lines(block, copies), starts, strict=True):
-            found, begin = at[repeated[begin : begin + len(at)]], begin + len(at)
-            depth = np.zeros(bounds[-1] + self.length + 1, np.int64)
-            depth[found] += 1
-            depth[found + self.length] -= 1
-            inside = np.cumsum(depth) > 0
+        copies = self._copies(block, answers)
+        whole = copies if self.ordered else self._copies(block, answers, shared=True)
+        keys, starts, known = self.windows(block, answers)
+        repeated = _like((keys.preceded if self.ordered else keys.shared)(answers[3]), starts)
+        for (numbers, bounds), found, more in zip(block.runs, repeated, known, strict=True):
+            inside = _spread(np.concatenate([found, more]), self.length, bounds[-1])
             for k, number in enumerate(numbers):
                 yield number, inside[bounds[k] : bounds[k + 1]] | whole[number]
         for number in np.flatnonzero(copies):
             yield number, np.ones(np.diff(self.symbols([block.texts[number]])[1])[0], bool)
 
 
+def _like(chosen: np.ndarray, places: list[np.ndarray]) -> list[np.ndarray]:
+    """The chosen ones of some places, run by run."""
+    cuts = np.cumsum([0, *map(len, places)])
+    return [at[chosen[low:high]] for at, low, high in zip(places, cuts, cuts[1:])]
+
+
 def _sent(partition: int, asked: Iterable[Keys], buckets: int, bits: int, ordered: bool) -> Iterator[tuple[int, tuple]]:
     """The distinct keys of a partition's blocks, cut by ranges of the key space.
     A block without keys sends an empty range, so that it gets an answer too."""
     width = -(-(1 << bits) // buckets)
     for number, keys in enumerate(asked):
-        cuts = np.searchsorted(keys.distinct, np.array([b * width for b in range(buckets)], U64))
-        for bucket, (low, high) in enumerate(zip(cuts, [*cuts[1:], len(keys.distinct)], strict=True)):
+        first, *second = keys.distinct
+        cuts = np.searchsorted(first, np.array([b * width for b in range(buckets)], U64))
+        for bucket, (low, high) in enumerate(zip(cuts, [*cuts[1:], len(first)], strict=True)):
             if high > low or bucket == 0:
-                part = (keys.distinct[low:high] - U64(bucket * width)).astype(np.uint32 if width <= 1 << 32 else U64)
-                yield bucket, ((partition, number), part, keys.ids[low:high] if ordered else None)
+                part = (first[low:high] - U64(bucket * width)).astype(np.uint32 if width <= 1 << 32 else U64)
+                yield bucket, ((partition, number), (part, *(s[low:high] for s in second)), keys.ids[low:high] if ordered else None)
 
 
 def _judged(messages: Iterable[tuple[int, tuple]]) -> Iterator[tuple[int, tuple]]:
-    """Sort each bucket's keys; tell each block which of its keys others have too, and which others have earlier."""
-    buckets: dict[int, list[tuple]] = {}
+    """Sort a bucket's keys; tell each block which of its keys others have too, and which others have earlier."""
+    sent: list[tuple] = []
     for bucket, message in messages:
-        buckets.setdefault(bucket, []).append(message)
-    for bucket in list(buckets):
-        sent = sorted(buckets.pop(bucket), key=lambda m: m[0])
-        keys = np.concatenate([m[1] for m in sent])
-        order = np.argsort(keys, kind="stable") if sent[0][2] is None else np.lexsort((np.concatenate([m[2] for m in sent]), keys))
-        same = np.concatenate([[False], keys[order[1:]] == keys[order[:-1]], [False]])
-        shared, preceded = np.zeros(len(keys), bool), np.zeros(len(keys), bool)
-        shared[order], preceded[order] = (same[1:] | same[:-1])[: len(keys)], same[: len(keys)]
-        begin = 0
-        for (partition, number), part, _ in sent:
-            end = begin + len(part)
-            yield partition, (number, bucket, len(part), np.packbits(shared[begin:end]), np.packbits(preceded[begin:end]))
-            begin = end
+        sent.append(message)
+    if not sent:
+        return
+    sent.sort(key=lambda m: m[0])
+    prints = tuple(np.concatenate([m[1][k] for m in sent]) for k in range(len(sent[0][1])))
+    order, same = grouped(prints, None if sent[0][2] is None else np.concatenate([m[2] for m in sent]))
+    same = np.concatenate([[False], same, [False]])
+    shared, preceded = np.zeros(len(order), bool), np.zeros(len(order), bool)
+    shared[order], preceded[order] = (same[1:] | same[:-1])[: len(order)], same[: len(order)]
+    del prints, order, same
+    begin = 0
+    for (partition, number), (part, *_), _ in sent:
+        end = begin + len(part)
+        yield partition, (number, bucket, len(part), np.packbits(shared[begin:end]), np.packbits(preceded[begin:end]))
+        begin = end
 
 
 def _collected(replies: Iterable[tuple[int, tuple]]) -> Iterator[list[Answers]]:
@@ -231,9 +325,9 @@ class Rounds:
         return self.texts.zip(replies.mapPartitions(_collected))
 
     def ask(self, asked: RDD, bits: int, ordered: bool) -> None:
-        n, buckets, turn = self.texts.getNumPartitions(), self.buckets, len(self.replies)
+        buckets, turn = self.buckets, len(self.replies)
         sent = asked.mapPartitionsWithIndex(lambda i, keys: _sent(i, keys, buckets, bits, ordered))
-        judged = sent.partitionBy(n, int).mapPartitions(_judged)
+        judged = sent.partitionBy(buckets, int).mapPartitions(_judged)
         self.replies.append(judged.mapValues(lambda r: (r[0], turn, *r[1:])))
 
 
@@ -265,6 +359,7 @@ def repeated_symbols(
     asked = Rounds(texts, buckets)
     asked.ask(texts.map(rounds.documents), 64, first_stays)
     asked.ask(asked.answered().map(lambda x: rounds.anchors(*x)[0]), anchor_bits, False)
+    asked.ask(asked.answered().map(lambda x: rounds.stretches(*x)[0]), 64, first_stays)
     asked.ask(asked.answered().map(lambda x: rounds.windows(*x)[0]), 64, first_stays)
 
     def results(pair: tuple[Block, list[Answers]]) -> Iterator[tuple]:

@@ -68,6 +68,23 @@ def test_repeated_bytes(docs, no_docs, rows):
     assert suffix_dedup.repeated_bytes(no_docs).count() == 0
 
 
+def thue_morse(symbols: tuple[str, str], between: list[str]) -> str:
+    """Made-up regular text, on which sums of powers agree for different texts."""
+    return "".join(group + symbols[k.bit_count() % 2] for k, group in enumerate(between))
+
+
+def test_regular_and_short_texts_are_not_taken_for_copies(spark):
+    pick = random.Random(2)
+    letters = ["".join(pick.choices("cdefghij", k=2)) for _ in range(1024)]
+    words = [" ".join(pick.choices(["c", "d", "e", "f", "g", "h"], k=2)) + " " for _ in range(1024)]
+    one = [thue_morse(("a", "b"), letters), thue_morse(("b", "a"), letters)]
+    two = [thue_morse(("a ", "b "), words), thue_morse(("b ", "a "), words)]
+    short = [(None, "one short text"), (None, "and another"), (7, "one more"), (7, "not the same")]
+    for texts, operator in ((one, suffix_dedup.repeated_bytes), (two, passage_dedup.repeated_passages)):
+        rows = spark.createDataFrame([*enumerate(texts), *short], "doc_id long, text string")
+        assert {r.n_removed for r in operator(rows.repartition(2)).collect()} == {0}
+
+
 def test_repeated_passages_keep_the_first(docs, rows):
     length, seen, found = 8, set(), {}
     unique = [r for r in rows if r[0] is not None and Counter(x[0] for x in rows)[r[0]] == 1]
@@ -82,6 +99,7 @@ def test_repeated_passages_keep_the_first(docs, rows):
     once = docs.where(docs.doc_id.isin(list(found)))
     assert {r[0]: tuple(r)[1:] for r in passage_dedup.repeated_passages(once, length).collect()} == found
     assert passage_dedup.repeated_passages(docs, length).count() == len(rows)
+    assert passage_dedup.repeated_passages(docs.where("false")).count() == 0
 
 
 def test_benchmark_hits(spark, docs, rows):
