@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenderlake.llm.prints import BASE, U64, Stretches, blocks, mixed, symbol_values, utf8
-from tenderlake.llm.rows import ROW, carried
+from tenderlake.llm.rows import ROW, carried, texts_of
 from tenderlake.llm.toxicity import held_out
 
 #: Documents of each language to learn from.
@@ -194,7 +194,7 @@ def language_scores(docs: DataFrame, model: Model | None) -> DataFrame:
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
         for batch in batches:
-            texts, found = utf8(batch["text"]), []
+            texts, found = utf8(texts_of(batch)), []
             for low, high in blocks(texts, 1 << 20) if model else ():
                 for text, row in zip(texts[low:high], model.scores(texts[low:high]), strict=True):
                     best = int(row.argmax())
@@ -206,7 +206,7 @@ def language_scores(docs: DataFrame, model: Model | None) -> DataFrame:
                 names=[ROW, "lang_pred", "score"],
             )
 
-    rows = carried(docs, text=F.col("text"))
+    rows = carried(docs)
     return rows.mapInArrow(score, rows.select(ROW, F.lit("").alias("lang_pred"), F.lit(0.0).alias("score")).schema)
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenderlake.llm.prints import ALPHANUMERIC_FOLDED, U64, Words, blocks, mixed, utf8
-from tenderlake.llm.rows import ROW, carried, stored
+from tenderlake.llm.rows import ROW, carried, stored, texts_of
 
 WINDOW = 10
 #: Windows of benchmark items that are searched for at once, about 250 MB of
@@ -149,7 +149,7 @@ def benchmark_hits(docs: DataFrame, items: DataFrame, window: int = WINDOW, patt
     """
     spark = docs.sparkSession
     rows = carried(
-        docs, text=F.col("text"), n_words=F.lit(0).cast("long"),
+        docs, n_words=F.lit(0).cast("long"),
         hits=F.array().cast("array<int>"), items=F.array().cast("array<string>"),
     )
     for number, block in enumerate(_item_blocks(items, window, patterns)):
@@ -161,16 +161,16 @@ def benchmark_hits(docs: DataFrame, items: DataFrame, window: int = WINDOW, patt
                 before = zip(batch["hits"].to_pylist(), batch["items"].to_pylist(), strict=True)
                 found = [
                     (n, _merged(old, hits), sorted({*ids, *had}))
-                    for (n, hits, ids), (old, had) in zip(wanted.search(utf8(batch["text"])), before, strict=True)
+                    for (n, hits, ids), (old, had) in zip(wanted.search(utf8(texts_of(batch))), before, strict=True)
                 ]
                 n, hits, ids = map(list, zip(*found)) if found else ([], [], [])
                 yield pa.RecordBatch.from_arrays(
-                    [batch[ROW], batch["text"], pa.array(n, pa.int64()), pa.array(hits, pa.list_(pa.int32())), pa.array(ids, pa.list_(pa.string()))],
-                    names=[ROW, "text", "n_words", "hits", "items"],
+                    [batch[ROW], pa.array(n, pa.int64()), pa.array(hits, pa.list_(pa.int32())), pa.array(ids, pa.list_(pa.string()))],
+                    names=[ROW, "n_words", "hits", "items"],
                 )
 
         rows = (stored(rows) if number else rows).mapInArrow(search, rows.schema)
-    return rows.drop("text")
+    return rows
 
 
 def find_benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:

@@ -41,11 +41,11 @@ from pyspark.sql import functions as F
 from tenderlake.llm.prints import U64, Stretches, blocks, mixed
 
 #: Bytes of text in a block, which is what one task holds arrays for at a time.
-TEXT_BYTES = 3 << 19
+TEXT_BYTES = 3 << 18
 #: Bytes of text for each bucket of prints. A task sorts one bucket.
 BUCKET_BYTES = 8 << 20
 #: Symbols after which a strong print is mixed.
-MIXED = 32
+MIXED = 100
 LAST = np.iinfo(np.int64).max
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,11 +11,21 @@ from tenderlake.sources.storage import work_dir
 
 #: The struct column that holds the input row.
 ROW = "input_row"
+#: Rows that are sent to Python at a time. Texts may be long, and both sides hold a few batches.
+BATCH = "spark.sql.execution.arrow.maxRecordsPerBatch", 1_000
+
+
+def few_at_a_time(docs: DataFrame) -> DataFrame:
+    """Let the session send texts to Python in small batches."""
+    name, most = BATCH
+    if not 0 < int(docs.sparkSession.conf.get(name)) <= most:
+        docs.sparkSession.conf.set(name, str(most))
+    return docs
 
 
 def carried(docs: DataFrame, **columns: Column) -> DataFrame:
     """The input row as one struct, so that no name clashes with ``columns``."""
-    return docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias(ROW), *[c.alias(n) for n, c in columns.items()])
+    return few_at_a_time(docs).select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias(ROW), *[c.alias(n) for n, c in columns.items()])
 
 
 def unpacked(carried_rows: DataFrame) -> DataFrame:
@@ -34,3 +45,9 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     path = work_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def texts_of(batch: pa.RecordBatch) -> pa.Array:
+    """The texts in the input rows of a batch, so that they need not be sent twice."""
+    rows = batch[ROW]
+    return rows.field(next(k for k, f in enumerate(rows.type) if f.name.lower() == "text"))

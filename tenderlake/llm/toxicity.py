@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tenderlake.llm.logistic import fit_logistic
 from tenderlake.llm.prints import blocks, utf8
-from tenderlake.llm.rows import ROW, carried
+from tenderlake.llm.rows import ROW, carried, few_at_a_time, texts_of
 
 #: Letters that a character may stand for.
 STANDS_FOR = {
@@ -178,7 +178,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, wor
     count once. The ``words`` that tell the classes apart best get weights. The
     character model is counted over all of ``docs``.
     """
-    characters = character_model(docs)
+    characters = character_model(few_at_a_time(docs))
     chosen = (
         labels.where(~held_out("doc_id", 5, 0) & F.col("toxic").isNotNull()).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
         .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
@@ -213,12 +213,12 @@ def toxicity_scores(docs: DataFrame, model: Model) -> DataFrame:
         characters, weights, constant = shared.value
         decoder, known = Decoder(characters), frozenset(weights)
         for batch in batches:
-            sums = [constant + sum(weights[w] for w in sorted(known & decoder.words(t or ""))) for t in batch["text"].to_pylist()]
+            sums = [constant + sum(weights[w] for w in sorted(known & decoder.words(t or ""))) for t in texts_of(batch).to_pylist()]
             scores = [1 / (1 + math.exp(-max(-500.0, min(500.0, s)))) for s in sums]
             yield pa.RecordBatch.from_arrays([batch[ROW], pa.array(scores, pa.float64())], names=[ROW, "score"])
 
-    rows = carried(docs, text=F.col("text"))
-    return rows.mapInArrow(score, rows.drop("text").withColumn("score", F.lit(0.0)).schema)
+    rows = carried(docs)
+    return rows.mapInArrow(score, rows.withColumn("score", F.lit(0.0)).schema)
 
 
 def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
