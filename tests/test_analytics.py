@@ -1,6 +1,6 @@
 import pytest
 
-from tenderlake.plans import bidding, entities, fetches, market, quality, spend
+from tenderlake.plans import bidding, entities, fetches, market, prices, quality, spend
 from tenderlake.sources import countries
 from tests.oracle import assert_same
 
@@ -27,6 +27,7 @@ CASES = [
     (fetches, "fetch_status_latest"), (fetches, "fetch_history_summary"),
     (fetches, "resume_interrupted_run"), (fetches, "lake_completeness"), (entities, "entity_tables"),
     (bidding, "rival_bidder_pairs"), (bidding, "expected_retenders"),
+    (bidding, "bidder_track_record"), (bidding, "lot_split_avoidance"), (prices, "fill_euro_prices"),
     (countries, "country_list"), (countries, "archive_manifest"),
 ]
 ORDERED = {"largest_buyers", "buyer_supplier_pairs", "buyer_spend_once_per_tender"}
