@@ -94,13 +94,13 @@ def test_personal_data_spans(spark):
         *[f'api token = "{k:x}f{k * 7919:x}0123456789abcdef"' for k in range(10, 30)], *[f"the word room{k}floor of" for k in range(10000, 10020)],
     ]
     docs = spark.createDataFrame(list(enumerate(texts)), "email long, text string")
-    found = personal_data.personal_data(docs, personal_data.learn_credentials(docs))
-    spans = [r.spans for r in found.select("input_row.email", personal_data.listed(*personal_data.BASE, "credential").alias("spans")).orderBy(F.col("email")).collect()]
+    found = personal_data.personal_data(docs, personal_data.learn_personal(docs))
+    spans = [r.spans for r in found.select("input_row.email", personal_data.listed(*personal_data.KINDS).alias("spans")).orderBy(F.col("email")).collect()]
     assert spans[:9] == [
         "email:2:7,email:7:13", "ip:0:7,ip:8:15,ip:26:36", "card:2:21", "phone:0:17", "", "", "", "", "",
     ]
     assert all(re.fullmatch(r"credential:13:\d+", s) for s in spans[9:29]) and set(spans[29:]) == {""}
-    assert personal_data.personal_data(docs.limit(0), personal_data.learn_credentials(docs.limit(0))).count() == 0
+    assert personal_data.personal_data(docs.limit(0), personal_data.learn_personal(docs.limit(0))).count() == 0
 
 
 def test_toxicity_is_learned_from_texts_with_one_heading(spark):
