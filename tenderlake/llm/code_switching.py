@@ -178,10 +178,14 @@ def learn_languages(docs: DataFrame, sample: int = SAMPLE) -> Model | None:
     """Learn from documents with a language that are not held out: at most
     ``sample`` of each language, chosen by a hash. None if there are none."""
     known = docs.select("doc_id", "text", "lang").where(F.col("lang").isNotNull() & ~held_out("doc_id", 4, 2) & F.col("text").rlike(r"\p{L}"))
-    names = [r.lang for r in known.select("lang").distinct().collect()]
+    counts = {r.lang: r.n for r in known.groupBy("lang").agg(F.count("*").alias("n")).collect()}
+    order = F.xxhash64("doc_id", "text")
     rows = []
-    for name in sorted(names):
-        rows += known.where(F.col("lang") == name).orderBy(F.xxhash64("doc_id", "text")).limit(sample).collect()
+    for name, n in sorted(counts.items()):
+        # Hashes beyond the share that is needed are left out first: else every task would send a whole sample.
+        share = min(1.0, (1.5 * sample + 50) / n)
+        few = known.where((F.col("lang") == name) & (order <= min(2**63 - 1, int(share * 2**64) - 2**63)))
+        rows += few.orderBy(order).limit(sample).collect()
     return fit([r.text.encode() for r in rows], [r.lang for r in rows]) if rows else None
 
 
