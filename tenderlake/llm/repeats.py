@@ -27,10 +27,11 @@ each. The text side is a plain scan, so a lost executor costs a rescan of its fi
 
 from __future__ import annotations
 
+from collections import deque
 from collections.abc import Callable, Iterable, Iterator
 from functools import cached_property
 from hashlib import blake2b
-from itertools import groupby
+from itertools import groupby, repeat
 from typing import Any
 
 import numpy as np
@@ -100,6 +101,8 @@ def _blocks(rows: Iterable[Any]) -> Iterator[Block]:
 Symbols = Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]]
 #: For each distinct key of a block: whether other blocks have it, and have it earlier.
 Answers = tuple[np.ndarray, np.ndarray]
+#: Where a reply belongs: partition, block, round and bucket.
+Address = tuple[int, int, int, int]
 
 
 #: Prints of 64 bits, or of 128 bits as two arrays.
@@ -270,20 +273,21 @@ def _like(chosen: np.ndarray, places: list[np.ndarray]) -> list[np.ndarray]:
     return [at[chosen[low:high]] for at, low, high in zip(places, cuts, cuts[1:])]
 
 
-def _sent(partition: int, asked: Iterable[Keys], buckets: int, bits: int, ordered: bool) -> Iterator[tuple[int, tuple]]:
-    """The distinct keys of a partition's blocks, cut by ranges of the key space.
-    A block without keys sends an empty range, so that it gets an answer too."""
+def _sent(partition: int, asked: Iterable[tuple[int, Keys]], buckets: int, bits: int, ordered: bool) -> Iterator[tuple[int, tuple]]:
+    """The distinct keys of a partition's blocks, cut by ranges of the key space, with
+    the block's number of documents. A block without keys sends an empty range, so that
+    it gets an answer too."""
     width = -(-(1 << bits) // buckets)
-    for number, keys in enumerate(asked):
+    for number, (size, keys) in enumerate(asked):
         first, *second = keys.distinct
         cuts = np.searchsorted(first, np.array([b * width for b in range(buckets)], U64))
         for bucket, (low, high) in enumerate(zip(cuts, [*cuts[1:], len(first)], strict=True)):
             if high > low or bucket == 0:
                 part = (first[low:high] - U64(bucket * width)).astype(np.uint32 if width <= 1 << 32 else U64)
-                yield bucket, ((partition, number), (part, *(s[low:high] for s in second)), keys.ids[low:high] if ordered else None)
+                yield bucket, ((partition, number, size), (part, *(s[low:high] for s in second)), keys.ids[low:high] if ordered else None)
 
 
-def _judged(messages: Iterable[tuple[int, tuple]]) -> Iterator[tuple[int, tuple]]:
+def _judged(turn: int, messages: Iterable[tuple[int, tuple]]) -> Iterator[tuple[Address, tuple]]:
     """Sort a bucket's keys; tell each block which of its keys others have too, and which others have earlier."""
     sent: list[tuple] = []
     for bucket, message in messages:
@@ -298,37 +302,63 @@ def _judged(messages: Iterable[tuple[int, tuple]]) -> Iterator[tuple[int, tuple]
     shared[order], preceded[order] = (same[1:] | same[:-1])[: len(order)], same[: len(order)]
     del prints, order, same
     begin = 0
-    for (partition, number), (part, *_), _ in sent:
+    for (partition, number, size), (part, *_), _ in sent:
         end = begin + len(part)
-        yield partition, (number, bucket, len(part), np.packbits(shared[begin:end]), np.packbits(preceded[begin:end]))
+        bits = np.packbits(shared[begin:end]).tobytes(), np.packbits(preceded[begin:end]).tobytes()
+        yield (partition, number, turn, bucket), (size, len(part), *bits)
         begin = end
 
 
-def _collected(replies: Iterable[tuple[int, tuple]]) -> Iterator[list[Answers]]:
-    """The answers to the blocks of one partition: for each block and round, in the order of its keys."""
-    parts = sorted((r for _, r in replies), key=lambda r: r[:3])
-    for _, own in groupby(parts, key=lambda r: r[0]):
-        rounds = [list(r) for _, r in groupby(own, key=lambda r: r[1])]
-        yield [tuple(np.concatenate([np.unpackbits(r[k], count=r[3]).astype(bool) for r in part]) for k in (4, 5)) for part in rounds]
+def _collected(replies: Iterable[tuple[Address, tuple]]) -> Iterator[list[Answers] | None]:
+    """The answers to the blocks of one partition: for each block and round, in the order of
+    its keys. They come with a block's first document, and nothing with its others. Replies
+    must be sorted; only those to one block are held at a time."""
+    for _, own in groupby(replies, key=lambda r: r[0][1]):
+        answers, size = [], 0
+        for _, turn in groupby(own, key=lambda r: r[0][2]):
+            parts = [r for _, r in turn]
+            size = parts[0][0]
+            answers.append(tuple(np.concatenate([_unpacked(r[k], r[1]) for r in parts]) for k in (2, 3)))
+        yield answers
+        yield from repeat(None, size - 1)
+
+
+def _unpacked(bits: bytes, count: int) -> np.ndarray:
+    return np.unpackbits(np.frombuffer(bits, np.uint8), count=count).astype(bool)
+
+
+def _answered(pairs: Iterable[tuple[Any, list[Answers] | None]]) -> Iterator[tuple[Block, list[Answers]]]:
+    """Blocks of documents with the answers that came beside them."""
+    waiting: deque[list[Answers]] = deque()
+
+    def rows() -> Iterator[Any]:
+        for row, answers in pairs:
+            if answers is not None:
+                waiting.append(answers)
+            yield row
+
+    for block in _blocks(rows()):
+        yield block, waiting.popleft()
 
 
 class Rounds:
-    """Questions asked so far by the blocks of ``texts``, with the answers next to the texts."""
+    """Questions asked so far by the blocks of ``rows``, with the answers next to the texts."""
 
-    def __init__(self, texts: RDD, buckets: int) -> None:
-        self.texts, self.buckets, self.replies = texts, buckets, []
+    def __init__(self, rows: RDD, buckets: int) -> None:
+        self.rows, self.buckets, self.replies = rows, buckets, []
 
     def answered(self) -> RDD:
-        """Each block with its answers; both sides have equal partitions and orders."""
-        n = self.texts.getNumPartitions()
-        replies = self.texts.context.union(self.replies).partitionBy(n, int)
-        return self.texts.zip(replies.mapPartitions(_collected))
+        """Each block with its answers. Both sides have equal partitions and orders. They meet
+        document by document, as Spark zips a hundred elements at a time."""
+        n = self.rows.getNumPartitions()
+        replies = self.rows.context.union(self.replies).repartitionAndSortWithinPartitions(n, lambda address: address[0])
+        return self.rows.zip(replies.mapPartitions(_collected)).mapPartitions(_answered)
 
     def ask(self, asked: RDD, bits: int, ordered: bool) -> None:
+        """Send the keys of each block, which come with its number of documents."""
         buckets, turn = self.buckets, len(self.replies)
         sent = asked.mapPartitionsWithIndex(lambda i, keys: _sent(i, keys, buckets, bits, ordered))
-        judged = sent.partitionBy(buckets, int).mapPartitions(_judged)
-        self.replies.append(judged.mapValues(lambda r: (r[0], turn, *r[1:])))
+        self.replies.append(sent.partitionBy(buckets, int).mapPartitions(lambda messages: _judged(turn, messages)))
 
 
 def repeated_symbols(
@@ -346,21 +376,20 @@ def repeated_symbols(
     """
     spark = docs.sparkSession
     rows = docs.select("doc_id", F.col("text").cast("binary")).rdd
-    texts = rows.mapPartitions(_blocks)
     # Answers are joined to texts by partition: both sides need equally many.
-    missing = int(spark.conf.get("spark.sql.shuffle.partitions")) - texts.getNumPartitions()
+    missing = int(spark.conf.get("spark.sql.shuffle.partitions")) - rows.getNumPartitions()
     if missing > 0:
-        texts = texts.union(spark.sparkContext.parallelize([], missing))
+        rows = rows.union(spark.sparkContext.parallelize([], missing))
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = max(texts.getNumPartitions(), size // BUCKET_BYTES)
+    buckets = max(rows.getNumPartitions(), size // BUCKET_BYTES)
     anchor_bits = min(64, 31 + buckets.bit_length())
     rounds = Repeats(symbols, length, period, anchor_bits, first_stays)
 
-    asked = Rounds(texts, buckets)
-    asked.ask(texts.map(rounds.documents), 64, first_stays)
-    asked.ask(asked.answered().map(lambda x: rounds.anchors(*x)[0]), anchor_bits, False)
-    asked.ask(asked.answered().map(lambda x: rounds.stretches(*x)[0]), 64, first_stays)
-    asked.ask(asked.answered().map(lambda x: rounds.windows(*x)[0]), 64, first_stays)
+    asked = Rounds(rows, buckets)
+    asked.ask(rows.mapPartitions(_blocks).map(lambda b: (len(b.texts), rounds.documents(b))), 64, first_stays)
+    asked.ask(asked.answered().map(lambda x: (len(x[0].texts), rounds.anchors(*x)[0])), anchor_bits, False)
+    asked.ask(asked.answered().map(lambda x: (len(x[0].texts), rounds.stretches(*x)[0])), 64, first_stays)
+    asked.ask(asked.answered().map(lambda x: (len(x[0].texts), rounds.windows(*x)[0])), 64, first_stays)
 
     def results(pair: tuple[Block, list[Answers]]) -> Iterator[tuple]:
         block, answers = pair

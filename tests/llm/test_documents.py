@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tenderlake.llm import contamination, mixing, near_dedup, passage_dedup, sharding, suffix_dedup
-from tenderlake.llm.repeats import difference_cover
+from tenderlake.llm.repeats import _collected, difference_cover
 
 SCHEMA = "doc_id long, text string, source string, size string, shard string"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -73,6 +73,24 @@ def thue_morse(symbols: tuple[str, str], between: list[str]) -> str:
     return "".join(group + symbols[k.bit_count() % 2] for k, group in enumerate(between))
 
 
+def test_answers_are_held_for_one_block_at_a_time():
+    read = []
+
+    def replies():
+        for block in range(50):
+            for turn in range(2):
+                for bucket in range(3):
+                    read.append(block)
+                    yield (0, block, turn, bucket), (2, 1, b"\x80", b"\x00")
+
+    collected = _collected(replies())
+    (shared, earlier), _ = next(collected)
+    assert shared.tolist() == [True] * 3 and earlier.tolist() == [False] * 3
+    assert max(read) <= 1
+    assert next(collected) is None
+    assert sum(1 for _ in collected) == 98
+
+
 def test_regular_and_short_texts_are_not_taken_for_copies(spark):
     pick = random.Random(2)
     letters = ["".join(pick.choices("cdefghij", k=2)) for _ in range(1024)]
