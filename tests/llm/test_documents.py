@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tenderlake.llm import contamination, mixing, near_dedup, passage_dedup, sharding, suffix_dedup
-from tenderlake.llm.repeats import _collected, difference_cover
+from tenderlake.llm.repeats import TEXT_BYTES, _answered, _collected, difference_cover
 
 SCHEMA = "doc_id long, text string, source string, size string, shard string"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -91,6 +91,20 @@ def test_answers_are_held_for_one_block_at_a_time():
     assert sum(1 for _ in collected) == 98
 
 
+def test_texts_are_read_one_block_at_a_time_with_their_answers():
+    read = []
+
+    def pairs():
+        for k in range(40):
+            read.append(k)
+            yield (k, b"x" * (TEXT_BYTES // 2)), None if k % 2 else [k]
+
+    blocks = _answered(pairs())
+    first, answers = next(blocks)
+    assert (first.ids.tolist(), answers, read) == ([0, 1], [0], [0, 1])
+    assert [(b.ids.tolist(), a) for b, a in blocks] == [([k, k + 1], [k]) for k in range(2, 40, 2)]
+
+
 def test_regular_and_short_texts_are_not_taken_for_copies(spark):
     pick = random.Random(2)
     letters = ["".join(pick.choices("cdefghij", k=2)) for _ in range(1024)]
