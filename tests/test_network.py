@@ -5,7 +5,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from tenderlake.operators.graph import connected_components
+from tenderlake.operators.graph import connected_components, pagerank
 from tenderlake.plans import network
 
 
@@ -114,3 +114,11 @@ def test_name_key_folds_case_and_punctuation(spark):
     df = spark.createDataFrame([("Sp. z o.o.",), ("sp. z o. o.",), ("ＡＢＣ Gmbh",)], "n string")
     keys = [r[0] for r in df.select(network.normalised_name("n")).collect()]
     assert keys == ["spzoo", "spzoo", "abcgmbh"]
+
+
+def test_scores_settle_in_few_rounds(spark):
+    # Made-up path graph with weights.
+    edges = [(f"n{i}", f"n{i + 1}", float(1 + i % 3)) for i in range(12)]
+    df = spark.createDataFrame(edges, "src string, dst string, w double")
+    scores = pagerank(df, max_rounds=45)
+    assert abs(scores.agg({"score": "sum"}).first()[0] - 1) < 1e-9
