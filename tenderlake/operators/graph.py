@@ -50,17 +50,15 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     """Label every node of an undirected graph (``src``, ``dst`` text
     columns) with the smallest node of its connected component.
 
-    Min-label propagation: each round a node takes the smallest label among
-    itself and its neighbours, then jumps to its label's label (pointer
+    Min-label propagation over node numbers: each round a node takes the smallest
+    label among itself and its neighbours, then jumps to its label's label (pointer
     jumping), which shortens long chains geometrically. Stops when no label
     changes. Returns ``node``, ``component``.
     """
     shared_root(edges.sparkSession)
-    adj = _undirected(edges).checkpoint()
-    nodes = edges.select(F.col("src").alias("node")).unionByName(
-        edges.select(F.col("dst").alias("node"))
-    ).distinct()
-    labels = nodes.select("node", F.col("node").alias("label")).checkpoint()
+    nodes, numbered = _numbered(edges.select("src", "dst"))
+    adj = _undirected(numbered).checkpoint()
+    labels = nodes.select(F.col("id").alias("node"), F.col("id").alias("label"))
     for _ in range(max_rounds):
         offers = adj.join(labels.select(F.col("node").alias("b"), F.col("label").alias("offer")), "b")
         best = offers.groupBy(F.col("a").alias("node")).agg(F.min("offer").alias("offer"))
@@ -83,7 +81,9 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
             break
     else:
         raise RuntimeError(f"components did not settle in {max_rounds} rounds")
-    return labels.withColumnRenamed("label", "component")
+    named = nodes.join(labels.withColumnRenamed("node", "id"), "id").select("node", "label")
+    smallest = named.groupBy("label").agg(F.min("node").alias("component"))
+    return named.join(smallest, "label").select("node", "component")
 
 
 def pagerank(
