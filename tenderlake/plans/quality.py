@@ -96,9 +96,16 @@ def route_bad_rows(raw: DataFrame, quarantine_path: str) -> DataFrame:
 def duplicate_raw_rows(raw: DataFrame) -> DataFrame:
     """Raw rows occurring more than once with every column equal (NULL equal
     to NULL), with their number of copies. Rows differing only in
-    ``source_file`` are not copies."""
+    ``source_file`` are not copies.
+
+    Equal rows have equal hashes, so only rows whose hash occurs twice are compared
+    whole. All others are counted by 8 bytes instead of all their columns.
+    """
+    hashed = raw.withColumn("row_hash", F.xxhash64(*raw.columns))
+    twice = hashed.groupBy("row_hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("row_hash")
     return (
-        raw.groupBy(*raw.columns)
+        hashed.join(twice, "row_hash", "left_semi")
+        .groupBy("row_hash", *raw.columns)
         .agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") > 1)
         .select(*ROW_ID, "copies")

@@ -82,3 +82,12 @@ def test_estimate_accuracy_by_buyer_matches_python(spark, sf01):
         assert abs(row.total_ratio - sum(f for _, f in pairs) / sum(e for e, _ in pairs)) < 1e-9
         rank = sum(1 for r in ratios if r <= row.median_ratio)
         assert abs(rank - math.ceil(0.5 * len(ratios))) <= max(1, 0.01 * len(ratios))
+
+
+def test_only_rows_with_equal_hashes_are_compared_whole(spark):
+    # Made-up rows: one pair of copies, and rows that differ in where a value is missing.
+    names = [*quality.ROW_ID, "more"]
+    rows = [("f", "t", "1", "1", "1", "x")] * 2 + [("f", "t", None, "1", "1", "x"), ("f", "t", "1", None, "1", "x")]
+    found = quality.duplicate_raw_rows(spark.createDataFrame(rows, ", ".join(f"{n} string" for n in names)))
+    assert [tuple(r) for r in found.collect()] == [("f", "t", "1", "1", "1", 2)]
+    assert "LeftSemi" in found._jdf.queryExecution().optimizedPlan().toString()
