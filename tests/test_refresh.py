@@ -131,3 +131,9 @@ def test_folder_tables_replace_append_and_report_missing_tables(spark, scratch):
     assert read_table_back(spark, "t", target).count() == 4
     with pytest.raises(Exception, match="location"):
         rows.write.format("folder_tables").mode("overwrite").option("table", "t").save()
+
+
+def test_round_trip_files_follow_the_partitions_of_the_table(spark, sf001, scratch):
+    spark.read.parquet(f"{sf001}/tender_rows.parquet").repartition(16).write.parquet(f"{scratch}/tender_rows.parquet")
+    parts = refresh.curated_rows(spark, scratch).rdd.getNumPartitions()
+    assert len(refresh.parquet_round_trip_job(spark, scratch).inputFiles()) == parts > 4
