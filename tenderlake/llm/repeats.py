@@ -21,7 +21,7 @@ windows two prints that are mixed every few symbols, so that no regular text
 makes different ones agree.
 
 Texts stay where they are. Each input partition is read as blocks of bounded
-size; a block sends its distinct prints to the buckets and gets two bits back for
+size; blocks send their distinct prints to the buckets and get two bits back for
 each. The text side is a plain scan, so a lost executor costs a rescan of its files.
 """
 
@@ -45,6 +45,8 @@ from tenderlake.llm.prints import U64, Stretches, blocks, mixed
 TEXT_BYTES = 3 << 18
 #: Bytes of text for each bucket of prints. A task sorts one bucket.
 BUCKET_BYTES = 8 << 20
+#: Bytes of prints after which the blocks of a partition send what they ask.
+KEY_BYTES = 16 << 20
 #: Symbols after which a strong print is mixed.
 MIXED = 100
 LAST = np.iinfo(np.int64).max
@@ -101,7 +103,7 @@ def _blocks(rows: Iterable[Any]) -> Iterator[Block]:
 Symbols = Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]]
 #: For each distinct key of a block: whether other blocks have it, and have it earlier.
 Answers = tuple[np.ndarray, np.ndarray]
-#: Where a reply belongs: partition, block, round and bucket.
+#: Where a reply belongs: partition, first block, round and bucket.
 Address = tuple[int, int, int, int]
 
 
@@ -274,41 +276,84 @@ def _like(chosen: np.ndarray, places: list[np.ndarray]) -> list[np.ndarray]:
 
 
 def _sent(partition: int, asked: Iterable[tuple[int, Keys]], buckets: int, bits: int, ordered: bool) -> Iterator[tuple[int, tuple]]:
-    """The distinct keys of a partition's blocks, cut by ranges of the key space, with
-    the block's number of documents. A block without keys sends an empty range, so that
-    it gets an answer too."""
-    width = -(-(1 << bits) // buckets)
-    for number, (size, keys) in enumerate(asked):
-        first, *second = keys.distinct
-        cuts = np.searchsorted(first, np.array([b * width for b in range(buckets)], U64))
-        for bucket, (low, high) in enumerate(zip(cuts, [*cuts[1:], len(first)], strict=True)):
-            if high > low or bucket == 0:
-                part = (first[low:high] - U64(bucket * width)).astype(np.uint32 if width <= 1 << 32 else U64)
-                yield bucket, ((partition, number, size), (part, *(s[low:high] for s in second)), keys.ids[low:high] if ordered else None)
+    """The distinct keys of a partition's blocks, which come with their numbers of documents,
+    cut by ranges of the key space. Blocks share messages, or there would be one for every
+    block and bucket, most of them with few keys."""
+    number, held, size = 0, [], 0
+    for documents, keys in asked:
+        held.append((documents, keys.distinct, keys.ids))
+        size += sum(p.nbytes for p in keys.distinct)
+        if size >= KEY_BYTES:
+            yield from _messages((partition, number), held, buckets, -(-(1 << bits) // buckets), ordered)
+            number, held, size = number + len(held), [], 0
+    if held:
+        yield from _messages((partition, number), held, buckets, -(-(1 << bits) // buckets), ordered)
+
+
+def _messages(sender: tuple[int, int], held: list[tuple], buckets: int, width: int, ordered: bool) -> Iterator[tuple[int, tuple]]:
+    """One message to each bucket that some blocks have keys for: block by block, with their
+    counts. The first bucket always gets one, with the blocks' numbers of documents, so that
+    blocks without keys get an answer too."""
+    documents, prints, ids = zip(*held, strict=True)
+    borders = np.array([b * width for b in range(buckets)], U64)
+    counts = np.array([np.diff(np.append(np.searchsorted(p[0], borders), len(p[0]))) for p in prints])
+    order = _by_number(np.tile(np.arange(buckets), len(held)), counts)
+    first, *second = (p[order] for p in _joined(prints, len(prints[0])))
+    owners = np.concatenate(ids)[order] if ordered else None
+    high = 0
+    for bucket, count in enumerate(counts.T):
+        low, high = high, high + int(count.sum())
+        if high > low or bucket == 0:
+            part = (first[low:high] - U64(bucket * width)).astype(np.uint32 if width <= 1 << 32 else U64)
+            sizes = documents if bucket == 0 else None
+            yield bucket, (sender, (sizes, count.astype(np.int32)), (part, *(s[low:high] for s in second)), owners[low:high] if ordered else None)
+
+
+def _by_number(numbers: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The order of things by their number, else as they came. There are ``counts`` things of each of the ``numbers``."""
+    return np.argsort(np.repeat(numbers.astype(np.min_scalar_type(numbers.max())), counts.ravel()), kind="stable")
 
 
 def _judged(turn: int, messages: Iterable[tuple[int, tuple]]) -> Iterator[tuple[Address, tuple]]:
-    """Sort a bucket's keys; tell each block which of its keys others have too, and which others have earlier."""
+    """Sort a bucket's keys; tell the blocks which of their keys others have too, and which others have earlier."""
     sent: list[tuple] = []
     for bucket, message in messages:
         sent.append(message)
     if not sent:
         return
     sent.sort(key=lambda m: m[0])
-    prints = tuple(np.concatenate([m[1][k] for m in sent]) for k in range(len(sent[0][1])))
-    order, same = grouped(prints, None if sent[0][2] is None else np.concatenate([m[2] for m in sent]))
+    prints = tuple(np.concatenate([m[2][k] for m in sent]) for k in range(len(sent[0][2])))
+    order, same = grouped(prints, None if sent[0][3] is None else np.concatenate([m[3] for m in sent]))
     same = np.concatenate([[False], same, [False]])
     shared, preceded = np.zeros(len(order), bool), np.zeros(len(order), bool)
     shared[order], preceded[order] = (same[1:] | same[:-1])[: len(order)], same[: len(order)]
     del prints, order, same
     begin = 0
-    for (partition, number, size), (part, *_), _ in sent:
+    for (partition, number), blocks_sent, (part, *_), _ in sent:
         end = begin + len(part)
         bits = np.packbits(shared[begin:end]).tobytes(), np.packbits(preceded[begin:end]).tobytes()
-        yield (partition, number, turn, bucket), (size, len(part), *bits)
+        yield (partition, number, turn, bucket), (*blocks_sent, *bits)
         begin = end
 
 
+def _opened(turns: int, replies: Iterable[tuple[Address, tuple]]) -> Iterator[tuple[Address, tuple]]:
+    """Replies to blocks that asked together, as one reply for each block and round. They
+    must be sorted, and come out so. Of each round, those of two messages are held at most."""
+    waiting: list[deque] = [deque() for _ in range(turns)]
+    for (partition, number, turn), own in groupby(replies, key=lambda r: r[0][:3]):
+        parts = [r for _, r in own]
+        sizes, counts = parts[0][0], np.array([p[1] for p in parts])
+        order = _by_number(np.tile(np.arange(len(sizes)), len(parts)), counts)
+        shared, preceded = (np.concatenate([_unpacked(p[k], int(p[1].sum())) for p in parts])[order] for k in (2, 3))
+        end = 0
+        for block, (size, count) in enumerate(zip(sizes, counts.sum(axis=0).tolist(), strict=True), number):
+            begin, end = end, end + count
+            bits = (np.packbits(b[begin:end]).tobytes() for b in (shared, preceded))
+            waiting[turn].append(((partition, block, turn, 0), (size, count, *bits)))
+        while all(waiting):
+            yield from [w.popleft() for w in waiting]
+
+
 def _collected(replies: Iterable[tuple[Address, tuple]]) -> Iterator[list[Answers] | None]:
     """The answers to the blocks of one partition: for each block and round, in the order of
     its keys. They come with a block's first document, and nothing with its others. Replies
@@ -350,9 +395,9 @@ class Rounds:
     def answered(self) -> RDD:
         """Each block with its answers. Both sides have equal partitions and orders. They meet
         document by document, as Spark zips a hundred elements at a time."""
-        n = self.rows.getNumPartitions()
+        n, turns = self.rows.getNumPartitions(), len(self.replies)
         replies = self.rows.context.union(self.replies).repartitionAndSortWithinPartitions(n, lambda address: address[0])
-        return self.rows.zip(replies.mapPartitions(_collected)).mapPartitions(_answered)
+        return self.rows.zip(replies.mapPartitions(lambda own: _collected(_opened(turns, own)))).mapPartitions(_answered)
 
     def ask(self, asked: RDD, bits: int, ordered: bool) -> None:
         """Send the keys of each block, which come with its number of documents."""

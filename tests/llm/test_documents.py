@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tenderlake.llm import contamination, mixing, near_dedup, passage_dedup, sharding, suffix_dedup
-from tenderlake.llm.repeats import TEXT_BYTES, _answered, _collected, difference_cover
+from tenderlake.llm.repeats import TEXT_BYTES, U64, Keys, _answered, _collected, _judged, _opened, _sent, difference_cover
 
 SCHEMA = "doc_id long, text string, source string, size string, shard string"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -91,6 +91,27 @@ def test_answers_are_held_for_one_block_at_a_time():
     assert sum(1 for _ in collected) == 98
 
 
+def test_blocks_share_messages_and_get_their_own_answers(monkeypatch):
+    """Large corpora have very many blocks and buckets, which must not make a message each."""
+    monkeypatch.setattr("tenderlake.llm.repeats.KEY_BYTES", 4_000)
+    pick, buckets = random.Random(3), 16
+    values = [[pick.randrange(400) for _ in range(pick.choice([0, 5, 40]))] for _ in range(60)]
+    spread = lambda found: np.array(found, U64) * U64(0x9E3779B97F4A7C15)
+    asked = [(2, Keys((spread(v), spread(v)), np.full(len(v), k))) for k, v in enumerate(values)]
+    sent = list(_sent(0, asked, buckets, 64, True))
+    assert len(sent) <= 6 * buckets
+    replies = sorted(r for turn in (0, 1) for b in range(buckets) for r in _judged(turn, [m for m in sent if m[0] == b]))
+    found = list(_collected(_opened(2, iter(replies))))
+    assert len(found) == 120 and found[1::2] == [None] * 60
+    for k, answers in enumerate(found[::2]):
+        keys = asked[k][1]
+        for answer in answers:
+            others = {v for other in values[:k] + values[k + 1 :] for v in other}
+            assert keys.shared(answer).tolist() == [v in others or values[k].count(v) > 1 for v in values[k]]
+            before = {v for other in values[:k] for v in other}
+            assert keys.preceded(answer).tolist() == [v in before or v in values[k][:at] for at, v in enumerate(values[k])]
+
+
 def test_texts_are_read_one_block_at_a_time_with_their_answers():
     read = []
 
