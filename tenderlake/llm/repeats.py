@@ -78,6 +78,9 @@ class Block:
         self._holding: np.ndarray | None = None
         #: Numbers and bounds of the documents of each run, once anchors were looked for.
         self.runs: list[tuple[np.ndarray, np.ndarray]] = []
+        #: What the steps of one round share.
+        self.lines: list[tuple[np.ndarray, np.ndarray, Line]] | None = None
+        self.keys: Keys | None = None
 
     def holding(self, repeats: Repeats) -> np.ndarray:
         """The numbers of the documents that are long enough for a window."""
@@ -188,18 +191,22 @@ class Repeats:
         self.symbols, self.length, self.anchor_bits, self.ordered = symbols, length, anchor_bits, ordered
         self.cover, self.width, self.long = difference_cover(period), length - period + 1, length + period - 1
 
-    def _lines(self, block: Block, skip: np.ndarray | None = None) -> Iterator[tuple[np.ndarray, np.ndarray, Line]]:
-        """Runs of documents: their numbers, bounds and symbols."""
-        numbers = np.arange(len(block.texts)) if skip is None else np.flatnonzero(~skip)
-        texts = [block.texts[k] for k in numbers]
-        for low, high in blocks(texts):
-            symbols, bounds = self.symbols(texts[low:high])
-            yield numbers[low:high], bounds, Line(symbols)
+    def _lines(self, block: Block, answers: list[Answers]) -> list[tuple[np.ndarray, np.ndarray, Line]]:
+        """Runs of documents that are not copies: their numbers, bounds and symbols."""
+        if block.lines is None:
+            numbers, block.lines = np.flatnonzero(~self._copies(block, answers)), []
+            texts = [block.texts[k] for k in numbers]
+            for low, high in blocks(texts):
+                symbols, bounds = self.symbols(texts[low:high])
+                block.lines.append((numbers[low:high], bounds, Line(symbols)))
+        return block.lines
 
     def documents(self, block: Block) -> Keys:
         """Digests of the documents that can hold a window."""
-        digests = np.frombuffer(b"".join(blake2b(block.texts[k], digest_size=16).digest() for k in block.holding(self)), U64)
-        return Keys((digests[::2], digests[1::2]), block.ids[block.holding(self)])
+        if block.keys is None:
+            digests = np.frombuffer(b"".join(blake2b(block.texts[k], digest_size=16).digest() for k in block.holding(self)), U64)
+            block.keys = Keys((digests[::2], digests[1::2]), block.ids[block.holding(self)])
+        return block.keys
 
     def _copies(self, block: Block, answers: list[Answers], shared: bool = False) -> np.ndarray:
         """Which documents equal an earlier one, or with ``shared`` any other."""
@@ -214,7 +221,7 @@ class Repeats:
     def anchors(self, block: Block, answers: list[Answers]) -> tuple[Keys, list[np.ndarray]]:
         """Keys of the anchors in all documents but copies, and their places in each run."""
         values, places, block.runs = [], [], []
-        for numbers, bounds, line in self._lines(block, self._copies(block, answers)):
+        for numbers, bounds, line in self._lines(block, answers):
             block.runs.append((numbers, bounds))
             offset = np.arange(bounds[-1]) - np.repeat(bounds[:-1], np.diff(bounds))
             at = np.flatnonzero(self._starts(bounds, self.width) & self.cover[offset % len(self.cover)])
@@ -229,7 +236,7 @@ class Repeats:
     def _asked(self, block: Block, answers: list[Answers], places: list[np.ndarray], width: int) -> Keys:
         """Strong keys of ``width`` symbols from some places in each run."""
         values, ids = [], [np.zeros(0, np.int64)]
-        for (numbers, bounds, line), at in zip(self._lines(block, self._copies(block, answers)), places, strict=True):
+        for (numbers, bounds, line), at in zip(self._lines(block, answers), places, strict=True):
             values.append(line.strong(at, width))
             if self.ordered:
                 ids.append(np.repeat(block.ids[numbers], np.diff(bounds))[at])

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tenderlake.llm import contamination, mixing, near_dedup, passage_dedup, sharding, suffix_dedup
-from tenderlake.llm.repeats import TEXT_BYTES, U64, Keys, _answered, _collected, _judged, _opened, _sent, difference_cover
+from tenderlake.llm.repeats import TEXT_BYTES, U64, Keys, Repeats, _answered, _blocks, _collected, _judged, _opened, _sent, difference_cover
 
 SCHEMA = "doc_id long, text string, source string, size string, shard string"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -112,6 +112,23 @@ def test_blocks_share_messages_and_get_their_own_answers(monkeypatch):
             assert keys.preceded(answer).tolist() == [v in before or v in values[k][:at] for at, v in enumerate(values[k])]
 
 
+def test_a_round_makes_the_symbols_of_a_text_once():
+    made = []
+
+    def symbols(texts):
+        made.append(len(texts))
+        return passage_dedup._words(texts)
+
+    (block,) = _blocks([(1, b"a b c d e f g h i j k l"), (2, b"too short")])
+    one = (np.zeros(1, bool), np.zeros(1, bool))
+    rounds = Repeats(symbols, 8, 5, 40, True)
+    size = len(rounds.anchors(next(_blocks([(1, block.texts[0])])), [one])[0].distinct[0])
+    made.clear()
+    rounds.windows(block, [one, (np.zeros(size, bool), np.zeros(size, bool)), (np.zeros(0, bool), np.zeros(0, bool))])
+    # Once to see which texts are long enough, and once for all steps.
+    assert made == [2, 2]
+
+
 def test_texts_are_read_one_block_at_a_time_with_their_answers():
     read = []
 
