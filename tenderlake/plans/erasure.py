@@ -15,10 +15,19 @@ from tenderlake.sources.storage import stored
 ABOUT_BIDDER = ("bidder_id", "bidder_name", "bidder_country", "bidder_city")
 
 
+def _write_files(rows: DataFrame, path: str) -> None:
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("source_file").parquet(path)
+
+
 def write_lake(rows: DataFrame, path: str) -> None:
-    """Write raw rows as a lake with a folder for each ``source_file``. Files that
-    are there already are replaced, all others stay untouched."""
-    rows.hint("rebalance", "source_file").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("source_file").parquet(path)
+    """Write raw rows, all text, as a lake with a folder for each ``source_file``. Files
+    that are there already are replaced, all others stay untouched."""
+    # As one text, a row of many short columns takes half the space in the shuffle.
+    names = [c for c in rows.columns if c != "source_file"]
+    row = F.to_json(F.struct(*[F.col(c).alias(str(i)) for i, c in enumerate(names)]))
+    moved = rows.select("source_file", row.alias("row")).hint("rebalance", "source_file")
+    fields = F.from_json("row", ", ".join(f"`{i}` string" for i in range(len(names)))).alias("row")
+    _write_files(moved.select("source_file", fields).select("source_file", *[F.col(f"row.{i}").alias(c) for i, c in enumerate(names)]), path)
 
 
 def read_lake(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -33,6 +42,17 @@ def _who() -> Column:
     )
 
 
+def blanked(rows: DataFrame, files: DataFrame, erased: DataFrame) -> DataFrame:
+    """The rows of some ``files``, with the bidder's columns NULL where it is ``erased``.
+
+    Rows stay in the tasks that read them, so those of a file stay together and need no
+    shuffle to be written. The bidders of one request must therefore fit into memory.
+    """
+    touched = rows.join(F.broadcast(files.select("source_file")), "source_file", "left_semi")
+    marked = touched.withColumn("who", _who()).join(F.broadcast(erased), "who", "left")
+    return marked.select(*[F.when(F.col("hit").isNull(), F.col(c)).alias(c) if c in ABOUT_BIDDER else F.col(c) for c in rows.columns])
+
+
 def erase_from_lake(spark: SparkSession, lake: str, schema: StructType, bidders: DataFrame, state: str) -> DataFrame:
     """Blank all that the lake says of some ``bidders`` (a column ``bidder_id``).
 
@@ -53,10 +73,8 @@ def erase_from_lake(spark: SparkSession, lake: str, schema: StructType, bidders:
     erased = spark.read.schema("who string").parquet(f"{state}/who").withColumn("hit", F.lit(True))
     marked = rows.select("source_file", *ABOUT_BIDDER[:2], "tender_id", "lot_row_nr").withColumn("who", _who())
     hits = stored(marked.join(erased, "who").groupBy("source_file").agg(F.count("*").alias("n_erased")), "erased-files")
-    changed = rows.join(hits.select("source_file"), "source_file", "left_semi").withColumn("who", _who()).join(erased, "who", "left")
-    blank = [F.when(F.col("hit").isNull(), F.col(c)).alias(c) if c in ABOUT_BIDDER else F.col(c) for c in schema.fieldNames()]
     # Written elsewhere first: files must not change while they are read.
-    write_lake(stored(changed.select(*blank), "erased-rows"), lake)
+    _write_files(stored(blanked(rows, hits, erased), "erased-rows"), lake)
     return read_lake(spark, lake, schema).groupBy("source_file").agg(F.count("*").alias("n_rows"), F.count("bidder_name").alias("n_named")).join(
         hits, "source_file", "left"
     ).select("source_file", "n_rows", F.coalesce("n_erased", F.lit(0)).alias("n_erased"), "n_named")

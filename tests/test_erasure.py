@@ -1,6 +1,6 @@
 import os
 
-from tenderlake.plans.erasure import erase_from_lake, read_lake, write_lake
+from tenderlake.plans.erasure import blanked, erase_from_lake, read_lake, write_lake
 
 COLUMNS = ("tender_id", "lot_row_nr", "bidder_id", "bidder_name", "bidder_country", "bidder_city", "source_file")
 # Made-up rows: an id with its name, the name alone, a namesake with another id, and no bidder at all.
@@ -37,3 +37,28 @@ def test_a_repeated_run_still_finds_the_names(spark, scratch):
     write_lake(rows.where("source_file = 'b.csv'"), lake)  # as if the run had stopped before this file
     found = {r.source_file: r.n_erased for r in erase_from_lake(spark, lake, rows.schema, bidders, f"{scratch}/state").collect()}
     assert found == {"a.csv": 0, "b.csv": 1, "c.csv": 0}
+
+
+def test_rows_are_blanked_without_a_shuffle(spark, scratch):
+    rows = spark.createDataFrame(ROWS, ", ".join(f"{c} string" for c in COLUMNS))
+    rows.write.parquet(f"{scratch}/rows")
+    rows = spark.read.parquet(f"{scratch}/rows")
+    files = spark.createDataFrame([("a.csv",)], "source_file string")
+    erased = spark.createDataFrame([("id b1", True)], "who string, hit boolean")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = blanked(rows, files, erased)
+        assert "hashpartitioning" not in found._jdf.queryExecution().executedPlan().toString()
+        assert sorted(str(r.bidder_id) for r in found.collect()) == ["None", "None", "b2"]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
+def test_the_lake_keeps_every_text_as_it_is(spark, scratch):
+    # Made-up texts with characters that file formats like to change.
+    texts = ["", None, " a ", 'say "so"', "back\\slash\\", "two\r\nlines\n", "null", "{}", "\u2028\t\x01é😀"]
+    rows = [(t, texts[-i], f"{i % 2}.csv") for i, t in enumerate(texts)] + [(None, None, "1.csv")] * 2
+    made = spark.createDataFrame(rows, "a string, c string, source_file string")
+    write_lake(made, f"{scratch}/lake")
+    assert sorted(map(tuple, read_lake(spark, f"{scratch}/lake", made.schema).collect()), key=str) == sorted(rows, key=str)
