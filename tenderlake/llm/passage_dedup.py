@@ -8,6 +8,7 @@ search extends to all windows in its reach, which are then compared whole.
 from __future__ import annotations
 
 from hashlib import sha256
+from itertools import compress
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -22,9 +23,8 @@ def _words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _without(text: bytes, removed: np.ndarray) -> tuple[int, int, str]:
-    words = Words([text], BLANK_SEPARATED)
-    stay = np.flatnonzero(~removed)
-    kept = b" ".join([words.data[a:b] for a, b in zip(words.starts[stay].tolist(), words.ends[stay].tolist(), strict=True)])
+    # Without an argument, bytes are split at the same blanks.
+    kept = b" ".join(compress(text.split(), (~removed).tolist()))
     return len(removed), int(removed.sum()), sha256(kept).hexdigest()
 
 

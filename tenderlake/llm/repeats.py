@@ -75,19 +75,15 @@ class Block:
         found.sort(key=lambda x: x[:2])
         self.ids = np.array([x[0] for x in found], np.int64)
         self.texts = [x[2] for x in found]
-        self._holding: np.ndarray | None = None
         #: Numbers and bounds of the documents of each run, once anchors were looked for.
         self.runs: list[tuple[np.ndarray, np.ndarray]] = []
         #: What the steps of one round share.
         self.lines: list[tuple[np.ndarray, np.ndarray, Line]] | None = None
         self.keys: Keys | None = None
 
-    def holding(self, repeats: Repeats) -> np.ndarray:
-        """The numbers of the documents that are long enough for a window."""
-        if self._holding is None:
-            lengths = [np.diff(repeats.symbols(self.texts[low:high])[1]) for low, high in blocks(self.texts)]
-            self._holding = np.flatnonzero(np.concatenate([np.zeros(0, np.int64), *lengths]) >= repeats.length)
-        return self._holding
+    def holding(self, length: int) -> np.ndarray:
+        """The numbers of the documents that may hold ``length`` symbols: each takes a byte at least."""
+        return np.flatnonzero(np.fromiter(map(len, self.texts), np.int64, len(self.texts)) >= length)
 
 
 def _blocks(rows: Iterable[Any]) -> Iterator[Block]:
@@ -115,10 +111,11 @@ Prints = tuple[np.ndarray, ...]
 NO_PRINTS = np.zeros(0, U64)
 
 
-def grouped(prints: Prints, ids: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+def grouped(prints: Prints, ids: np.ndarray | None = None, kind: str = "stable") -> tuple[np.ndarray, np.ndarray]:
     """An order that puts equal prints together, by id and then as they came, and
-    whether each but the first equals the one before it."""
-    order = np.argsort(prints[0], kind="stable") if ids is None else np.lexsort((ids, prints[0]))
+    whether each but the first equals the one before it. Equal prints may come in any order
+    with ``kind`` quicksort, which is faster."""
+    order = np.argsort(prints[0], kind=kind) if ids is None else np.lexsort((ids, prints[0]))
     same = [p[order][1:] == p[order][:-1] for p in prints]
     if len(prints) == 2 and (same[0] & ~same[1]).any():
         order = np.lexsort(prints[::-1] if ids is None else (ids, *prints[::-1]))
@@ -130,9 +127,9 @@ class Keys:
     """The distinct values among a block's prints, with their documents' ids."""
 
     def __init__(self, prints: Prints, ids: np.ndarray | None = None) -> None:
-        order, same = grouped(prints)
+        order, same = grouped(prints, kind="quicksort")
         starts = np.flatnonzero(np.concatenate([np.ones(min(1, len(order)), bool), ~same]))
-        self.first = order[starts]
+        self.first = np.minimum.reduceat(order, starts) if len(starts) else order
         self.distinct = tuple(p[self.first] for p in prints)
         count = np.diff(np.append(starts, len(order)))
         self.place = np.empty(len(order), np.int32)
@@ -157,8 +154,13 @@ def _joined(parts: list[Prints], n: int = 2) -> Prints:
 class Line:
     """The symbols of some documents in a row."""
 
-    def __init__(self, symbols: np.ndarray) -> None:
+    def __init__(self, symbols: np.ndarray, bounds: np.ndarray) -> None:
         self._symbols, self.weak = symbols, Stretches(symbols)
+        self._ends = np.repeat(bounds[1:], np.diff(bounds))
+
+    def holding(self, at: np.ndarray, width: int) -> np.ndarray:
+        """Those of some positions from which ``width`` symbols stay in the document."""
+        return at[at + width <= self._ends[at]]
 
     @cached_property
     def _second(self) -> Stretches:
@@ -176,11 +178,15 @@ class Line:
 
 
 def _spread(starts: np.ndarray, width: int, size: int) -> np.ndarray:
-    """Which of ``size`` positions lie in one of the ranges of ``width`` from ``starts``."""
-    depth = np.zeros(size + width + 1, np.int32)
-    np.add.at(depth, starts, 1)
-    np.subtract.at(depth, starts + width, 1)
-    return np.cumsum(depth[:size]) > 0
+    """Which of ``size`` positions lie in one of the ranges of ``width`` from ``starts``, which ascend."""
+    edges = np.zeros(size + 1, np.int8)
+    if len(starts):
+        gaps = np.flatnonzero(starts[1:] > starts[:-1] + width)
+        edges[starts[0]] = 1
+        edges[starts[gaps + 1]] = 1
+        edges[starts[gaps] + width] = -1
+        edges[min(starts[-1] + width, size)] = -1
+    return np.cumsum(edges[:size], dtype=np.int8).view(bool)
 
 
 class Repeats:
@@ -198,33 +204,31 @@ class Repeats:
             texts = [block.texts[k] for k in numbers]
             for low, high in blocks(texts):
                 symbols, bounds = self.symbols(texts[low:high])
-                block.lines.append((numbers[low:high], bounds, Line(symbols)))
+                block.lines.append((numbers[low:high], bounds, Line(symbols, bounds)))
         return block.lines
 
     def documents(self, block: Block) -> Keys:
-        """Digests of the documents that can hold a window."""
+        """Digests of the documents that may hold a window."""
         if block.keys is None:
-            digests = np.frombuffer(b"".join(blake2b(block.texts[k], digest_size=16).digest() for k in block.holding(self)), U64)
-            block.keys = Keys((digests[::2], digests[1::2]), block.ids[block.holding(self)])
+            holding = block.holding(self.length)
+            digests = np.frombuffer(b"".join(blake2b(block.texts[k], digest_size=16).digest() for k in holding), U64)
+            block.keys = Keys((digests[::2], digests[1::2]), block.ids[holding])
         return block.keys
 
     def _copies(self, block: Block, answers: list[Answers], shared: bool = False) -> np.ndarray:
         """Which documents equal an earlier one, or with ``shared`` any other."""
         keys, out = self.documents(block), np.zeros(len(block.texts), bool)
-        out[block.holding(self)] = (keys.shared if shared else keys.preceded)(answers[0])
+        out[block.holding(self.length)] = (keys.shared if shared else keys.preceded)(answers[0])
         return out
 
-    def _starts(self, bounds: np.ndarray, width: int) -> np.ndarray:
-        """At which positions ``width`` symbols stay in the document."""
-        return np.arange(bounds[-1]) + width <= np.repeat(bounds[1:], np.diff(bounds))
-
     def anchors(self, block: Block, answers: list[Answers]) -> tuple[Keys, list[np.ndarray]]:
         """Keys of the anchors in all documents but copies, and their places in each run."""
         values, places, block.runs = [], [], []
         for numbers, bounds, line in self._lines(block, answers):
             block.runs.append((numbers, bounds))
-            offset = np.arange(bounds[-1]) - np.repeat(bounds[:-1], np.diff(bounds))
-            at = np.flatnonzero(self._starts(bounds, self.width) & self.cover[offset % len(self.cover)])
+            lengths = np.diff(bounds)
+            cover = np.resize(self.cover, lengths.max())
+            at = line.holding(np.flatnonzero(np.concatenate([cover[:n] for n in lengths])), self.width)
             values.append((line.weak.prints(at, at + self.width) >> U64(64 - self.anchor_bits),))
             places.append(at)
         return Keys(_joined(values, 1)), places
@@ -245,7 +249,7 @@ class Repeats:
     def stretches(self, block: Block, answers: list[Answers]) -> tuple[Keys, list[np.ndarray], list[np.ndarray]]:
         """Keys and places of the stretches after shared anchors, and these anchors."""
         shared = self._shared_anchors(block, answers)
-        places = [at[self._starts(bounds, self.long)[at]] for (_, bounds), at in zip(block.runs, shared, strict=True)]
+        places = [line.holding(at, self.long) for (*_, line), at in zip(self._lines(block, answers), shared, strict=True)]
         return self._asked(block, answers, places, self.long), places, shared
 
     def windows(self, block: Block, answers: list[Answers]) -> tuple[Keys, list[np.ndarray], list[np.ndarray]]:
@@ -255,10 +259,11 @@ class Repeats:
         earlier, repeated = keys.preceded(answers[2]), (keys.preceded if self.ordered else keys.shared)(answers[2])
         known, period = [], len(self.cover)
         starts = []
-        for (_, bounds), anchors, skipped, found in zip(block.runs, shared, _like(earlier, places), _like(repeated, places), strict=True):
+        lines = self._lines(block, answers)
+        for (_, bounds, line), anchors, skipped, found in zip(lines, shared, _like(earlier, places), _like(repeated, places), strict=True):
             size = bounds[-1]
             reach = _spread(np.maximum(anchors - period + 1, 0), period, size)
-            starts.append(np.flatnonzero(self._starts(bounds, self.length) & reach & ~_spread(skipped, period, size)))
+            starts.append(line.holding(np.flatnonzero(reach & ~_spread(skipped, period, size)), self.length))
             known.append(np.flatnonzero(_spread(found, period, size)))
         return self._asked(block, answers, starts, self.length), starts, known
 
@@ -269,11 +274,14 @@ class Repeats:
         keys, starts, known = self.windows(block, answers)
         repeated = _like((keys.preceded if self.ordered else keys.shared)(answers[3]), starts)
         for (numbers, bounds), found, more in zip(block.runs, repeated, known, strict=True):
-            inside = _spread(np.concatenate([found, more]), self.length, bounds[-1])
+            inside = _spread(found, self.length, bounds[-1]) | _spread(more, self.length, bounds[-1])
             for k, number in enumerate(numbers):
-                yield number, inside[bounds[k] : bounds[k + 1]] | whole[number]
+                own = inside[bounds[k] : bounds[k + 1]]
+                yield number, own | (whole[number] and len(own) >= self.length)
         for number in np.flatnonzero(copies):
-            yield number, np.ones(np.diff(self.symbols([block.texts[number]])[1])[0], bool)
+            # Equal texts that are too short for a window stay.
+            count = np.diff(self.symbols([block.texts[number]])[1])[0]
+            yield number, np.full(count, count >= self.length)
 
 
 def _like(chosen: np.ndarray, places: list[np.ndarray]) -> list[np.ndarray]:
@@ -427,7 +435,8 @@ def repeated_symbols(
     and what ``result`` returns.
     """
     spark = docs.sparkSession
-    rows = docs.select("doc_id", F.col("text").cast("binary")).rdd
+    # Plain tuples take much less time than rows on their way to the answers.
+    rows = docs.select("doc_id", F.col("text").cast("binary")).rdd.map(tuple)
     # Answers are joined to texts by partition: both sides need equally many.
     missing = int(spark.conf.get("spark.sql.shuffle.partitions")) - rows.getNumPartitions()
     if missing > 0:

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tenderlake.llm import contamination, mixing, near_dedup, passage_dedup, sharding, suffix_dedup
-from tenderlake.llm.repeats import TEXT_BYTES, U64, Keys, Repeats, _answered, _blocks, _collected, _judged, _opened, _sent, difference_cover
+from tenderlake.llm.repeats import TEXT_BYTES, U64, Keys, Repeats, _answered, _blocks, _collected, _judged, _opened, _sent, _spread, difference_cover
 
 SCHEMA = "doc_id long, text string, source string, size string, shard string"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -120,13 +120,27 @@ def test_a_round_makes_the_symbols_of_a_text_once():
         return passage_dedup._words(texts)
 
     (block,) = _blocks([(1, b"a b c d e f g h i j k l"), (2, b"too short")])
-    one = (np.zeros(1, bool), np.zeros(1, bool))
+    one, two = ((np.zeros(n, bool), np.zeros(n, bool)) for n in (1, 2))
     rounds = Repeats(symbols, 8, 5, 40, True)
     size = len(rounds.anchors(next(_blocks([(1, block.texts[0])])), [one])[0].distinct[0])
     made.clear()
-    rounds.windows(block, [one, (np.zeros(size, bool), np.zeros(size, bool)), (np.zeros(0, bool), np.zeros(0, bool))])
-    # Once to see which texts are long enough, and once for all steps.
-    assert made == [2, 2]
+    rounds.windows(block, [two, (np.zeros(size, bool), np.zeros(size, bool)), (np.zeros(0, bool), np.zeros(0, bool))])
+    assert made == [2]
+
+
+def test_equal_texts_shorter_than_a_window_stay(spark):
+    rows = spark.createDataFrame([(k, text) for k in range(4) for text in ("seven words are too few for this", "eight words are just enough to be removed")], "doc_id long, text string")
+    found = Counter((r.n_words, r.n_removed) for r in passage_dedup.repeated_passages(rows.repartition(2), 8).collect())
+    assert found == {(7, 0): 4, (8, 8): 3, (8, 0): 1}
+
+
+def test_ranges_may_touch_overlap_and_end_outside():
+    pick = random.Random(5)
+    for _ in range(300):
+        size, width = pick.randrange(1, 40), pick.randrange(1, 9)
+        starts = sorted(pick.choices(range(size), k=pick.randrange(9)))
+        expected = [any(s <= k < s + width for s in starts) for k in range(size)]
+        assert _spread(np.array(starts, np.int64), width, size).tolist() == expected
 
 
 def test_texts_are_read_one_block_at_a_time_with_their_answers():
